@@ -6,12 +6,19 @@ run's tables, so a job restarted after a failure (even over partial output)
 ends with exactly one copy of each table.
 
 Layout choices for scale:
-* songs are partitioned by year and artist_id, time and songplays by year and
-  month. Before a write into many partition folders the rows are clustered
-  on the partition columns with a REBALANCE hint, so each folder gets a few
-  well-sized files; adaptive execution splits oversized (hot artist)
-  partitions and merges small ones. The fact is not reshuffled: it has only a
-  handful of month folders, so each task writes at most that many files.
+* songs are partitioned by year and artist_id, which makes one folder per
+  artist and year. Rows are hash-clustered on those columns into the
+  session's shuffle partition count first, so every folder is written by
+  one task as one file and the folders are spread over all tasks. One
+  artist's records are small, so clustering on the artist cannot make a
+  task hot. (Adaptive coalescing is avoided here: it would merge a small
+  catalog into one task that then writes every folder alone.)
+* time is partitioned by year and month. It has one row per second, so it
+  is clustered with a REBALANCE hint: adaptive execution splits a large
+  month into well-sized files and merges small ones.
+* songplays is partitioned by year and month too, but is not reshuffled: it
+  is the largest table and has only a handful of month folders, so each
+  task writes at most that many files.
 * Tables are read back with their declared schema (no inference), so
   partition columns keep their types and come last, as stored.
 """
@@ -29,8 +36,9 @@ from playlake.schemas import PARTITION_COLUMNS, column_names, stored_schema
 
 RUN_ID_FORMAT = "%Y-%m-%d-%H-%M-%S-%f"
 
-# Tables whose partition folders are many and uneven enough to cluster rows first.
-_REBALANCED = {"songs", "time"}
+# Tables clustered on their partition columns before writing, and how.
+_HASH_CLUSTERED = {"songs"}
+_REBALANCED = {"time"}
 
 
 def new_run_id(now: _dt.datetime | None = None) -> str:
@@ -61,7 +69,10 @@ def write_table(df: DataFrame, path: str, name: str) -> None:
     """Write star table `name` to `path` as Parquet with its layout, replacing what was there."""
     parts = list(PARTITION_COLUMNS[name])
     out = df.select(*column_names(stored_schema(name)))
-    if parts and name in _REBALANCED:
+    if parts and name in _HASH_CLUSTERED:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = out.repartition(n, *parts)
+    elif parts and name in _REBALANCED:
         out = out.hint("rebalance", *parts)
     out.write.mode("overwrite").partitionBy(*parts).parquet(path)
 
