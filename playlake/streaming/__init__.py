@@ -1,0 +1 @@
+"""Incremental versions of the build: Structured Streaming over landing folders."""
