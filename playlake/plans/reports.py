@@ -6,18 +6,16 @@ resolution text key with the millisecond fact timestamp, so only plays on a
 whole second survive. `listening_report_keyed` is the corrected report over
 one-row-per-key dimensions.
 
-Both reports return only the earliest n rows, so they are planned in two
-stages instead of joining every fact row with every dimension row first:
-
-1. keep fact rows that can meet a row in every dimension (cheap semi joins on
-   the dimensions' distinct keys) and take the earliest n of them with a
-   distributed top-k;
-2. expand just those n fact rows against dimension rows filtered to their
-   keys, then take the earliest n rows of the result.
-
-Every fact row yields at least one output row, so the rows of stage 2 include
-a valid earliest n of the full join; rows that tie at the cut are
-interchangeable.
+Both reports return only the earliest n rows, and every dimension is read
+once. Dimensions with (nearly) one row per key are joined directly, with
+hot keys salted; the top-k then runs on those rows. The literal artists
+dimension has one row per catalog record, so an artist with many records
+would multiply every play of it; the literal report therefore only checks
+that a play's artist exists (a semi join on distinct artist ids), takes the
+earliest n rows, and joins just those rows with the artist's records before
+the final earliest-n cut. Every row kept before the cut has at least one
+artist row, so the result is an earliest n of the full join; rows tied at
+the cut are interchangeable.
 """
 
 from __future__ import annotations
@@ -101,45 +99,28 @@ def _distinct_keys(df: DataFrame, col: str, alias: str) -> DataFrame:
     return df.select(F.col(col).alias(alias)).where(F.col(alias).isNotNull()).distinct()
 
 
-def _semi(f: DataFrame, keys: DataFrame, left: str, right: str) -> DataFrame:
-    return f.join(keys, f[left] == keys[right], "left_semi")
+def _time_instants(time: DataFrame) -> DataFrame:
+    return time_with_instant(time).select(F.col("__instant").alias("__t")).where(F.col("__t").isNotNull())
 
 
-def _only_keys_of(dim: DataFrame, head: DataFrame, dim_key: str, head_key: str) -> DataFrame:
-    # At most n keys come from the head, so the key table is safe to broadcast.
-    keys = F.broadcast(head.select(F.col(head_key).alias("__k")).distinct())
-    return dim.join(keys, dim[dim_key] == keys["__k"], "left_semi")
-
-
-def _two_stage_report(
-    fact: DataFrame,
-    users: DataFrame,
-    songs: DataFrame,
-    artists: DataFrame,
-    time: DataFrame,
-    fact_time_key,
-    n: int,
+def _report_rows(
+    fact: DataFrame, users: DataFrame, songs: DataFrame, time: DataFrame, fact_time_key,
+    max_hot_keys: int, rows_per_salt: int,
 ) -> DataFrame:
+    """Fact rows joined with time, songs and users: songplay_id, user_id, song_id, artist_id,
+    start_time, title, last_name."""
     f = fact.select("songplay_id", "start_time", "user_id", "song_id", "artist_id")
     f = f.withColumn("__time_key", fact_time_key).where(F.col("__time_key").isNotNull())
-    t = time_with_instant(time).select("__instant")
-    f = _semi(f, _distinct_keys(users, "user_id", "__u"), "user_id", "__u")
-    f = _semi(f, _distinct_keys(songs, "song_id", "__s"), "song_id", "__s")
-    f = _semi(f, _distinct_keys(artists, "artist_id", "__a"), "artist_id", "__a")
-    f = _semi(f, _distinct_keys(t, "__instant", "__t"), "__time_key", "__t")
-    head = f.orderBy(F.col("start_time").asc(), F.col("songplay_id").asc()).limit(n)
-
-    u = _only_keys_of(users, head, "user_id", "user_id").select(F.col("user_id").alias("__u"), "last_name")
-    s = _only_keys_of(songs, head, "song_id", "song_id").select(F.col("song_id").alias("__s"), "title")
-    a = _only_keys_of(artists, head, "artist_id", "artist_id").select(F.col("artist_id").alias("__a"), "name")
-    tt = _only_keys_of(t, head, "__instant", "__time_key")
-    rows = (
-        head.join(u, head["user_id"] == u["__u"])
-        .join(s, head["song_id"] == s["__s"])
-        .join(a, head["artist_id"] == a["__a"])
-        .join(tt, head["__time_key"] == tt["__instant"])
-    )
-    return rows.select(*REPORT_COLUMNS).orderBy(
+    t = _time_instants(time)
+    f = f.join(t, f["__time_key"] == t["__t"], "inner").drop("__t", "__time_key")
+    s = songs.select(F.col("song_id").alias("__s"), "title")
+    f = salted_join(f, s, ["song_id"], ["__s"], "inner", max_hot_keys, rows_per_salt).drop("__s")
+    u = users.select(F.col("user_id").alias("__u"), "last_name")
+    return salted_join(f, u, ["user_id"], ["__u"], "inner", max_hot_keys, rows_per_salt).drop("__u")
+
+
+def _earliest(df: DataFrame, n: int) -> DataFrame:
+    return df.select(*REPORT_COLUMNS).orderBy(
         F.col("start_time").asc(), F.col("songplay_id").asc(), F.col("last_name").asc_nulls_first(),
         F.col("name").asc_nulls_first(), F.col("title").asc_nulls_first(),
     ).limit(n)
@@ -147,21 +128,29 @@ def _two_stage_report(
 
 def listening_report(
     songs: DataFrame, artists: DataFrame, users: DataFrame, time: DataFrame, songplays: DataFrame,
-    n: int = 100,
+    n: int = 100, max_hot_keys: int = MAX_HOT_KEYS, rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Earliest n rows of the five-table star join, as the original report computes it.
 
     users, songs and artists join on their keys with every repeated row;
     time joins where its text key read as a UTC timestamp equals start_time,
-    so only whole-second plays survive.
+    so only whole-second plays survive (and are the only ones shuffled).
     """
     key = F.when(_whole_second(), F.col("start_time"))
-    return _two_stage_report(songplays, users, songs, artists, time, key, n)
+    rows = _report_rows(songplays, users, songs, time, key, max_hot_keys, rows_per_salt)
+    rows = salted_join(rows, _distinct_keys(artists, "artist_id", "__a"), ["artist_id"], ["__a"], "left_semi",
+                       max_hot_keys, rows_per_salt)
+    head = rows.orderBy(F.col("start_time").asc(), F.col("songplay_id").asc()).limit(n)
+    # The head has at most n rows and so at most n artist ids: a safe broadcast.
+    head_artists = F.broadcast(head.select(F.col("artist_id").alias("__k")).distinct())
+    a = artists.join(head_artists, artists["artist_id"] == head_artists["__k"], "left_semi").select(
+        F.col("artist_id").alias("__a"), "name")
+    return _earliest(head.join(a, head["artist_id"] == a["__a"], "inner"), n)
 
 
 def listening_report_keyed(
     songs: DataFrame, artists_keyed: DataFrame, users_keyed: DataFrame, time: DataFrame,
-    songplays: DataFrame, n: int = 100,
+    songplays: DataFrame, n: int = 100, max_hot_keys: int = MAX_HOT_KEYS, rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Earliest n rows of the corrected report: each fact row at most once per distinct song title.
 
@@ -171,7 +160,10 @@ def listening_report_keyed(
     """
     key = F.timestamp_seconds(F.floor(F.unix_millis(F.col("start_time")) / F.lit(1000)))
     songs_once = songs.select("song_id", "title").distinct()
-    return _two_stage_report(songplays, users_keyed, songs_once, artists_keyed, time, key, n)
+    rows = _report_rows(songplays, users_keyed, songs_once, time, key, max_hot_keys, rows_per_salt)
+    a = artists_keyed.select(F.col("artist_id").alias("__a"), "name")
+    rows = salted_join(rows, a, ["artist_id"], ["__a"], "inner", max_hot_keys, rows_per_salt)
+    return _earliest(rows, n)
 
 
 STAR_VIEW_NAMES = ("songs", "artists", "users", "time", "songplays")

@@ -65,9 +65,13 @@ def shared_work_dir(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/playlake-{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, path: str, name: str) -> None:
-    """Write star table `name` to `path` as Parquet with its layout, replacing what was there."""
-    parts = list(PARTITION_COLUMNS[name])
+def write_table(df: DataFrame, path: str, name: str, partition_by: tuple[str, ...] | None = None) -> None:
+    """Write star table `name` to `path` as Parquet with its layout, replacing what was there.
+
+    `partition_by` overrides the table's standard partition columns; reading
+    such a table back needs a schema with those columns last.
+    """
+    parts = list(PARTITION_COLUMNS[name] if partition_by is None else partition_by)
     out = df.select(*column_names(stored_schema(name)))
     if parts and name in _HASH_CLUSTERED:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -91,9 +95,13 @@ def with_month_partition(songplays: DataFrame) -> DataFrame:
     return songplays.withColumn("year", F.year(d)).withColumn("month", F.month(d))
 
 
-def write_songs(songs: DataFrame, path: str) -> None:
-    """Store songs partitioned by year, then artist_id ('' and null share the null folder)."""
-    write_table(songs, path, "songs")
+def write_songs(songs: DataFrame, path: str, partition_by: tuple[str, ...] | None = None) -> None:
+    """Store songs partitioned by year, then artist_id ('' and null share the null folder).
+
+    One folder per artist and year means one small file each; a large catalog
+    may prefer `partition_by=("year",)`.
+    """
+    write_table(songs, path, "songs", partition_by)
 
 
 def write_artists(artists: DataFrame, path: str) -> None:
