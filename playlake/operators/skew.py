@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.sources.lake import ensure_checkpoint_dir
+
 # Upper bound on the number of keys that get salted; it is also the size bound
 # of the broadcast key table.
 MAX_HOT_KEYS = 256
@@ -79,7 +81,11 @@ def salted_join(
     """
     if how not in ("inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = F.broadcast(hot_keys(big, big_keys, max_hot_keys, rows_per_salt))
+    # The hot-key table (at most `max_hot_keys` rows) is computed once and
+    # stored in the session's checkpoint folder, so both sides of the join
+    # broadcast the same rows and the large side is counted only once.
+    ensure_checkpoint_dir(big.sparkSession)
+    hot = F.broadcast(hot_keys(big, big_keys, max_hot_keys, rows_per_salt).checkpoint(eager=True))
 
     # Each hot row of the big side goes to one bucket, chosen from its content
     # so that a retried task puts it in the same bucket again.
@@ -94,12 +100,13 @@ def salted_join(
         )
         .select(*big_cols, _SALT)
     )
-    hot_small = hot.select(*[F.col(b).alias(s) for b, s in zip(big_keys, small_keys)], _SALTS)
     small_cols = small.columns
-    small_salted = (
-        small.join(hot_small, list(small_keys), "left")
-        .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - 1)))
-        .select(*small_cols, F.col(_SALT).alias("__salt_r"))
+    on_small = F.lit(True)
+    for b, s in zip(big_keys, small_keys):
+        on_small = on_small & (small[s] == hot[b])
+    small_salted = small.join(hot, on_small, "left").select(
+        *[small[c] for c in small_cols],
+        F.explode(F.sequence(F.lit(0), F.coalesce(hot[_SALTS], F.lit(1)) - 1)).alias("__salt_r"),
     )
     cond = F.col(_SALT) == F.col("__salt_r")
     for b, s in zip(big_keys, small_keys):

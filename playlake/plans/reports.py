@@ -6,25 +6,28 @@ resolution text key with the millisecond fact timestamp, so only plays on a
 whole second survive. `listening_report_keyed` is the corrected report over
 one-row-per-key dimensions.
 
-Both reports return only the earliest n rows, and every dimension is read
-once. Dimensions with (nearly) one row per key are joined directly, with
-hot keys salted; the top-k then runs on those rows. The literal artists
-dimension has one row per catalog record, so an artist with many records
-would multiply every play of it; the literal report therefore only checks
-that a play's artist exists (a semi join on distinct artist ids), takes the
-earliest n rows, and joins just those rows with the artist's records before
-the final earliest-n cut. Every row kept before the cut has at least one
-artist row, so the result is an earliest n of the full join; rows tied at
-the cut are interchangeable.
+Both reports return only the earliest n rows, so they never join the whole
+fact with the dimensions. A distributed top-k takes the earliest m fact rows
+that can meet a time row (one pass over the fact, no shuffle of it), those
+m rows are stored in the checkpoint folder, and only they are joined with
+the dimensions, each dimension first cut down to the keys of those rows by
+a broadcast semi join (at most m keys). Any fact row beyond the m kept ones
+is no earlier than the last kept row, so once the joined rows number at
+least n, their earliest n are an earliest n of the full join (rows tied at
+the cut are interchangeable). Otherwise m grows and the step repeats; when
+the fact has fewer than m rows the join is complete.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.timeparts import text_second_to_timestamp
 from playlake.operators.skew import MAX_HOT_KEYS, ROWS_PER_SALT, salted_join
+from playlake.sources.lake import ensure_checkpoint_dir
 
 REPORT_COLUMNS = ["songplay_id", "user_id", "song_id", "last_name", "start_time", "name", "title"]
 
@@ -95,28 +98,15 @@ def join_fact_time(songplays: DataFrame, time: DataFrame) -> DataFrame:
     return j.select("songplay_id", "start_time", "user_id", "hour", "day", "week", "month", "year", "weekday")
 
 
-def _distinct_keys(df: DataFrame, col: str, alias: str) -> DataFrame:
-    return df.select(F.col(col).alias(alias)).where(F.col(alias).isNotNull()).distinct()
-
-
 def _time_instants(time: DataFrame) -> DataFrame:
-    return time_with_instant(time).select(F.col("__instant").alias("__t")).where(F.col("__t").isNotNull())
+    return time_with_instant(time).select(F.col("__instant").alias("__t"), *[
+        c for c in time.columns if c != "start_time"]).where(F.col("__t").isNotNull())
 
 
-def _report_rows(
-    fact: DataFrame, users: DataFrame, songs: DataFrame, time: DataFrame, fact_time_key,
-    max_hot_keys: int, rows_per_salt: int,
-) -> DataFrame:
-    """Fact rows joined with time, songs and users: songplay_id, user_id, song_id, artist_id,
-    start_time, title, last_name."""
-    f = fact.select("songplay_id", "start_time", "user_id", "song_id", "artist_id")
-    f = f.withColumn("__time_key", fact_time_key).where(F.col("__time_key").isNotNull())
-    t = _time_instants(time)
-    f = f.join(t, f["__time_key"] == t["__t"], "inner").drop("__t", "__time_key")
-    s = songs.select(F.col("song_id").alias("__s"), "title")
-    f = salted_join(f, s, ["song_id"], ["__s"], "inner", max_hot_keys, rows_per_salt).drop("__s")
-    u = users.select(F.col("user_id").alias("__u"), "last_name")
-    return salted_join(f, u, ["user_id"], ["__u"], "inner", max_hot_keys, rows_per_salt).drop("__u")
+def _for_keys(dim: DataFrame, dim_key: str, head: DataFrame, head_key: str) -> DataFrame:
+    # The head has at most m rows, so its key set is a bounded broadcast.
+    keys = F.broadcast(head.select(F.col(head_key).alias("__k")).where(F.col("__k").isNotNull()).distinct())
+    return dim.join(keys, dim[dim_key] == keys["__k"], "left_semi")
 
 
 def _earliest(df: DataFrame, n: int) -> DataFrame:
@@ -126,31 +116,54 @@ def _earliest(df: DataFrame, n: int) -> DataFrame:
     ).limit(n)
 
 
+def earliest_star_rows(
+    fact: DataFrame, time_key, expand: Callable[[DataFrame], DataFrame], n: int, first_head: int | None = None,
+) -> DataFrame:
+    """Earliest n rows of `expand(fact)` by start_time, without expanding the whole fact.
+
+    `time_key` is the fact's time join key (null where a row cannot meet a
+    time row); `expand` joins a set of fact rows (with `__time_key`) with the
+    dimensions, returning the report columns, and must give no row for a fact
+    row that lacks a partner.
+    """
+    ensure_checkpoint_dir(fact.sparkSession)
+    candidates = fact.select("songplay_id", "start_time", "user_id", "song_id", "artist_id").withColumn(
+        "__time_key", time_key).where(F.col("__time_key").isNotNull())
+    m = max(first_head or n, 1)
+    while True:
+        head = candidates.orderBy(F.col("start_time").asc(), F.col("songplay_id").asc()).limit(m)
+        head = head.checkpoint(eager=True)
+        rows = expand(head).checkpoint(eager=True)
+        if rows.count() >= n or head.count() < m:
+            return _earliest(rows, n)
+        m *= 8
+
+
 def listening_report(
     songs: DataFrame, artists: DataFrame, users: DataFrame, time: DataFrame, songplays: DataFrame,
-    n: int = 100, max_hot_keys: int = MAX_HOT_KEYS, rows_per_salt: int = ROWS_PER_SALT,
+    n: int = 100, first_head: int | None = None,
 ) -> DataFrame:
     """Earliest n rows of the five-table star join, as the original report computes it.
 
     users, songs and artists join on their keys with every repeated row;
     time joins where its text key read as a UTC timestamp equals start_time,
-    so only whole-second plays survive (and are the only ones shuffled).
+    so only whole-second plays survive.
     """
+    def expand(head: DataFrame) -> DataFrame:
+        t = _for_keys(_time_instants(time).select("__t"), "__t", head, "__time_key")
+        s = _for_keys(songs, "song_id", head, "song_id").select(F.col("song_id").alias("__s"), "title")
+        u = _for_keys(users, "user_id", head, "user_id").select(F.col("user_id").alias("__u"), "last_name")
+        a = _for_keys(artists, "artist_id", head, "artist_id").select(F.col("artist_id").alias("__a"), "name")
+        return (head.join(t, head["__time_key"] == t["__t"]).join(s, head["song_id"] == s["__s"])
+                .join(u, head["user_id"] == u["__u"]).join(a, head["artist_id"] == a["__a"]))
+
     key = F.when(_whole_second(), F.col("start_time"))
-    rows = _report_rows(songplays, users, songs, time, key, max_hot_keys, rows_per_salt)
-    rows = salted_join(rows, _distinct_keys(artists, "artist_id", "__a"), ["artist_id"], ["__a"], "left_semi",
-                       max_hot_keys, rows_per_salt)
-    head = rows.orderBy(F.col("start_time").asc(), F.col("songplay_id").asc()).limit(n)
-    # The head has at most n rows and so at most n artist ids: a safe broadcast.
-    head_artists = F.broadcast(head.select(F.col("artist_id").alias("__k")).distinct())
-    a = artists.join(head_artists, artists["artist_id"] == head_artists["__k"], "left_semi").select(
-        F.col("artist_id").alias("__a"), "name")
-    return _earliest(head.join(a, head["artist_id"] == a["__a"], "inner"), n)
+    return earliest_star_rows(songplays, key, expand, n, first_head)
 
 
 def listening_report_keyed(
     songs: DataFrame, artists_keyed: DataFrame, users_keyed: DataFrame, time: DataFrame,
-    songplays: DataFrame, n: int = 100, max_hot_keys: int = MAX_HOT_KEYS, rows_per_salt: int = ROWS_PER_SALT,
+    songplays: DataFrame, n: int = 100, first_head: int | None = None,
 ) -> DataFrame:
     """Earliest n rows of the corrected report: each fact row at most once per distinct song title.
 
@@ -158,12 +171,16 @@ def listening_report_keyed(
     distinct (song_id, title); time joins on start_time truncated to the
     second, and rows with a null start_time drop.
     """
+    def expand(head: DataFrame) -> DataFrame:
+        t = _for_keys(_time_instants(time).select("__t"), "__t", head, "__time_key")
+        s = _for_keys(songs, "song_id", head, "song_id").select(F.col("song_id").alias("__s"), "title").distinct()
+        u = _for_keys(users_keyed, "user_id", head, "user_id").select(F.col("user_id").alias("__u"), "last_name")
+        a = _for_keys(artists_keyed, "artist_id", head, "artist_id").select(F.col("artist_id").alias("__a"), "name")
+        return (head.join(t, head["__time_key"] == t["__t"]).join(s, head["song_id"] == s["__s"])
+                .join(u, head["user_id"] == u["__u"]).join(a, head["artist_id"] == a["__a"]))
+
     key = F.timestamp_seconds(F.floor(F.unix_millis(F.col("start_time")) / F.lit(1000)))
-    songs_once = songs.select("song_id", "title").distinct()
-    rows = _report_rows(songplays, users_keyed, songs_once, time, key, max_hot_keys, rows_per_salt)
-    a = artists_keyed.select(F.col("artist_id").alias("__a"), "name")
-    rows = salted_join(rows, a, ["artist_id"], ["__a"], "inner", max_hot_keys, rows_per_salt)
-    return _earliest(rows, n)
+    return earliest_star_rows(songplays, key, expand, n, first_head)
 
 
 STAR_VIEW_NAMES = ("songs", "artists", "users", "time", "songplays")

@@ -51,6 +51,21 @@ def run_table_path(root: str, name: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/{name}_table.parquet_{run_id}"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, from `spark.checkpoint.dir` or the SparkContext.
+
+    Only when neither is set (a local session) is a local temporary folder
+    created and set as the checkpoint folder.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    base = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="playlake-")
+    sc.setCheckpointDir(base)
+    return base
+
+
 def shared_work_dir(spark: SparkSession) -> str:
     """A new, empty folder for this job's stored output, under the session's checkpoint folder.
 
@@ -58,10 +73,7 @@ def shared_work_dir(spark: SparkSession) -> str:
     when it is unset (a local session) is a local temporary folder used, and it
     is then also set as the session's checkpoint folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = tempfile.mkdtemp(prefix="playlake-")
-        spark.sparkContext.setCheckpointDir(base)
+    base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/playlake-{uuid.uuid4().hex}"
 
 

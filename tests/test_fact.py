@@ -187,3 +187,24 @@ def test_earliest_plays(spark, scale):
     full_bag = set(bag(full))
     for r in bag([tuple(x)[1:] for x in got]):
         assert r in full_bag
+
+
+@pytest.mark.parametrize("keyed", [False, True])
+def test_report_head_grows_until_enough_rows(spark, keyed):
+    """Starting from a one-row head forces several growth steps; the cut must stay exact."""
+    from playlake.operators import dimensions as dims
+    from playlake.plans import reports
+
+    folder = data_dir("odd")
+    p = plays.filter_plays(tables.listen_events(spark, folder))
+    c = tables.song_records(spark, folder)
+    fact = facts.fact_songplays(p, c)
+    if keyed:
+        got = reports.listening_report_keyed(dims.dim_songs(c), dims.dim_artists_keyed(c), dims.dim_users_keyed(p),
+                                             dims.dim_time(p), fact, n=100, first_head=1).collect()
+        full = duck("odd").execute(KEYED_REPORT_SQL).fetchall()
+    else:
+        got = reports.listening_report(dims.dim_songs(c), dims.dim_artists(c), dims.dim_users(p), dims.dim_time(p),
+                                       fact, n=100, first_head=1).collect()
+        full = duck("odd").execute(REPORT_SQL).fetchall()
+    _check_top(got, full, 100)
