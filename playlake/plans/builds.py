@@ -54,10 +54,9 @@ def catalog_build(spark: SparkSession, catalog: DataFrame, root: str, run_id: st
 
     Returns (table_name, row_count) of both tables as read back from storage.
     """
-    lake.write_songs(dim_songs(catalog), lake.run_table_path(root, "songs", run_id))
-    lake.write_artists(dim_artists(catalog), lake.run_table_path(root, "artists", run_id))
-    lake.write_table(dim_artists_keyed(catalog), lake.run_table_path(root, "artists_keyed", run_id),
-                     "artists_keyed")
+    lake.write_run_table(dim_songs(catalog), root, "songs", run_id)
+    lake.write_run_table(dim_artists(catalog), root, "artists", run_id)
+    lake.write_run_table(dim_artists_keyed(catalog), root, "artists_keyed", run_id)
     return _stored_counts(spark, root, run_id, CATALOG_TABLES)
 
 
@@ -71,10 +70,10 @@ def activity_build(
     (table_name, row_count) of the three tables as read back from storage.
     """
     plays = filter_plays(events)
-    lake.write_users(dim_users(plays), lake.run_table_path(root, "users", run_id))
-    lake.write_table(dim_users_keyed(plays), lake.run_table_path(root, "users_keyed", run_id), "users_keyed")
-    lake.write_time(dim_time(plays), lake.run_table_path(root, "time", run_id))
-    lake.write_songplays(fact_songplays(plays, catalog), lake.run_table_path(root, "songplays", run_id))
+    lake.write_run_table(dim_users(plays), root, "users", run_id)
+    lake.write_run_table(dim_users_keyed(plays), root, "users_keyed", run_id)
+    lake.write_run_table(dim_time(plays), root, "time", run_id)
+    lake.write_run_table(fact_songplays(plays, catalog), root, "songplays", run_id)
     return _stored_counts(spark, root, run_id, ACTIVITY_TABLES)
 
 

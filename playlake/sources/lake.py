@@ -107,6 +107,19 @@ def with_month_partition(songplays: DataFrame) -> DataFrame:
     return songplays.withColumn("year", F.year(d)).withColumn("month", F.month(d))
 
 
+def write_run_table(df: DataFrame, root: str, name: str, run_id: str) -> str:
+    """Store star table `name` as run `run_id` under `root`; returns its path.
+
+    A new run id leaves earlier runs in place; the same run id replaces that
+    run's copy of the table.
+    """
+    path = run_table_path(root, name, run_id)
+    if name == "songplays":
+        df = with_month_partition(df)
+    write_table(df, path, name)
+    return path
+
+
 def write_songs(songs: DataFrame, path: str, partition_by: tuple[str, ...] | None = None) -> None:
     """Store songs partitioned by year, then artist_id ('' and null share the null folder).
 

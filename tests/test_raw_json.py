@@ -67,3 +67,27 @@ def test_log_folder_reader_numbers_lines(spark, scratch):
         out.write('{"event_id": 1}\n\n{"event_id": 3}\n')
     rows = sorted((r.file_path, r.line_no, r.event_id) for r in raw_json.read_log_folder(spark, root).collect())
     assert rows == [("log_data/2025/01/a.json", 1, 1), ("log_data/2025/01/a.json", 3, 3)]
+
+
+def test_json_scans_with_schema_and_inference(spark, scratch):
+    from playlake.sources import json_files
+
+    root = os.path.join(scratch, "song_data", "A", "B")
+    os.makedirs(root)
+    # Made-up catalog lines: one good record, one cut off.
+    with open(os.path.join(root, "TR1.json"), "w") as out:
+        out.write('{"song_id": "SO1", "title": "X", "year": 2001, "artist_id": "AR1"}\n')
+    with open(os.path.join(root, "TR2.json"), "w") as out:
+        out.write('{"song_id": "SO2", "title": \n')
+    top = os.path.join(scratch, "song_data")
+    typed = {r.song_id: r for r in json_files.scan_song_json(spark, top).collect()}
+    assert typed["SO1"].year == 2001 and typed["SO1"].corrupt_record is None
+    assert typed[None].corrupt_record.startswith('{"song_id": "SO2"')
+    inferred = json_files.scan_song_json(spark, os.path.join(top, "*", "*", "*.json"), schema=None)
+    assert "song_id" in inferred.columns and inferred.count() == 2
+    logs = os.path.join(scratch, "log_data")
+    os.makedirs(logs)
+    with open(os.path.join(logs, "e.json"), "w") as out:
+        out.write('{"event_id": 1, "userId": 5, "page": "NextSong"}\n{"event_id": 2, "page": "Home"}\n')
+    rows = sorted((r.event_id, r.userId) for r in json_files.scan_log_json(spark, logs).collect())
+    assert rows == [(1, "5"), (2, None)]
