@@ -99,3 +99,34 @@ def ambiguous_play_matches(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     return multi.join(play_counts, ["artist", "song"], "inner").select(
         "artist", "song", "records", "song_ids", "plays"
     )
+
+
+def plays_by_hour(songplays: DataFrame) -> DataFrame:
+    """Count fact rows per UTC hour of day and level (rows with a null start_time are left out).
+
+    A map-side combined aggregation: at most 24 x levels rows per task are shuffled.
+    """
+    from playlake.functions.timeparts import utc_hour
+
+    return (
+        songplays.where(F.col("start_time").isNotNull())
+        .groupBy(utc_hour(F.unix_millis(F.col("start_time"))).alias("hour"), "level")
+        .agg(F.count(F.lit(1)).alias("plays"))
+    )
+
+
+def level_switchers(plays: DataFrame) -> DataFrame:
+    """Listeners with plays on both levels: first play time on each level and play counts per level.
+
+    One aggregation per listener, combined map-side, so a very active listener
+    costs one partial row per task.
+    """
+    ts = F.timestamp_millis(F.col("ts"))
+    free, paid = F.col("level") == F.lit("free"), F.col("level") == F.lit("paid")
+    per_user = plays.where(F.col("userId").isNotNull()).groupBy(F.col("userId").alias("user_id")).agg(
+        F.min(F.when(free, ts)).alias("first_free"),
+        F.min(F.when(paid, ts)).alias("first_paid"),
+        F.count(F.when(free, F.lit(1))).alias("free_plays"),
+        F.count(F.when(paid, F.lit(1))).alias("paid_plays"),
+    )
+    return per_user.where((F.col("free_plays") > 0) & (F.col("paid_plays") > 0))

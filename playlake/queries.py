@@ -590,3 +590,36 @@ def read_run_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     builds.star_build(spark, events, catalog, root, r1)
     builds.star_build(spark, events, catalog, root, r2)
     return builds.read_run(spark, root, r1, ("songplays",))["songplays"]
+
+
+# ---------------------------------------------------------------- analytics over the star
+
+PLAYS_BY_HOUR_SQL = """
+SELECT CAST(hour(make_timestamp(p.ts * 1000)) AS INT) AS hour, p.level, count(*) AS plays
+FROM listen_events p JOIN song_records r ON p.artist = r.artist_name AND p.song = r.title
+WHERE p.page = 'NextSong' AND p.ts IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def plays_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows per UTC hour of day and subscription level: when listeners play catalog songs."""
+    rows = facts.songplay_rows(_plays(spark, folder), _catalog(spark, folder))
+    return plays.plays_by_hour(rows)
+
+
+LEVEL_SWITCHERS_SQL = """
+SELECT userId AS user_id,
+       min(CASE WHEN level = 'free' THEN make_timestamp(ts * 1000) END) AS first_free,
+       min(CASE WHEN level = 'paid' THEN make_timestamp(ts * 1000) END) AS first_paid,
+       count(*) FILTER (WHERE level = 'free') AS free_plays,
+       count(*) FILTER (WHERE level = 'paid') AS paid_plays
+FROM listen_events WHERE page = 'NextSong' AND userId IS NOT NULL
+GROUP BY userId
+HAVING count(*) FILTER (WHERE level = 'free') > 0 AND count(*) FILTER (WHERE level = 'paid') > 0
+"""
+
+
+def level_switchers(spark: SparkSession, folder: str) -> DataFrame:
+    """Listeners who played on both the free and the paid level, with when each level was first seen."""
+    return plays.level_switchers(_plays(spark, folder))
