@@ -1,8 +1,7 @@
 """Dimension tables of the star schema.
 
-`dim_songs`, `dim_artists` and `dim_users` reproduce the original job's
-tables literally (one row per catalog record, one row per distinct user
-tuple). The `*_keyed` variants give exactly one row per key, which is what a
+`dim_songs`, `dim_artists` and `dim_users` keep one row per catalog record
+or per distinct user tuple, as the stored star tables do. The `*_keyed` variants give exactly one row per key, which is what a
 star schema needs so that joins do not multiply fact rows.
 
 Per-key choices are made with `min` over a struct instead of a window: the

@@ -1,8 +1,7 @@
 """Ordered presentations of the star tables, top-k and previews.
 
-The original job sorted every table globally before storing it, although a
-Parquet read promises no order. Here builders never sort; these functions
-sort on request. Each sort adds the remaining columns as tie-breakers: the
+A Parquet read promises no order, so builders never sort before storing;
+these functions sort on request. Each sort adds the remaining columns as tie-breakers: the
 order is then total, and the range partitioner can split a run of equal
 leading keys (such as one very active listener) over several tasks.
 """

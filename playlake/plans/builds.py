@@ -88,7 +88,7 @@ class StarRun:
 
 
 def stored_report(spark: SparkSession, root: str, run_id: str, n: int = 100) -> DataFrame:
-    """The original listening report over the stored tables of a run."""
+    """The listening report (per-record dimensions) over the stored tables of a run."""
     t = read_run(spark, root, run_id)
     return listening_report(t["songs"], t["artists"], t["users"], t["time"], t["songplays"], n)
 

@@ -1,6 +1,6 @@
 """Star joins and the "who played what, and when" reports.
 
-`listening_report` reproduces the original report literally: dimensions with
+`listening_report` joins the per-record dimensions as stored: dimensions with
 repeated keys multiply fact rows, and the time join compares the second-
 resolution text key with the millisecond fact timestamp, so only plays on a
 whole second survive. `listening_report_keyed` is the corrected report over
@@ -143,7 +143,7 @@ def listening_report(
     songs: DataFrame, artists: DataFrame, users: DataFrame, time: DataFrame, songplays: DataFrame,
     n: int = 100, first_head: int | None = None,
 ) -> DataFrame:
-    """Earliest n rows of the five-table star join, as the original report computes it.
+    """Earliest n rows of the five-table star join over the per-record dimensions.
 
     users, songs and artists join on their keys with every repeated row;
     time joins where its text key read as a UTC timestamp equals start_time,
@@ -189,8 +189,8 @@ STAR_VIEW_NAMES = ("songs", "artists", "users", "time", "songplays")
 def register_star_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     """Register the five star tables as temp views under both documented names.
 
-    The original documentation queries `songs` in one place and `songs_table`
-    in another; both resolve to the same table.
+    Existing queries use both names (`songs` and `songs_table`); both
+    resolve to the same table.
     """
     for name in STAR_VIEW_NAMES:
         tables[name].createOrReplaceTempView(name)

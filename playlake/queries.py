@@ -117,7 +117,7 @@ DIM_SONGS_SQL = "SELECT song_id, title, artist_id, year, duration FROM song_reco
 
 
 def dim_songs(spark: SparkSession, folder: str) -> DataFrame:
-    """Songs dimension as originally built: one row per catalog record."""
+    """Songs dimension: one row per catalog record."""
     return dims.dim_songs(_catalog(spark, folder))
 
 
@@ -129,7 +129,7 @@ FROM song_records
 
 
 def dim_artists(spark: SparkSession, folder: str) -> DataFrame:
-    """Artists dimension as originally built: one row per catalog record."""
+    """Artists dimension: one row per catalog record."""
     return dims.dim_artists(_catalog(spark, folder))
 
 
@@ -140,7 +140,7 @@ FROM listen_events WHERE page = 'NextSong'
 
 
 def dim_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Users dimension as originally built: distinct user attribute tuples among plays."""
+    """Users dimension: distinct user attribute tuples among plays."""
     return dims.dim_users(_plays(spark, folder))
 
 
@@ -208,7 +208,7 @@ def fact_songplays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_fact_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact rows with user attributes through the literal users dimension."""
+    """Fact rows with user attributes through the per-tuple users dimension."""
     return reports.join_fact_users(_fact(spark, folder), dims.dim_users(_plays(spark, folder)))
 
 
@@ -227,7 +227,7 @@ def _whole_second_plays(p: DataFrame) -> DataFrame:
 
 
 def join_fact_time(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact rows with calendar attributes, joined as the original job joins them.
+    """Fact rows with calendar attributes, matching the time text key with the fact timestamp.
 
     Only plays on a whole second can meet a time row, so the fact is built
     from those plays alone; the rows and their calendar values are the same as
@@ -239,7 +239,7 @@ def join_fact_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listening_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The original five-table report, earliest 100 rows.
+    """The five-table listening report over per-record dimensions, earliest 100 rows.
 
     As in `join_fact_time`, only whole-second plays can survive its time join,
     so the fact is built from those plays alone.

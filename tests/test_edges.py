@@ -95,7 +95,7 @@ def test_fact_rows(events, catalog):
     assert times["SO2"] == dt.datetime(2024, 12, 30, 0, 0, 0, 250000)
 
 
-def test_literal_report_repeats_and_drops(events, catalog):
+def test_per_record_report_repeats_and_drops(events, catalog):
     p = plays.filter_plays(events)
     fact = facts.fact_songplays(p, catalog)
     rows = reports.listening_report(
