@@ -20,6 +20,7 @@ from playlake.functions import timeparts
 from playlake.operators import dimensions as dims
 from playlake.operators import facts, ordering, plays
 from playlake.plans import builds, reports
+from playlake.schemas import LOG_EVENT, SONG_RECORD
 from playlake.sources import lake, raw_json, tables
 
 # Parameters of the fixed-parameter queries.
@@ -494,6 +495,46 @@ def songplays_for_month(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- raw JSON
 
+def _json_record_sql(text: str, source: str, keep: str, schema, where: str = "TRUE") -> str:
+    """DuckDB SQL parsing JSON object texts into `schema` fields plus corrupt_record."""
+    cols, fits = [], []
+    for f in schema.fields:
+        path, kind = f"'$.{f.name}'", f.dataType.typeName()
+        jt, raw = f"json_type(__o, {path})", f"json_extract(__o, {path})"
+        if kind == "long":
+            v = f"CASE WHEN {jt} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({raw} AS BIGINT) END"
+            fits.append(f"({jt} IS NULL OR {jt} = 'NULL' OR ({v}) IS NOT NULL)")
+        elif kind == "double":
+            v = f"CASE WHEN {jt} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST({raw} AS DOUBLE) END"
+            fits.append(f"({jt} IS NULL OR {jt} IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'))")
+        else:
+            v = (f"CASE WHEN {jt} = 'VARCHAR' THEN json_extract_string(__o, {path}) "
+                 f"WHEN {jt} <> 'NULL' THEN CAST({raw} AS VARCHAR) END")
+        cols.append(f"{v} AS {f.name}")
+    corrupt = f"CASE WHEN __o IS NOT NULL AND {' AND '.join(fits)} THEN NULL ELSE {text} END AS corrupt_record"
+    return (
+        f"WITH __a AS (SELECT {keep}, {text}, CASE WHEN json_valid({text}) THEN {text} END AS __j "
+        f"FROM {source} WHERE {where}), "
+        f"__b AS (SELECT *, CASE WHEN json_type(__j) = 'OBJECT' THEN __j END AS __o FROM __a) "
+        f"SELECT {keep}, {', '.join(cols)}, {corrupt} FROM __b"
+    )
+
+
+LOAD_LOG_LINES_SQL = _json_record_sql(
+    "line", "log_lines", "file_path, line_no", LOG_EVENT, "regexp_matches(line, '[^ \\t\\n\\r\\f\\x0B]')"
+)
+LOAD_SONG_FILES_SQL = _json_record_sql("content", "song_files", "path", SONG_RECORD)
+
+STAR_BUILD_FROM_RAW_SQL = f"""
+WITH ev AS ({LOAD_LOG_LINES_SQL}), cat AS ({LOAD_SONG_FILES_SQL}),
+p AS (SELECT * FROM ev WHERE page = 'NextSong')
+SELECT 'songs' AS table_name, (SELECT count(*) FROM cat) AS row_count
+UNION ALL SELECT 'artists', (SELECT count(*) FROM cat)
+UNION ALL SELECT 'users', (SELECT count(*) FROM (SELECT DISTINCT userId, firstName, lastName, gender, level FROM p))
+UNION ALL SELECT 'time', (SELECT count(DISTINCT ts // 1000) FROM p)
+UNION ALL SELECT 'songplays', (SELECT count(*) FROM p JOIN cat c ON p.artist = c.artist_name AND p.song = c.title)
+"""
+
 def load_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw log lines parsed into typed records, malformed lines kept with corrupt_record."""
     return raw_json.parse_log_lines(tables.log_lines(spark, folder))
