@@ -73,5 +73,8 @@ def calendar_columns(ms: Column | str) -> dict[str, Column]:
 
 
 def text_second_to_timestamp(text: Column | str) -> Column:
-    """Read 'yyyy-MM-dd HH:mm:ss' text as a UTC instant, whatever the session time zone."""
-    return F.to_timestamp(F.concat(_col(text), F.lit("Z")), "yyyy-MM-dd HH:mm:ssX")
+    """Read 'yyyy-MM-dd HH:mm:ss' text as a UTC instant, whatever the session time zone.
+
+    Text in another shape gives null rather than an error, also in ANSI mode.
+    """
+    return F.try_to_timestamp(F.concat(_col(text), F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))

@@ -210,7 +210,7 @@ SELECT  sp.songplay_id,
         a.name,
         s.title
 FROM songplays AS sp
-        JOIN time    AS t ON (to_timestamp(t.start_time || 'Z', 'yyyy-MM-dd HH:mm:ssX') = sp.start_time)
+        JOIN time    AS t ON (try_to_timestamp(t.start_time || 'Z', 'yyyy-MM-dd HH:mm:ssX') = sp.start_time)
         JOIN users   AS u ON (u.user_id = sp.user_id)
         JOIN songs   AS s ON (s.song_id = sp.song_id)
         JOIN artists AS a ON (a.artist_id = sp.artist_id)
