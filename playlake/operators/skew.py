@@ -72,12 +72,17 @@ def salted_join(
     how: str = "inner",
     max_hot_keys: int = MAX_HOT_KEYS,
     rows_per_salt: int = ROWS_PER_SALT,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join `big` with `small` on `big_keys[i] == small_keys[i]`, null keys never matching.
 
     `how` is 'inner', 'left_semi' or 'left_anti'. The result has the columns of
     `big` followed (for inner joins) by those of `small`; key columns of both
     sides are kept, so the key names of the two sides must differ.
+
+    `hot` may give the hot keys (as `hot_keys` returns them) when a cheaper
+    input than `big` tells which keys are hot; by default they are counted on
+    `big`. The salting only balances work, so an estimate is enough.
     """
     if how not in ("inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -85,7 +90,9 @@ def salted_join(
     # stored in the session's checkpoint folder, so both sides of the join
     # broadcast the same rows and the large side is counted only once.
     ensure_checkpoint_dir(big.sparkSession)
-    hot = F.broadcast(hot_keys(big, big_keys, max_hot_keys, rows_per_salt).checkpoint(eager=True))
+    if hot is None:
+        hot = hot_keys(big, big_keys, max_hot_keys, rows_per_salt)
+    hot = F.broadcast(hot.checkpoint(eager=True))
 
     # Each hot row of the big side goes to one bucket, chosen from its content
     # so that a retried task puts it in the same bucket again.

@@ -47,16 +47,18 @@ def _renamed(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
 
 def join_fact_users(
     songplays: DataFrame, users: DataFrame,
-    max_hot_keys: int = MAX_HOT_KEYS, rows_per_salt: int = ROWS_PER_SALT,
+    max_hot_keys: int = MAX_HOT_KEYS, rows_per_salt: int = ROWS_PER_SALT, hot_users: DataFrame | None = None,
 ) -> DataFrame:
     """Fact rows with user attributes, once per users row of the fact's user_id.
 
     A listener with two users rows (two levels) doubles its fact rows. The
     fact's level and the users row's level (`user_level`) are both kept.
+    `hot_users` (user_id, __salts) may name the most active listeners, e.g.
+    counted on the plays, so the fact need not be computed twice.
     """
     f = songplays.select("songplay_id", "start_time", "user_id", "level")
     u = _renamed(users, {"user_id": "__user_id", "level": "user_level"})
-    j = salted_join(f, u, ["user_id"], ["__user_id"], "inner", max_hot_keys, rows_per_salt)
+    j = salted_join(f, u, ["user_id"], ["__user_id"], "inner", max_hot_keys, rows_per_salt, hot_users)
     return j.select(
         "songplay_id", "start_time", "user_id", "level", "first_name", "last_name", "gender", "user_level"
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from playlake.functions import timeparts
 from playlake.operators import dimensions as dims
 from playlake.operators import facts, ordering, plays
+from playlake.operators.skew import hot_keys
 from playlake.plans import builds, reports
 from playlake.schemas import LOG_EVENT, SONG_RECORD
 from playlake.sources import lake, raw_json, tables
@@ -209,8 +210,14 @@ def fact_songplays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_fact_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact rows with user attributes through the per-tuple users dimension."""
-    return reports.join_fact_users(_fact(spark, folder), dims.dim_users(_plays(spark, folder)))
+    """Fact rows with user attributes through the per-tuple users dimension.
+
+    The most active listeners are counted on the plays (a cheap scan) rather
+    than on the fact, which would have to be matched twice.
+    """
+    p = _plays(spark, folder)
+    hot = hot_keys(p.select(F.col("userId").alias("user_id")), ["user_id"])
+    return reports.join_fact_users(_fact(spark, folder), dims.dim_users(p), hot_users=hot)
 
 
 def join_fact_songs(spark: SparkSession, folder: str) -> DataFrame:

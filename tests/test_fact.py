@@ -208,3 +208,19 @@ def test_report_head_grows_until_enough_rows(spark, keyed):
                                        fact, n=100, first_head=1).collect()
         full = duck("odd").execute(REPORT_SQL).fetchall()
     _check_top(got, full, 100)
+
+
+def test_join_fact_users_with_hot_listeners_from_plays(spark):
+    """Salting every listener (hot keys counted on the plays) gives the same rows as no salting."""
+    from playlake.operators import dimensions as dims
+    from playlake.operators.skew import hot_keys
+    from playlake.plans import reports
+
+    folder = data_dir("odd")
+    p = plays.filter_plays(tables.listen_events(spark, folder))
+    fact = facts.fact_songplays(p, tables.song_records(spark, folder)).checkpoint()
+    users = dims.dim_users(p)
+    hot = hot_keys(p.select(F.col("userId").alias("user_id")), ["user_id"], max_hot_keys=10_000, rows_per_salt=3)
+    salted = reports.join_fact_users(fact, users, hot_users=hot)
+    plain = reports.join_fact_users(fact, users, max_hot_keys=1, rows_per_salt=10**12)
+    assert bag(salted.collect()) == bag(plain.collect())
