@@ -58,3 +58,34 @@ def fact_songplays(
     user_id, level, song_id, artist_id, session_id, location, user_agent.
     """
     return assign_songplay_id(songplay_rows(plays, catalog, max_hot_keys, rows_per_salt))
+
+
+def fact_hot_keys(
+    plays: DataFrame,
+    catalog: DataFrame,
+    column: str,
+    max_hot_keys: int = MAX_HOT_KEYS,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """Hot values of the fact's `column` ('song_id' or 'artist_id'), estimated without the fact.
+
+    The most played (artist, song) pairs (a bounded top-k of a map-side
+    combined count) are mapped to catalog records; each record's value gets
+    the plays of its pair. Returns (column, __salts) for values above
+    `rows_per_salt`, at most `max_hot_keys` rows, as `salted_join` takes them.
+    """
+    pairs = (
+        plays.where(F.col("artist").isNotNull() & F.col("song").isNotNull())
+        .groupBy("artist", "song").agg(F.count(F.lit(1)).alias("__rows"))
+        .orderBy(F.col("__rows").desc()).limit(max_hot_keys)
+    )
+    records = catalog.select(
+        F.col("artist_name").alias("artist"), F.col("title").alias("song"), column
+    ).where(F.col(column).isNotNull())
+    per_value = (
+        records.join(F.broadcast(pairs), ["artist", "song"], "inner")
+        .groupBy(column).agg(F.sum("__rows").alias("__rows"))
+        .where(F.col("__rows") > rows_per_salt)
+        .orderBy(F.col("__rows").desc()).limit(max_hot_keys)
+    )
+    return per_value.select(column, F.ceil(F.col("__rows") / F.lit(rows_per_salt)).cast("int").alias("__salts"))

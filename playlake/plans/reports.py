@@ -66,23 +66,31 @@ def join_fact_users(
 
 def join_fact_songs(
     songplays: DataFrame, songs: DataFrame,
-    max_hot_keys: int = MAX_HOT_KEYS, rows_per_salt: int = ROWS_PER_SALT,
+    max_hot_keys: int = MAX_HOT_KEYS, rows_per_salt: int = ROWS_PER_SALT, hot_songs: DataFrame | None = None,
 ) -> DataFrame:
-    """Fact rows with song attributes, once per songs row of the fact's song_id."""
+    """Fact rows with song attributes, once per songs row of the fact's song_id.
+
+    `hot_songs` (song_id, __salts) may name the most played songs, e.g. from
+    `facts.fact_hot_keys`, so the fact need not be computed twice.
+    """
     f = songplays.select("songplay_id", "start_time", "user_id", "song_id")
     s = _renamed(songs.select("song_id", "title", "year", "duration"), {"song_id": "__song_id"})
-    j = salted_join(f, s, ["song_id"], ["__song_id"], "inner", max_hot_keys, rows_per_salt)
+    j = salted_join(f, s, ["song_id"], ["__song_id"], "inner", max_hot_keys, rows_per_salt, hot_songs)
     return j.select("songplay_id", "start_time", "user_id", "song_id", "title", "year", "duration")
 
 
 def join_fact_artists(
     songplays: DataFrame, artists: DataFrame,
-    max_hot_keys: int = MAX_HOT_KEYS, rows_per_salt: int = ROWS_PER_SALT,
+    max_hot_keys: int = MAX_HOT_KEYS, rows_per_salt: int = ROWS_PER_SALT, hot_artists: DataFrame | None = None,
 ) -> DataFrame:
-    """Fact rows with artist attributes, once per artists row of the fact's artist_id."""
+    """Fact rows with artist attributes, once per artists row of the fact's artist_id.
+
+    `hot_artists` (artist_id, __salts) may name the most played artists, e.g.
+    from `facts.fact_hot_keys`, so the fact need not be computed twice.
+    """
     f = songplays.select("songplay_id", "start_time", "user_id", "artist_id")
     a = _renamed(artists, {"artist_id": "__artist_id", "location": "artist_location"})
-    j = salted_join(f, a, ["artist_id"], ["__artist_id"], "inner", max_hot_keys, rows_per_salt)
+    j = salted_join(f, a, ["artist_id"], ["__artist_id"], "inner", max_hot_keys, rows_per_salt, hot_artists)
     return j.select(
         "songplay_id", "start_time", "user_id", "artist_id", "name", "artist_location", "latitude", "longitude"
     )

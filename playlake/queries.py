@@ -221,13 +221,17 @@ def join_fact_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_fact_songs(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact rows with song attributes through the songs dimension."""
-    return reports.join_fact_songs(_fact(spark, folder), dims.dim_songs(_catalog(spark, folder)))
+    """Fact rows with song attributes through the songs dimension (hot songs estimated from the plays)."""
+    p, c = _plays(spark, folder), _catalog(spark, folder)
+    hot = facts.fact_hot_keys(p, c, "song_id")
+    return reports.join_fact_songs(facts.fact_songplays(p, c), dims.dim_songs(c), hot_songs=hot)
 
 
 def join_fact_artists(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact rows with artist attributes through the per-record artists dimension."""
-    return reports.join_fact_artists(_fact(spark, folder), dims.dim_artists(_catalog(spark, folder)))
+    """Fact rows with artist attributes through the per-record artists dimension (hot artists from the plays)."""
+    p, c = _plays(spark, folder), _catalog(spark, folder)
+    hot = facts.fact_hot_keys(p, c, "artist_id")
+    return reports.join_fact_artists(facts.fact_songplays(p, c), dims.dim_artists(c), hot_artists=hot)
 
 
 def _whole_second_plays(p: DataFrame) -> DataFrame:

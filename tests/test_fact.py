@@ -224,3 +224,26 @@ def test_join_fact_users_with_hot_listeners_from_plays(spark):
     salted = reports.join_fact_users(fact, users, hot_users=hot)
     plain = reports.join_fact_users(fact, users, max_hot_keys=1, rows_per_salt=10**12)
     assert bag(salted.collect()) == bag(plain.collect())
+
+
+@pytest.mark.parametrize("column", ["song_id", "artist_id"])
+def test_fact_hot_keys_estimate_and_salted_star_join(spark, column):
+    """With a tiny salt size every played song / artist is hot; the join result must not change."""
+    from playlake.operators import dimensions as dims
+    from playlake.plans import reports
+
+    folder = data_dir("odd")
+    p = plays.filter_plays(tables.listen_events(spark, folder))
+    c = tables.song_records(spark, folder)
+    fact = facts.fact_songplays(p, c).checkpoint()
+    hot = facts.fact_hot_keys(p, c, column, max_hot_keys=10_000, rows_per_salt=2)
+    # Null ids never match in a join, so they are never hot.
+    exact = fact.where(F.col(column).isNotNull()).groupBy(column).count().where(F.col("count") > 2)
+    assert {r[0] for r in hot.collect()} == {r[0] for r in exact.collect()}
+    if column == "song_id":
+        salted = reports.join_fact_songs(fact, dims.dim_songs(c), hot_songs=hot)
+        plain = reports.join_fact_songs(fact, dims.dim_songs(c), max_hot_keys=1, rows_per_salt=10**12)
+    else:
+        salted = reports.join_fact_artists(fact, dims.dim_artists(c), hot_artists=hot)
+        plain = reports.join_fact_artists(fact, dims.dim_artists(c), max_hot_keys=1, rows_per_salt=10**12)
+    assert bag(salted.collect()) == bag(plain.collect())
