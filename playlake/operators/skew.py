@@ -86,6 +86,13 @@ def salted_join(
     """
     if how not in ("inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
+    if max_hot_keys <= 0 and hot is None:
+        # No key may be salted: a plain equi-join.
+        cond = F.lit(True)
+        for b, s in zip(big_keys, small_keys):
+            cond = cond & (big[b] == small[s])
+        out = big.columns + (small.columns if how == "inner" else [])
+        return big.join(small, cond, how).select(*out)
     # The hot-key table (at most `max_hot_keys` rows) is computed once and
     # stored in the session's checkpoint folder, so both sides of the join
     # broadcast the same rows and the large side is counted only once.

@@ -54,12 +54,26 @@ def catalog_build(spark: SparkSession, catalog: DataFrame, root: str, run_id: st
 
     Returns (table_name, row_count) of both tables as read back from storage.
     """
-    lake.write_run_table(dim_songs(catalog), root, "songs", run_id)
-    lake.write_run_table(dim_artists(catalog), root, "artists", run_id)
-    lake.write_run_table(dim_artists_keyed(catalog), root, "artists_keyed", run_id)
+    lake.write_run_tables(catalog_tables(catalog), root, run_id)
     return _stored_counts(spark, root, run_id, CATALOG_TABLES)
 
 
+def catalog_tables(catalog: DataFrame) -> dict[str, DataFrame]:
+    """The tables built from the catalog alone."""
+    return {"songs": dim_songs(catalog), "artists": dim_artists(catalog), "artists_keyed": dim_artists_keyed(catalog)}
+
+
+def activity_tables(events: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
+    """The tables built from the log (and, for the fact, the catalog)."""
+    plays = filter_plays(events)
+    return {
+        "users": dim_users(plays),
+        "users_keyed": dim_users_keyed(plays),
+        "time": dim_time(plays),
+        "songplays": fact_songplays(plays, catalog),
+    }
+
+
 def activity_build(
     spark: SparkSession, events: DataFrame, catalog: DataFrame, root: str, run_id: str
 ) -> DataFrame:
@@ -69,11 +83,7 @@ def activity_build(
     and songplays are partitioned by year and month (UTC). Returns
     (table_name, row_count) of the three tables as read back from storage.
     """
-    plays = filter_plays(events)
-    lake.write_run_table(dim_users(plays), root, "users", run_id)
-    lake.write_run_table(dim_users_keyed(plays), root, "users_keyed", run_id)
-    lake.write_run_table(dim_time(plays), root, "time", run_id)
-    lake.write_run_table(fact_songplays(plays, catalog), root, "songplays", run_id)
+    lake.write_run_tables(activity_tables(events, catalog), root, run_id)
     return _stored_counts(spark, root, run_id, ACTIVITY_TABLES)
 
 
@@ -112,8 +122,7 @@ def star_build(
     with the run as `listening_report`.
     """
     run_id = run_id or lake.new_run_id()
-    catalog_build(spark, catalog, root, run_id)
-    activity_build(spark, events, catalog, root, run_id)
+    lake.write_run_tables(catalog_tables(catalog) | activity_tables(events, catalog), root, run_id)
     report = stored_report(spark, root, run_id, report_rows)
     report_path = lake.run_table_path(root, "listening_report", run_id)
     report.write.mode("overwrite").parquet(report_path)

@@ -28,6 +28,7 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,6 +121,24 @@ def write_run_table(df: DataFrame, root: str, name: str, run_id: str) -> str:
     return path
 
 
+def write_run_tables(tables: dict[str, DataFrame], root: str, run_id: str, parallel: bool = True) -> None:
+    """Store several star tables of run `run_id` under `root`.
+
+    The writes are independent Spark jobs; by default they are submitted
+    together from a few threads so that small or commit-bound writes (one
+    folder per artist and year) overlap with the others instead of leaving
+    the cluster idle. A failed write raises after the others finished.
+    """
+    if not parallel or len(tables) < 2:
+        for name, df in tables.items():
+            write_run_table(df, root, name, run_id)
+        return
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = [pool.submit(write_run_table, df, root, name, run_id) for name, df in tables.items()]
+    for f in futures:
+        f.result()
+
+
 def write_songs(songs: DataFrame, path: str, partition_by: tuple[str, ...] | None = None) -> None:
     """Store songs partitioned by year, then artist_id ('' and null share the null folder).
 
