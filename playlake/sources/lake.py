@@ -185,9 +185,3 @@ def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def local_path(path: str) -> str:
-    """Path without a file: scheme, for local listings in tests and tools."""
-    return path[len("file:"):] if path.startswith("file:") else path
-

@@ -14,10 +14,6 @@ from tests.conftest import data_dir
 from tests.helpers import bag
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def test_songs_layout_and_null_partition(spark, scratch):
     # Made-up catalog rows: one with an empty and one with a null artist id.
     rows = [("S1", "A", "AR1", 2001, 1.0), ("S2", "B", "", 0, 2.0), ("S3", "C", None, 0, 3.0)]
