@@ -10,7 +10,10 @@ combined count and a distributed top-k (at most `max_hot_keys` rows, so the
 result is safe to broadcast), spreads each hot key's rows over several salt
 buckets in proportion to its row count, and replicates only the small side's
 rows of those keys once per bucket. Cold keys keep a single bucket, so the
-small side is not multiplied. Adaptive query execution stays on as a second
+small side is not multiplied. Each bucket carries about `ROWS_PER_SALT` rows
+of the large side, so the replicated small-side rows add little unless a key
+has a comparable number of small-side rows, in which case the join output
+itself is that large. Adaptive query execution stays on as a second
 line of defence for keys just below the cut.
 """
 
