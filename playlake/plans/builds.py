@@ -123,12 +123,15 @@ def star_build(
     """
     run_id = run_id or lake.new_run_id()
     lake.write_run_tables(catalog_tables(catalog) | activity_tables(events, catalog), root, run_id)
-    report = stored_report(spark, root, run_id, report_rows)
+    # Open the stored tables once (listing a partitioned table's folders is not
+    # free) and use them for both the report and the counts.
+    stored = read_run(spark, root, run_id)
+    report = listening_report(
+        stored["songs"], stored["artists"], stored["users"], stored["time"], stored["songplays"], report_rows
+    )
     report_path = lake.run_table_path(root, "listening_report", run_id)
     report.write.mode("overwrite").parquet(report_path)
-    return StarRun(
-        root, run_id, _stored_counts(spark, root, run_id, STAR_TABLES), spark.read.parquet(report_path)
-    )
+    return StarRun(root, run_id, table_counts(stored), spark.read.parquet(report_path))
 
 
 def stage_raw_inputs(
