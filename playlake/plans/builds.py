@@ -15,6 +15,7 @@ cached; each table re-reads only the Parquet columns it needs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,7 @@ from playlake.schemas import LOG_EVENT, SONG_RECORD
 from playlake.sources import lake
 from playlake.sources.raw_json import parse_log_lines, parse_song_files, records_only
 
+_COUNTS = "table_name string, row_count bigint"
 CATALOG_TABLES = ("songs", "artists")
 ACTIVITY_TABLES = ("users", "time", "songplays")
 STAR_TABLES = CATALOG_TABLES + ACTIVITY_TABLES
@@ -118,8 +120,9 @@ def star_build(
     """Rebuild all five star tables under one run id, then count them and run the report.
 
     The run id defaults to the start time ('%Y-%m-%d-%H-%M-%S-%f'). The report
-    (earliest `report_rows` rows) is computed from the stored tables and stored
-    with the run as `listening_report`.
+    (earliest `report_rows` rows) and the row counts are computed from the
+    stored tables and stored with the run as `listening_report` and
+    `table_counts`.
     """
     run_id = run_id or lake.new_run_id()
     lake.write_run_tables(catalog_tables(catalog) | activity_tables(events, catalog), root, run_id)
@@ -130,8 +133,16 @@ def star_build(
         stored["songs"], stored["artists"], stored["users"], stored["time"], stored["songplays"], report_rows
     )
     report_path = lake.run_table_path(root, "listening_report", run_id)
-    report.write.mode("overwrite").parquet(report_path)
-    return StarRun(root, run_id, table_counts(stored), spark.read.parquet(report_path))
+    counts_path = lake.run_table_path(root, "table_counts", run_id)
+    # Both read the stored tables; as concurrent jobs their scans overlap.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        jobs = [
+            pool.submit(report.write.mode("overwrite").parquet, report_path),
+            pool.submit(table_counts(stored).coalesce(1).write.mode("overwrite").parquet, counts_path),
+        ]
+    for job in jobs:
+        job.result()
+    return StarRun(root, run_id, spark.read.schema(_COUNTS).parquet(counts_path), spark.read.parquet(report_path))
 
 
 def stage_raw_inputs(
