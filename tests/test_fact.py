@@ -189,9 +189,10 @@ def test_earliest_plays(spark, scale):
         assert r in full_bag
 
 
+@pytest.mark.parametrize("max_head", [10**6, 1])
 @pytest.mark.parametrize("keyed", [False, True])
-def test_report_head_grows_until_enough_rows(spark, keyed):
-    """Starting from a one-row head forces several growth steps; the cut must stay exact."""
+def test_report_head_grows_until_enough_rows(spark, keyed, max_head):
+    """A one-row head forces growth steps, and a one-row bound forces the full join; both exact."""
     from playlake.operators import dimensions as dims
     from playlake.plans import reports
 
@@ -201,11 +202,12 @@ def test_report_head_grows_until_enough_rows(spark, keyed):
     fact = facts.fact_songplays(p, c)
     if keyed:
         got = reports.listening_report_keyed(dims.dim_songs(c), dims.dim_artists_keyed(c), dims.dim_users_keyed(p),
-                                             dims.dim_time(p), fact, n=100, first_head=1).collect()
+                                             dims.dim_time(p), fact, n=100, first_head=1,
+                                             max_head=max_head).collect()
         full = duck("odd").execute(KEYED_REPORT_SQL).fetchall()
     else:
         got = reports.listening_report(dims.dim_songs(c), dims.dim_artists(c), dims.dim_users(p), dims.dim_time(p),
-                                       fact, n=100, first_head=1).collect()
+                                       fact, n=100, first_head=1, max_head=max_head).collect()
         full = duck("odd").execute(REPORT_SQL).fetchall()
     _check_top(got, full, 100)
 
