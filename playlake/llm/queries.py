@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.llm import exact_dedup, html_text, language_id, packing, warc
+from playlake.llm import decontaminate, exact_dedup, html_text, language_id, packing, warc
 from playlake.sources.lake import shared_work_dir
 from playlake.sources.tables import table_path
 
@@ -49,3 +49,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stands for each group of texts that are equal but for white space."""
     return exact_dedup.find_exact_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie inside passages of the benchmark, and of which items."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontaminate.find_contamination(docs, _table(spark, tables_dir, "benchmark"))
+    edges = F.transform("hit_spans", lambda x, i: F.when(i % 2 == 1, x).otherwise(-x))
+    hit = F.aggregate(edges, F.lit(0).cast("long"), lambda a, b: a + b)
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("found_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found_items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
