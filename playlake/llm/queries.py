@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.llm import decontaminate, exact_dedup, html_text, language_id, packing, warc
+from playlake.llm import decontaminate, exact_dedup, html_text, language_id, near_duplicates, packing, warc
 from playlake.sources.lake import shared_work_dir
 from playlake.sources.tables import table_path
 
@@ -60,3 +60,9 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", hit.alias("n_hit"), F.size("found_items").cast("long").alias("n_items"),
         F.sha2(F.array_join("found_items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The component of every document under links between sets of four-word shingles that share 85% or more."""
+    found = near_duplicates.find_near_duplicates(_table(spark, tables_dir, "documents"), words=4, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id")
