@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.llm import decontaminate, exact_dedup, html_text, language_id, near_duplicates, packing, warc
+from playlake.llm import decontaminate, exact_dedup, hidden_markov, html_text, language_id, near_duplicates, packing, warc
 from playlake.sources.lake import shared_work_dir
 from playlake.sources.tables import table_path
 
@@ -66,3 +66,11 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The component of every document under links between sets of four-word shingles that share 85% or more."""
     found = near_duplicates.find_near_duplicates(_table(spark, tables_dir, "documents"), words=4, percent=85)
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable every document is for a hidden Markov model that a tenth of the documents is held out from."""
+    held_out = fold(F.col("doc_id"), 10) == 0
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", (~held_out).alias("train"))
+    found = hidden_markov.score_texts(docs, "train")
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
