@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.llm import decontaminate, exact_dedup, hidden_markov, html_text, language_id, near_duplicates, packing, warc
+from playlake.llm import decontaminate, exact_dedup, hidden_markov, html_text, language_id, near_duplicates, packing, suffix_dedup, warc
 from playlake.sources.lake import shared_work_dir
 from playlake.sources.tables import table_path
 
@@ -74,3 +74,11 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", (~held_out).alias("train"))
     found = hidden_markov.score_texts(docs, "train")
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats passages of documents with smaller ids, and a digest of what is left."""
+    found = suffix_dedup.remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        (F.size("removed") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
