@@ -138,3 +138,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
 
     rest = docs.select(*others)
     return rest.mapInArrow(predict, with_fields(rest, ("lang_pred", T.StringType()), ("score", T.DoubleType())))
+
+
+def drop_undetermined(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The rows of `docs` whose text has a language, with their columns unchanged."""
+    marked = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(text_col).alias("text"))
+    return identify_language(marked, model).where(F.col("lang_pred") != UNDETERMINED).select("row.*")
