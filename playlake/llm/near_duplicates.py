@@ -1,8 +1,8 @@
 """Near duplicates: an exact join of texts whose sets of word n-grams are similar by Jaccard.
 
 Texts become sets of hashed n-grams (shingles); equal sets count as one. All
-sets are ordered rare shingles first: those that many texts share are counted
-over the corpus and come last. Two sets that are similar enough must then share
+sets are ordered rare shingles first: those that no other text has, then those
+that few have, then those that many texts share, by their count in the corpus. Two sets that are similar enough must then share
 one of their first few shingles (prefix filter). Pairs that meet at a shingle
 have to pass the length and the positional filter, and each that remains is
 verified once, with a suffix filter before the full comparison.
@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from playlake.llm.common import WordHasher, mixed, not_white_space, shingles, slices, stored
 from playlake.llm.components import connected_components
+from playlake.llm.marks import is_marked, mark_repeated
 
 WORDS = 5
 PERCENT = 80
@@ -96,34 +97,62 @@ def _summarise(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(summarise, f"id {id_type}, text_hash long, key long, size long, shingle long, times long")
 
 
-def _prefixes(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], words: int, percent: int) -> DataFrame:
-    """Rows (shingle, key, size, place) for the rarest shingles of each set, as many as a similar set cannot all lack."""
-    shared = docs.sparkSession.sparkContext.broadcast(common)
-
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, times = shared.value
-        seen: set[int] = set()
-        for batch in batches:
-            found, keys, sizes = [np.zeros(0, np.uint64)], [], []
-            for items in text_sets(batch.column("text"), words):
-                if not len(items) or (key := set_key(items)) in seen:
-                    continue
+def _different_sets(columns: Iterator[pa.Array], words: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Keys and sets of a task's texts; equal sets mostly come once."""
+    seen: set[int] = set()
+    for column in columns:
+        if len(seen) > 1_000_000:
+            seen.clear()
+        for items in text_sets(column, words):
+            if len(items) and (key := set_key(items)) not in seen:
                 seen.add(key)
-                if len(names):
-                    at = np.minimum(np.searchsorted(names, items), len(names) - 1)
-                    items = items[np.argsort(np.where(names[at] == items, times[at], 0), kind="stable")]
-                found.append(items[: len(items) - -(-percent * len(items) // 100) + 1])
-                keys.append(key)
-                sizes.append(len(items))
-            if len(seen) > 1_000_000:
-                seen.clear()
-            counts = [len(x) for x in found[1:]]
-            yield pa.RecordBatch.from_pydict({
-                "shingle": np.concatenate(found).view(np.int64), "key": np.repeat(np.array(keys, np.int64), counts),
-                "size": np.repeat(np.array(sizes, np.int32), counts),
-                "place": np.concatenate([np.zeros(0, np.int32), *(np.arange(n, dtype=np.int32) for n in counts)])})
+                yield key, items
+
+
+def _prefixes(docs: DataFrame, marks: np.ndarray, common: tuple[np.ndarray, np.ndarray], words: int, percent: int) -> DataFrame:
+    """Rows (shingle, key, size, place) for the first shingles of each set, as many as a similar set cannot all lack.
 
-    return docs.select("text").mapInArrow(prefixes, "shingle long, key long, size int, place int")
+    Shingles that no other set has come first and are left out. Sets with any
+    row have one more, with all their shingles (key, items).
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((marks, *common))
+    columns = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        field, names, times = shared.value
+        rows: list[tuple[np.ndarray, int, int, np.ndarray, bytes]] = []
+
+        def table() -> pa.RecordBatch:
+            counts = [len(r[0]) + 1 for r in rows]
+            first = np.cumsum(counts) - counts
+            items = [None] * sum(counts)
+            for at, r in zip(first.tolist(), rows, strict=True):
+                items[at] = r[4]
+            is_set = np.zeros(len(items), bool)
+            is_set[first] = True
+            lead = lambda x: np.concatenate([np.zeros(1, x.dtype), x])
+            values = [
+                np.concatenate([lead(r[0].view(np.int64)) for r in rows]), np.repeat(np.array([r[1] for r in rows], np.int64), counts),
+                np.repeat(np.array([r[2] for r in rows], np.int32), counts), np.concatenate([lead(r[3].astype(np.int32)) for r in rows])]
+            rows.clear()
+            return pa.RecordBatch.from_arrays(
+                [pa.array(values[0], mask=is_set), *(pa.array(v) for v in values[1:]), pa.array(items, columns[4])], ["shingle", "key", "size", "place", "items"])
+
+        for key, items in _different_sets((b.column("text") for b in batches), words):
+            rank = is_marked(items, field).astype(np.int64)
+            if len(names):
+                at = np.minimum(np.searchsorted(names, items), len(names) - 1)
+                rank += np.where(names[at] == items, times[at], 0)
+            order = np.argsort(rank, kind="stable")[: len(items) - -(-percent * len(items) // 100) + 1]
+            place = np.flatnonzero(rank[order])
+            if len(place):
+                rows.append((items[order[place]], key, len(items), place, items.tobytes()))
+                if len(rows) == 2000:
+                    yield table()
+        if rows:
+            yield table()
+
+    return docs.select("text").mapInArrow(prefixes, "shingle long, key long, size int, place int, items binary")
 
 
 def _may_match(a: str, b: str, percent: int) -> Column:
@@ -167,19 +196,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(verify, "a long, b long")
 
 
-def _sets_of(docs: DataFrame, members: DataFrame, words: int) -> DataFrame:
-    """Rows (key, items) with the whole sets of `members` (key, id, text_hash)."""
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(text_sets(batch.column("text"), words))
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array([s.tobytes() for s in sets], pa.binary())], ["key", "items"])
-
-    wanted = members.select("key", F.col("id").alias("wanted_id"), F.col("text_hash").alias("wanted_hash"))
-    texts = docs.join(wanted, F.col("id").eqNullSafe(F.col("wanted_id")) & (F.col("text_hash") == F.col("wanted_hash")))
-    return texts.select("key", "text").mapInArrow(whole, "key long, items binary").dropDuplicates(["key"])
-
-
 def find_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: id, n_shingles, component_id (smallest id that links lead to), component and text_hash.
 
@@ -190,9 +206,10 @@ def find_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PER
     rows = summary.where("times IS NULL").select("id", "text_hash", "key", "size")
     by_key = rows.where("key IS NOT NULL").groupBy("key").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")).alias("best"))
 
-    met = stored(_neighbours(_prefixes(texts, _most_common(summary), words, percent)))
-    members = met.select("key").distinct().join(by_key, "key").select("key", "best.id", "best.text_hash")
-    sets = stored(_sets_of(texts, members, words))
+    marks = mark_repeated(texts, lambda columns: (items for _, items in _different_sets(columns, words)))
+    prefixes = stored(_prefixes(texts, marks, _most_common(summary), words, percent))
+    met = stored(_neighbours(prefixes.where("items IS NULL").drop("items")))
+    sets = prefixes.where("items IS NOT NULL").select("key", "items").join(met.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
     tried = stored(_as_pairs(
         met.where(_may_match("", "first_", percent)).select("key", "first_key"),
         met.where(_may_match("", "before_", percent)).select("key", "before_key")))
