@@ -21,8 +21,8 @@ HELD = 2_000_000
 
 
 def bucket_count(df: DataFrame) -> int:
-    """A power of two a few times the session's shuffle partitions."""
-    return 1 << max(4, (2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length())
+    """A power of two several times the session's shuffle partitions."""
+    return 1 << max(4, (8 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length())
 
 
 def by_bucket(ordered: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:

@@ -8,8 +8,9 @@ have to pass the length and the positional filter, and each that remains is
 verified once, with a suffix filter before the full comparison.
 
 A shingle that n similar texts share isn't turned into all n * n / 2 pairs.
-First each set is paired with the first one of its shingle and with the one
-before it. What these links connect needs no further links: afterwards only
+First each set is paired with the one before it and with the first one of its
+shingle, where sets with the fewest shingles of their own come first: the text
+that others are copied from rather than a copy. What these links connect needs no further links: afterwards only
 sets of different components that still meet somewhere are paired. So no link
 between components is lost, and large groups of near copies cost little.
 
@@ -38,6 +39,8 @@ WORDS = 5
 PERCENT = 80
 #: The shingles with at least one in so many of all occurrences are ordered by their frequency: never more than this number.
 MOST_COMMON = 1 << 20
+#: Of a shingle in a set: the set, its size, the shingle's place in it, and how many shingles before are in other sets too.
+ENTRY = ("key", "size", "place", "earlier")
 
 
 def text_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -110,13 +113,13 @@ def _different_sets(columns: Iterator[pa.Array], words: int) -> Iterator[tuple[i
 
 
 def _prefixes(docs: DataFrame, marks: np.ndarray, common: tuple[np.ndarray, np.ndarray], words: int, percent: int) -> DataFrame:
-    """Rows (shingle, key, size, place) for the first shingles of each set, as many as a similar set cannot all lack.
+    """Rows (shingle, key, size, place, earlier) for the first shingles of each set, as many as a similar set cannot all lack.
 
-    Shingles that no other set has come first and are left out. Sets with any
-    row have one more, with all their shingles (key, items).
+    Shingles that no other set has come first and are left out; `earlier`
+    counts the others before a shingle. Sets with any row have one more, with
+    all their shingles (key, items).
     """
     shared = docs.sparkSession.sparkContext.broadcast((marks, *common))
-    columns = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         field, names, times = shared.value
@@ -133,10 +136,11 @@ def _prefixes(docs: DataFrame, marks: np.ndarray, common: tuple[np.ndarray, np.n
             lead = lambda x: np.concatenate([np.zeros(1, x.dtype), x])
             values = [
                 np.concatenate([lead(r[0].view(np.int64)) for r in rows]), np.repeat(np.array([r[1] for r in rows], np.int64), counts),
-                np.repeat(np.array([r[2] for r in rows], np.int32), counts), np.concatenate([lead(r[3].astype(np.int32)) for r in rows])]
+                np.repeat(np.array([r[2] for r in rows], np.int32), counts), np.concatenate([lead(r[3].astype(np.int32)) for r in rows]),
+                np.concatenate([np.arange(-1, n - 1, dtype=np.int32) for n in counts])]
             rows.clear()
             return pa.RecordBatch.from_arrays(
-                [pa.array(values[0], mask=is_set), *(pa.array(v) for v in values[1:]), pa.array(items, columns[4])], ["shingle", "key", "size", "place", "items"])
+                [pa.array(values[0], mask=is_set), *(pa.array(v) for v in values[1:]), pa.array(items, pa.binary())], ["shingle", "key", "size", "place", "earlier", "items"])
 
         for key, items in _different_sets((b.column("text") for b in batches), words):
             rank = is_marked(items, field).astype(np.int64)
@@ -152,13 +156,13 @@ def _prefixes(docs: DataFrame, marks: np.ndarray, common: tuple[np.ndarray, np.n
         if rows:
             yield table()
 
-    return docs.select("text").mapInArrow(prefixes, "shingle long, key long, size int, place int, items binary")
+    return docs.select("text").mapInArrow(prefixes, "shingle long, key long, size int, place int, earlier int, items binary")
 
 
 def _may_match(a: str, b: str, percent: int) -> Column:
     """Length and positional filter of two sets that meet at a shingle, given as prefixes of column names."""
-    size_a, size_b, place_a, place_b = (F.col(f"{x}{c}") for c in ("size", "place") for x in (a, b))
-    most = F.least(place_a, place_b) + 1 + F.least(size_a - place_a, size_b - place_b) - 1
+    size_a, size_b, place_a, place_b, earlier_a, earlier_b = (F.col(f"{x}{c}") for c in ("size", "place", "earlier") for x in (a, b))
+    most = F.least(earlier_a, earlier_b) + F.least(size_a - place_a, size_b - place_b)
     return (F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * percent) & enough(most, size_a, size_b, percent)
 
 
@@ -239,14 +243,14 @@ def _most_common(summary: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def _neighbours(entries: DataFrame) -> DataFrame:
     """The entries whose shingle other sets have too, with the first entry of the shingle and the one before."""
-    in_order = Window.partitionBy("shingle").orderBy("size", "key")
+    in_order = Window.partitionBy("shingle").orderBy("place", "size", "key")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    own = F.struct("key", "size", "place")
+    own = F.struct(*ENTRY)
     found = entries.select(
         "*", F.first(own).over(in_order).alias("first"), F.lag(own).over(in_order).alias("before"),
         F.min("key").over(whole).alias("least"), F.max("key").over(whole).alias("most"))
     return found.where("least != most").select(
-        "shingle", "key", "size", "place", *(F.col(f"{x}.{c}").alias(f"{x}_{c}") for x in ("first", "before") for c in ("key", "size", "place")))
+        "shingle", *ENTRY, *(F.col(f"{x}.{c}").alias(f"{x}_{c}") for x in ("first", "before") for c in ENTRY))
 
 
 def _as_pairs(*frames: DataFrame) -> DataFrame:
@@ -261,11 +265,11 @@ def _across(met: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     The sets of a shingle's largest component are only paired with the others there.
     """
     entries = stored(
-        met.select("shingle", "key", "size", "place").distinct().join(components, F.col("key") == F.col("node"), "left")
-        .select("shingle", "key", "size", "place", F.coalesce("component", "key").alias("component")))
+        met.select("shingle", *ENTRY).distinct().join(components, F.col("key") == F.col("node"), "left")
+        .select("shingle", *ENTRY, F.coalesce("component", "key").alias("component")))
     parts = entries.groupBy("shingle", "component").agg(F.count("*").alias("n"))
     several = parts.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    columns = ("key", "size", "place", "component")
+    columns = (*ENTRY, "component")
     others = entries.join(several, "shingle").where("component != largest").select("shingle", *(F.col(c).alias(f"other_{c}") for c in columns))
     return _as_pairs(
         others.join(entries, "shingle").where(F.col("component") != F.col("other_component"))

@@ -28,18 +28,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.common import mixed, ragged, slices, stored
+from playlake.llm.common import mixed, ragged, slices
+from playlake.llm.marks import bucket_count, by_bucket, is_marked, mark_repeated
 
 LENGTH = 50
 GRAM = 20
-#: The marks take 2 ** FIELD_BITS bits, 32 MB.
-FIELD_BITS = 28
 SHALLOW = 16
 #: Passages that a task gathers before it compares and sends them.
-HELD = 400_000
+HELD = 200_000
+#: Bytes of text that are hashed at a time.
+STEP = 1 << 19
 _CODES = mixed(np.arange(256).astype(np.uint64) + np.uint64(0x51ED270B))
 NO_ID = np.iinfo(np.int64).max
 
@@ -85,57 +88,10 @@ def find_passages(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray
     return {"doc": doc, "start": start - offsets[doc], "end": end - offsets[doc], "anchor": gram[at], "content": whole, "at": start}
 
 
-def _by_bucket(order_of: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
-    """Ranges of the ascending hashes `order_of` whose first bits are the same."""
-    shift = np.uint64(64 - (buckets.bit_length() - 1))
-    edges = np.searchsorted(order_of, np.arange(1, buckets).astype(np.uint64) << shift)
-    for k, (a, b) in enumerate(zip([0, *edges.tolist()], [*edges.tolist(), len(order_of)], strict=True)):
-        if a < b:
-            yield k, slice(a, b)
-
-
-def mark_repeated(texts: DataFrame, buckets: int) -> np.ndarray:
-    """A bit for each range of anchor hashes: whether it has an anchor that occurs more than once."""
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-
-        def summed() -> pa.RecordBatch:
-            anchors, times = np.unique(np.concatenate(held), return_counts=True)
-            rows = [(k, anchors[part].tobytes(), np.packbits(times[part] > 1).tobytes()) for k, part in _by_bucket(anchors, buckets)]
-            held.clear()
-            return pa.RecordBatch.from_pydict(dict(zip(("bucket", "anchors", "more"), map(list, zip(*rows, strict=True)), strict=True)), schema=schema)
-
-        schema = pa.schema([("bucket", pa.int32()), ("anchors", pa.binary()), ("more", pa.binary())])
-        for batch in batches:
-            for _, _, data, offsets in slices(batch.column("text"), 1 << 20):
-                if len(found := find_passages(data, offsets)["anchor"]):
-                    held.append(found)
-                if sum(map(len, held)) > 2_000_000:
-                    yield summed()
-        if held:
-            yield summed()
-
-    bits = (1 << FIELD_BITS) // buckets
-
-    def compare(table: pa.Table) -> pa.Table:
-        anchors = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("anchors")]
-        more = [np.unpackbits(np.frombuffer(x.as_buffer(), np.uint8), count=len(a)).astype(bool) for x, a in zip(table.column("more"), anchors, strict=True)]
-        found, times = np.unique(np.concatenate([*anchors, *(a[m] for a, m in zip(anchors, more, strict=True))]), return_counts=True)
-        field = np.zeros(bits, bool)
-        field[(found[times > 1] >> np.uint64(64 - FIELD_BITS)).astype(np.int64) % bits] = True
-        return pa.table({"bucket": table.column("bucket")[:1], "field": pa.array([np.packbits(field).tobytes()], pa.binary())})
-
-    parts = texts.select("text").mapInArrow(gather, "bucket int, anchors binary, more binary").groupBy("bucket").applyInArrow(compare, "bucket int, field binary")
-    marks = np.zeros((buckets, bits // 8), np.uint8)
-    for row in parts.toLocalIterator():
-        marks[row.bucket] = np.frombuffer(row.field, np.uint8)
-    return marks.reshape(-1)
-
-
-def _is_marked(anchors: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    at = (anchors >> np.uint64(64 - FIELD_BITS)).astype(np.int64)
-    return marks[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1 == 1
+def _anchors(columns: Iterator[pa.Array]) -> Iterator[np.ndarray]:
+    for column in columns:
+        for _, _, data, offsets in slices(column, STEP):
+            yield find_passages(data, offsets)["anchor"]
 
 
 def _first_of_kind(anchor: np.ndarray, content: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -219,6 +175,14 @@ def sort_strings(data: bytes, starts: np.ndarray, groups: np.ndarray) -> Iterato
 _SENT = ("anchor", "content", "id", "check", "start", "end")
 
 
+def _packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.tobytes(), 1)
+
+
+def _unpacked(value: pa.BinaryScalar) -> bytes:
+    return zstandard.decompress(value.as_buffer())
+
+
 def _spans(ids: np.ndarray, checks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict[str, pa.Array]:
     """Removed spans as one row for each document: id, check and the spans' starts and ends."""
     order = np.lexsort((starts, checks, ids))
@@ -230,8 +194,12 @@ def _spans(ids: np.ndarray, checks: np.ndarray, starts: np.ndarray, ends: np.nda
 
 
 def _compare_in_tasks(texts: DataFrame, marks, buckets: int) -> DataFrame:
-    """Marked passages: as removed spans where the same task has them in a document with a smaller id, else packed to be sent."""
-    packed = pa.schema([("id", pa.int64()), ("check", pa.int64()), ("spans", pa.binary()), ("bucket", pa.int32()), ("passages", pa.binary()), ("bytes", pa.binary())])
+    """Packed rows (bucket, passages, bytes, ...) of marked passages, one of each kind.
+
+    Where the task has the same passage in a document with a smaller id, it is
+    settled: such spans come as (id, check, spans) in rows of their own.
+    """
+    schema = pa.schema([("bucket", pa.int32()), ("passages", pa.binary()), ("bytes", pa.binary()), ("id", pa.int64()), ("check", pa.int64()), ("spans", pa.binary())])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         field, held, texts_held, count = marks.value, [], [], 0
@@ -240,50 +208,53 @@ def _compare_in_tasks(texts: DataFrame, marks, buckets: int) -> DataFrame:
             p = {c: np.concatenate([h[c] for h in held]) for c in _SENT}
             lengths = p["end"] - p["start"]
             raw = np.concatenate(texts_held)
+            held.clear()
+            texts_held.clear()
             at = np.cumsum(lengths) - lengths
             order, later = _first_of_kind(p["anchor"], p["content"], p["id"])
-            gone = order[later]
+            gone, left = order[later], order[~later]
             done = _spans(p["id"][gone], p["check"][gone], p["start"][gone], p["end"][gone])
             n = len(done["id"])
-            yield pa.RecordBatch.from_pydict({**done, "bucket": pa.nulls(n, pa.int32()), "passages": pa.nulls(n, pa.binary()), "bytes": pa.nulls(n, pa.binary())}, schema=packed)
-            left = order[~later]
-            rows = []
-            for k, part in _by_bucket(p["anchor"][left], buckets):
-                own = left[part]
-                rows.append((k, np.stack([p[c][own].astype(np.int64) if c != "anchor" and c != "content" else p[c][own].view(np.int64) for c in _SENT]).tobytes(), raw[ragged(at[own], lengths[own])].tobytes()))
+            none = pa.nulls(n, pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(n, dtype=np.int32) % buckets), none, none, *done.values()], schema=schema)
+            rows = [(k, left[part]) for k, part in by_bucket(p["anchor"][left], buckets)]
+            pack = lambda own: _packed(np.stack([p[c][own].astype(np.uint64, copy=False).view(np.int64) for c in _SENT]))
             n = len(rows)
-            yield pa.RecordBatch.from_pydict({
-                "id": pa.nulls(n, pa.int64()), "check": pa.nulls(n, pa.int64()), "spans": pa.nulls(n, pa.binary()),
-                "bucket": [r[0] for r in rows], "passages": [r[1] for r in rows], "bytes": [r[2] for r in rows]}, schema=packed)
+            yield pa.RecordBatch.from_arrays([
+                pa.array([k for k, _ in rows], pa.int32()), pa.array([pack(own) for _, own in rows], pa.binary()),
+                pa.array([_packed(raw[ragged(at[own], lengths[own])]) for _, own in rows], pa.binary()),
+                pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary())], schema=schema)
 
         for batch in batches:
             ids = batch.column("id").fill_null(NO_ID).to_numpy(zero_copy_only=False)
             checks = batch.column("check").to_numpy(zero_copy_only=False)
-            for first, _, data, offsets in slices(batch.column("text"), 1 << 20):
+            for first, _, data, offsets in slices(batch.column("text"), STEP):
                 found = find_passages(data, offsets)
-                keep = np.flatnonzero(_is_marked(found["anchor"], field))
+                keep = np.flatnonzero(is_marked(found["anchor"], field))
                 if not len(keep):
                     continue
                 found = {c: x[keep] for c, x in found.items()}
-                held.append({**found, "id": ids[first + found["doc"]], "check": checks[first + found["doc"]]})
                 texts_held.append(data[ragged(found["at"], found["end"] - found["start"])])
+                held.append({**found, "id": ids[first + found["doc"]], "check": checks[first + found["doc"]]})
                 count += len(keep)
                 if count > HELD:
                     yield from settled()
-                    held.clear()
-                    texts_held.clear()
                     count = 0
         if held:
             yield from settled()
 
-    return texts.mapInArrow(compare, "id long, check long, spans binary, bucket int, passages binary, bytes binary")
+    return texts.mapInArrow(compare, "bucket int, passages binary, bytes binary, id long, check long, spans binary")
 
 
 def _compare_bucket(table: pa.Table) -> pa.Table:
-    """Removed spans among the passages that all tasks have sent for some anchors."""
-    parts = [np.frombuffer(x.as_buffer(), np.int64).reshape(len(_SENT), -1) for x in table.column("passages")]
+    """Removed spans: those that are settled, and those among the passages that all tasks have sent for some anchors."""
+    empty = pa.compute.is_null(table.column("passages"))
+    done, table = table.filter(empty).select(["id", "check", "spans"]), table.filter(pa.compute.invert(empty))
+    if not len(table):
+        return done
+    parts = [np.frombuffer(_unpacked(x), np.int64).reshape(len(_SENT), -1) for x in table.column("passages")]
     anchor, content, ids, checks, starts, ends = np.concatenate(parts, 1)
-    data = b"".join(x.as_py() for x in table.column("bytes"))
+    data = b"".join(_unpacked(x) for x in table.column("bytes"))
     lengths = ends - starts
     at = np.cumsum(lengths) - lengths
     order, later = _first_of_kind(anchor, content, ids)
@@ -306,7 +277,7 @@ def _compare_bucket(table: pa.Table) -> pa.Table:
     k = np.array(found, np.int64)
     begin = starts[passage[k]] + strings[k] - at[passage[k]]
     removed.append((ids[passage[k]], checks[passage[k]], begin, begin + LENGTH))
-    return pa.table(_spans(*(np.concatenate(x) for x in zip(*removed, strict=True))))
+    return pa.concat_tables([done, pa.table(_spans(*(np.concatenate(x) for x in zip(*removed, strict=True))), schema=done.schema)])
 
 
 def merged(spans: np.ndarray) -> np.ndarray:
@@ -321,16 +292,11 @@ def merged(spans: np.ndarray) -> np.ndarray:
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: id, n_bytes, removed (start and end of each removed run of bytes) and kept (the other bytes)."""
-    spark = docs.sparkSession
     texts = docs.select(
-        F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("check"))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = 1 << max(4, (2 * partitions).bit_length())
-    marks = spark.sparkContext.broadcast(mark_repeated(texts, buckets))
-    first = stored(_compare_in_tasks(texts, marks, buckets))
-    sent = first.where("bucket IS NOT NULL").select("bucket", "passages", "bytes")
-    among = sent.groupBy("bucket").applyInArrow(_compare_bucket, "id long, check long, spans binary")
-    removed = first.where("bucket IS NULL").select("id", "check", "spans").union(among).groupBy("id", "check").agg(F.collect_list("spans").alias("spans"))
+        F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), F.pmod(F.xxhash64(F.coalesce(text_col, F.lit(""))), F.lit(1 << 16)).alias("check"))
+    marks = docs.sparkSession.sparkContext.broadcast(mark_repeated(texts, _anchors))
+    spans = _compare_in_tasks(texts, marks, bucket_count(docs)).groupBy("bucket").applyInArrow(_compare_bucket, "id long, check long, spans binary")
+    removed = spans.groupBy("id", "check").agg(F.collect_list("spans").alias("spans"))
     met = texts.select(F.coalesce("id", F.lit(int(NO_ID))).alias("id"), "check", "text").join(removed, ["id", "check"], "left").select("id", "text", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
