@@ -91,3 +91,26 @@ def test_json_scans_with_schema_and_inference(spark, scratch):
         out.write('{"event_id": 1, "userId": 5, "page": "NextSong"}\n{"event_id": 2, "page": "Home"}\n')
     rows = sorted((r.event_id, r.userId) for r in json_files.scan_log_json(spark, logs).collect())
     assert rows == [(1, "5"), (2, None)]
+
+
+# Deliberately malformed text; none of it is one complete JSON object.
+MALFORMED = ['{"song_id":"A","year":1}{"song_id":"B"}', '{"song_id":"A","year":1} junk', "{'song_id':'A'}", '{"duration":NaN}', "", "  ", "[]", '{"song_id":"A"']
+
+
+def test_text_that_is_not_one_object_is_flagged(spark):
+    files = spark.createDataFrame([(t, t) for t in MALFORMED], "path string, content string")
+    for r in raw_json.parse_song_files(files).collect():
+        assert r.corrupt_record == r.path and set(r[1:-1]) == {None}, r
+
+
+def test_quoted_numbers_do_not_fit(spark):
+    texts = ['{"song_id":"A","duration":"NaN"}', '{"song_id":"A","duration":"Infinity"}']
+    for r in raw_json.parse_song_files(spark.createDataFrame([(t, t) for t in texts], "path string, content string")).collect():
+        assert (r.song_id, r.duration, r.corrupt_record) == ("A", None, r.path)
+
+
+def test_paths_keep_repeated_folder_names_and_spaces(spark, scratch):
+    os.makedirs(f"{scratch}/song_data/x y/song_data")
+    with open(f"{scratch}/song_data/x y/song_data/a+b.json", "w") as f:
+        f.write("{}")
+    assert [r.path for r in raw_json.read_text_files(spark, f"{scratch}/song_data").collect()] == ["song_data/x y/song_data/a+b.json"]
