@@ -8,11 +8,12 @@ ends with exactly one copy of each table.
 Layout choices for scale:
 * songs are partitioned by year and artist_id, which makes one folder per
   artist and year. Rows are hash-clustered on those columns into the
-  session's shuffle partition count first, so every folder is written by
-  one task as one file and the folders are spread over all tasks. One
-  artist's records are small, so clustering on the artist cannot make a
-  task hot. (Adaptive coalescing is avoided here: it would merge a small
-  catalog into one task that then writes every folder alone.)
+  about one task per 100 folders first, so every folder is written by
+  one task as one file and the folders are spread over all tasks. Records
+  with neither year nor artist (unreadable ones) share a folder that can grow
+  with the catalog, so they are spread over the tasks. (Adaptive coalescing
+  is avoided here: it would merge a small catalog into one task that then
+  writes every folder alone.)
 * time is partitioned by year and month. It has one row per second, so it
   is clustered with a REBALANCE hint: adaptive execution splits a large
   month into well-sized files and merges small ones.
@@ -29,6 +30,8 @@ import datetime as _dt
 import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +43,7 @@ RUN_ID_FORMAT = "%Y-%m-%d-%H-%M-%S-%f"
 # Tables clustered on their partition columns before writing, and how.
 _HASH_CLUSTERED = {"songs"}
 _REBALANCED = {"time"}
+FOLDERS_PER_TASK = 100
 
 
 def new_run_id(now: _dt.datetime | None = None) -> str:
@@ -55,14 +59,19 @@ def run_table_path(root: str, name: str, run_id: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, from `spark.checkpoint.dir` or the SparkContext.
 
-    Only when neither is set (a local session) is a local temporary folder
-    created and set as the checkpoint folder.
+    Only when neither is set is a local temporary folder created and set as the
+    checkpoint folder; on a cluster, whose machines could not share it, that is
+    an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    base = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="playlake-")
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if sc.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+        base = tempfile.mkdtemp(prefix="playlake-")
     sc.setCheckpointDir(base)
     return base
 
@@ -87,11 +96,14 @@ def write_table(df: DataFrame, path: str, name: str, partition_by: tuple[str, ..
     parts = list(PARTITION_COLUMNS[name] if partition_by is None else partition_by)
     out = df.select(*column_names(stored_schema(name)))
     if parts and name in _HASH_CLUSTERED:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartition(n, *parts)
+        folders = out.agg(F.approx_count_distinct(F.struct(*parts))).first()[0]
+        n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), folders // FOLDERS_PER_TASK)
+        unknown = reduce(and_, [F.col(c).isNull() for c in parts])
+        out = out.repartition(n, *parts, F.when(unknown, F.pmod(F.xxhash64(*out.columns), F.lit(n))))
     elif parts and name in _REBALANCED:
         out = out.hint("rebalance", *parts)
-    out.write.mode("overwrite").partitionBy(*parts).parquet(path)
+    # "static" replaces the whole table, whatever the session prefers.
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*parts).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:

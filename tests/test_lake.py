@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playlake.operators import dimensions as dims
 from playlake.operators import facts, plays
+from playlake import queries as q
 from playlake.plans import builds
 from playlake.sources import lake, tables
 from tests.conftest import data_dir
@@ -85,3 +86,22 @@ def test_stored_star_equals_in_memory(spark, scratch):
     assert run.report.count() == q.listening_report(spark, folder).count()
     ids = t["songplays"].agg(F.countDistinct("songplay_id"), F.count("*")).first()
     assert ids[0] == ids[1]
+
+
+def test_rewriting_in_a_dynamic_session_leaves_no_old_rows(spark, scratch):
+    songs = lambda *ids: spark.createDataFrame([(i, "t", i, 2000 + k, 1.0) for k, i in enumerate(ids)], "song_id string, title string, artist_id string, year long, duration double")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        lake.write_songs(songs("S1", "S2"), f"{scratch}/songs")
+        lake.write_songs(songs("S3"), f"{scratch}/songs")
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [r.song_id for r in lake.read_songs(spark, f"{scratch}/songs").collect()] == ["S3"]
+
+
+def test_snapshot_and_preview(spark):
+    folder = data_dir("odd")
+    fact = q.fact_songplays(spark, folder).drop("songplay_id").collect()
+    snapshot = q.read_run_snapshot(spark, folder)
+    assert bag(snapshot.select("start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent").collect()) == bag(fact)
+    assert 0 < q.preview_rows(spark, folder).count() <= 20
