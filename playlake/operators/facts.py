@@ -7,32 +7,32 @@ from pyspark.sql import functions as F
 
 from playlake.functions.timeparts import epoch_ms_to_timestamp
 from playlake.operators.plays import match_plays_to_catalog
-from playlake.operators.skew import MAX_HOT_KEYS, ROWS_PER_SALT
+from playlake.operators.skew import ROWS_PER_SALT
 
 
 def assign_songplay_id(matched: DataFrame, column: str = "songplay_id") -> DataFrame:
     """Add a unique, non-null 64-bit id to every row, exact repeats included.
 
     The id packs the task's partition index with the row's position in it, so
-    it is unique without any shuffle or global ordering. A retried task gets
-    the same id range back, so ids stay unique under task retries; values are
-    not stable across separate evaluations, which is why builds store the
-    fact once and read the stored ids back.
+    it is unique without any shuffle or global ordering. Rows are numbered in
+    the order of their columns, so a retried task gives each row the same id
+    again, however the rows arrived. Values are not stable across separate
+    evaluations, which is why builds store the fact once and read the stored
+    ids back.
     """
-    return matched.select(F.monotonically_increasing_id().alias(column), *matched.columns)
+    return matched.sortWithinPartitions(*matched.columns).select(F.monotonically_increasing_id().alias(column), *matched.columns)
 
 
 def songplay_rows(
     plays: DataFrame,
     catalog: DataFrame,
-    max_hot_keys: int = MAX_HOT_KEYS,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """The fact rows without their id: one per (play, exactly matching catalog record)."""
     matched = match_plays_to_catalog(
         plays, catalog,
         ("ts", "userId", "level", "sessionId", "location", "userAgent"),
-        max_hot_keys, rows_per_salt,
+        rows_per_salt,
     )
     return matched.select(
         epoch_ms_to_timestamp("ts").alias("start_time"),
@@ -49,7 +49,6 @@ def songplay_rows(
 def fact_songplays(
     plays: DataFrame,
     catalog: DataFrame,
-    max_hot_keys: int = MAX_HOT_KEYS,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """The songplays fact: one row per play and matching record, with a unique songplay_id.
@@ -57,35 +56,33 @@ def fact_songplays(
     Columns: songplay_id, start_time (ts as a UTC instant, milliseconds kept),
     user_id, level, song_id, artist_id, session_id, location, user_agent.
     """
-    return assign_songplay_id(songplay_rows(plays, catalog, max_hot_keys, rows_per_salt))
+    return assign_songplay_id(songplay_rows(plays, catalog, rows_per_salt))
 
 
 def fact_hot_keys(
     plays: DataFrame,
     catalog: DataFrame,
     column: str,
-    max_hot_keys: int = MAX_HOT_KEYS,
     rows_per_salt: int = ROWS_PER_SALT,
+    per_record: bool = False,
 ) -> DataFrame:
-    """Hot values of the fact's `column` ('song_id' or 'artist_id'), estimated without the fact.
+    """Hot values of the fact's `column` ('song_id' or 'artist_id'), counted without the fact.
 
-    The most played (artist, song) pairs (a bounded top-k of a map-side
-    combined count) are mapped to catalog records; each record's value gets
-    the plays of its pair. Returns (column, __salts) for values above
-    `rows_per_salt`, at most `max_hot_keys` rows, as `salted_join` takes them.
+    The plays of each (artist, song) pair, combined map-side, are added up for
+    the catalog records that they match. With `per_record` the count is
+    multiplied by the value's catalog records, which gives the rows of a join
+    with a dimension of one row per record. Returns (column, __salts) for all
+    values above `rows_per_salt`, as `salted_join` takes them.
     """
     pairs = (
         plays.where(F.col("artist").isNotNull() & F.col("song").isNotNull())
-        .groupBy("artist", "song").agg(F.count(F.lit(1)).alias("__rows"))
-        .orderBy(F.col("__rows").desc()).limit(max_hot_keys)
+        .groupBy("artist", "song").agg(F.count(F.lit(1)).alias("__plays"))
     )
-    records = catalog.select(
-        F.col("artist_name").alias("artist"), F.col("title").alias("song"), column
-    ).where(F.col(column).isNotNull())
-    per_value = (
-        records.join(F.broadcast(pairs), ["artist", "song"], "inner")
-        .groupBy(column).agg(F.sum("__rows").alias("__rows"))
-        .where(F.col("__rows") > rows_per_salt)
-        .orderBy(F.col("__rows").desc()).limit(max_hot_keys)
-    )
-    return per_value.select(column, F.ceil(F.col("__rows") / F.lit(rows_per_salt)).cast("int").alias("__salts"))
+    records = catalog.where(F.col(column).isNotNull())
+    named = records.select(F.col("artist_name").alias("artist"), F.col("title").alias("song"), column)
+    per_value = named.join(pairs, ["artist", "song"]).groupBy(column).agg(F.sum("__plays").alias("__rows"))
+    if per_record:
+        sizes = records.groupBy(column).agg(F.count(F.lit(1)).alias("__records"))
+        per_value = per_value.join(sizes, column).select(column, (F.col("__rows") * F.col("__records")).alias("__rows"))
+    return per_value.where(F.col("__rows") > rows_per_salt).select(
+        column, F.ceil(F.col("__rows") / F.lit(rows_per_salt)).cast("int").alias("__salts"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.operators.skew import MAX_HOT_KEYS, ROWS_PER_SALT, salted_join
+from playlake.operators.skew import ROWS_PER_SALT, salted_join
 
 # The page value the log writes for a song play; the match is exact.
 PLAY_PAGE = "NextSong"
@@ -35,7 +35,6 @@ def match_plays_to_catalog(
     plays: DataFrame,
     catalog: DataFrame,
     play_columns: tuple[str, ...] = MATCH_PLAY_COLUMNS,
-    max_hot_keys: int = MAX_HOT_KEYS,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """One row per (play, catalog record) with artist = artist_name and song = title exactly.
@@ -49,7 +48,7 @@ def match_plays_to_catalog(
     p = plays.select(*cols).where(F.col("artist").isNotNull() & F.col("song").isNotNull())
     joined = salted_join(
         p, _catalog_keys(catalog), ["artist", "song"], ["__artist_name", "__title"], "inner",
-        max_hot_keys, rows_per_salt,
+        rows_per_salt,
     )
     return joined.select(*play_columns, "song_id", "artist_id")
 
@@ -57,7 +56,6 @@ def match_plays_to_catalog(
 def unmatched_plays(
     plays: DataFrame,
     catalog: DataFrame,
-    max_hot_keys: int = MAX_HOT_KEYS,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Plays that no catalog record matches exactly; plays with a null artist or song included.
@@ -71,10 +69,12 @@ def unmatched_plays(
         .where(F.col("__artist_name").isNotNull() & F.col("__title").isNotNull())
         .distinct()
     )
-    return salted_join(
-        plays, keys, ["artist", "song"], ["__artist_name", "__title"], "left_anti",
-        max_hot_keys, rows_per_salt,
+    named = F.col("artist").isNotNull() & F.col("song").isNotNull()
+    unmatched = salted_join(
+        plays.where(named), keys, ["artist", "song"], ["__artist_name", "__title"], "left_anti", rows_per_salt,
     )
+    # Plays without a full name need no join, which would gather them in one task.
+    return unmatched.unionByName(plays.where(~named))
 
 
 def ambiguous_play_matches(plays: DataFrame, catalog: DataFrame) -> DataFrame:

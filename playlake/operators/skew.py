@@ -5,11 +5,11 @@ all plays and one listener can write a tenth of the log. A plain shuffle join
 sends every row of a key to one task, so a hot key would make one task
 process a third of the data.
 
-`salted_join` finds the hottest keys of the large side with a map-side
-combined count and a distributed top-k (at most `max_hot_keys` rows, so the
-result is safe to broadcast), spreads each hot key's rows over several salt
-buckets in proportion to its row count, and replicates only the small side's
-rows of those keys once per bucket. Cold keys keep a single bucket, so the
+`salted_join` finds all keys of the large side with more rows than one task
+should handle, by a map-side combined count. (N rows have at most
+N / `ROWS_PER_SALT` such keys, so the result is safe to broadcast.) It spreads
+each hot key's rows over several salt buckets in proportion to its row count,
+and replicates only the small side's rows of those keys once per bucket. Cold keys keep a single bucket, so the
 small side is not multiplied. Each bucket carries about `ROWS_PER_SALT` rows
 of the large side, so the replicated small-side rows add little unless a key
 has a comparable number of small-side rows, in which case the join output
@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 
 from playlake.sources.lake import ensure_checkpoint_dir
 
-# Upper bound on the number of keys that get salted; it is also the size bound
-# of the broadcast key table.
-MAX_HOT_KEYS = 256
 # Rows of one key that a single join task should handle.
 ROWS_PER_SALT = 2_000_000
 
+# Columns that say nothing about a row's content.
+SURROGATE_IDS = ("songplay_id",)
+
 _SALTS = "__salts"
 _SALT = "__salt"
 
@@ -39,21 +39,18 @@ _SALT = "__salt"
 def hot_keys(
     df: DataFrame,
     keys: Sequence[str],
-    max_hot_keys: int = MAX_HOT_KEYS,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Keys of `df` with more than `rows_per_salt` rows, among its `max_hot_keys` most frequent.
+    """Keys of `df` with more than `rows_per_salt` rows.
 
     Returns the key columns plus `__salts`, the number of buckets to spread the
     key over. Counting is combined map-side, so only one row per key and task
-    is shuffled, and the top-k keeps at most `max_hot_keys` rows per task.
+    is shuffled.
     """
     counts = (
         df.where(_all_not_null(keys))
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("__rows"))
-        .orderBy(F.col("__rows").desc())
-        .limit(max_hot_keys)
     )
     return counts.where(F.col("__rows") > rows_per_salt).select(
         *keys, F.ceil(F.col("__rows") / F.lit(rows_per_salt)).cast("int").alias(_SALTS)
@@ -73,7 +70,6 @@ def salted_join(
     big_keys: Sequence[str],
     small_keys: Sequence[str],
     how: str = "inner",
-    max_hot_keys: int = MAX_HOT_KEYS,
     rows_per_salt: int = ROWS_PER_SALT,
     hot: DataFrame | None = None,
 ) -> DataFrame:
@@ -89,30 +85,25 @@ def salted_join(
     """
     if how not in ("inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    if max_hot_keys <= 0 and hot is None:
-        # No key may be salted: a plain equi-join.
-        cond = F.lit(True)
-        for b, s in zip(big_keys, small_keys):
-            cond = cond & (big[b] == small[s])
-        out = big.columns + (small.columns if how == "inner" else [])
-        return big.join(small, cond, how).select(*out)
-    # The hot-key table (at most `max_hot_keys` rows) is computed once and
+    # The hot-key table (at most one row per `rows_per_salt` rows) is computed once and
     # stored in the session's checkpoint folder, so both sides of the join
     # broadcast the same rows and the large side is counted only once.
     ensure_checkpoint_dir(big.sparkSession)
     if hot is None:
-        hot = hot_keys(big, big_keys, max_hot_keys, rows_per_salt)
+        hot = hot_keys(big, big_keys, rows_per_salt)
     hot = F.broadcast(hot.checkpoint(eager=True))
 
     # Each hot row of the big side goes to one bucket, chosen from its content
-    # so that a retried task puts it in the same bucket again.
+    # so that a retried task puts it in the same bucket again. Surrogate ids
+    # are given out by position and are no part of the content.
     big_cols = big.columns
+    content = [c for c in big_cols if c not in SURROGATE_IDS]
     big_salted = (
         big.join(hot, list(big_keys), "left")
         .withColumn(
             _SALT,
             F.when(F.col(_SALTS).isNull(), F.lit(0)).otherwise(
-                F.pmod(F.xxhash64(*[F.col(c) for c in big_cols]), F.col(_SALTS)).cast("int")
+                F.pmod(F.xxhash64(*[F.col(c) for c in content]), F.col(_SALTS)).cast("int")
             ),
         )
         .select(*big_cols, _SALT)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.timeparts import text_second_to_timestamp
-from playlake.operators.skew import MAX_HOT_KEYS, ROWS_PER_SALT, salted_join
+from playlake.operators.skew import ROWS_PER_SALT, salted_join
 from playlake.sources.lake import ensure_checkpoint_dir
 
 REPORT_COLUMNS = ["songplay_id", "user_id", "song_id", "last_name", "start_time", "name", "title"]
@@ -46,8 +46,7 @@ def _renamed(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
 
 
 def join_fact_users(
-    songplays: DataFrame, users: DataFrame,
-    max_hot_keys: int = MAX_HOT_KEYS, rows_per_salt: int = ROWS_PER_SALT, hot_users: DataFrame | None = None,
+    songplays: DataFrame, users: DataFrame, rows_per_salt: int = ROWS_PER_SALT, hot_users: DataFrame | None = None,
 ) -> DataFrame:
     """Fact rows with user attributes, once per users row of the fact's user_id.
 
@@ -58,15 +57,14 @@ def join_fact_users(
     """
     f = songplays.select("songplay_id", "start_time", "user_id", "level")
     u = _renamed(users, {"user_id": "__user_id", "level": "user_level"})
-    j = salted_join(f, u, ["user_id"], ["__user_id"], "inner", max_hot_keys, rows_per_salt, hot_users)
+    j = salted_join(f, u, ["user_id"], ["__user_id"], "inner", rows_per_salt, hot_users)
     return j.select(
         "songplay_id", "start_time", "user_id", "level", "first_name", "last_name", "gender", "user_level"
     )
 
 
 def join_fact_songs(
-    songplays: DataFrame, songs: DataFrame,
-    max_hot_keys: int = MAX_HOT_KEYS, rows_per_salt: int = ROWS_PER_SALT, hot_songs: DataFrame | None = None,
+    songplays: DataFrame, songs: DataFrame, rows_per_salt: int = ROWS_PER_SALT, hot_songs: DataFrame | None = None,
 ) -> DataFrame:
     """Fact rows with song attributes, once per songs row of the fact's song_id.
 
@@ -75,13 +73,12 @@ def join_fact_songs(
     """
     f = songplays.select("songplay_id", "start_time", "user_id", "song_id")
     s = _renamed(songs.select("song_id", "title", "year", "duration"), {"song_id": "__song_id"})
-    j = salted_join(f, s, ["song_id"], ["__song_id"], "inner", max_hot_keys, rows_per_salt, hot_songs)
+    j = salted_join(f, s, ["song_id"], ["__song_id"], "inner", rows_per_salt, hot_songs)
     return j.select("songplay_id", "start_time", "user_id", "song_id", "title", "year", "duration")
 
 
 def join_fact_artists(
-    songplays: DataFrame, artists: DataFrame,
-    max_hot_keys: int = MAX_HOT_KEYS, rows_per_salt: int = ROWS_PER_SALT, hot_artists: DataFrame | None = None,
+    songplays: DataFrame, artists: DataFrame, rows_per_salt: int = ROWS_PER_SALT, hot_artists: DataFrame | None = None,
 ) -> DataFrame:
     """Fact rows with artist attributes, once per artists row of the fact's artist_id.
 
@@ -90,7 +87,7 @@ def join_fact_artists(
     """
     f = songplays.select("songplay_id", "start_time", "user_id", "artist_id")
     a = _renamed(artists, {"artist_id": "__artist_id", "location": "artist_location"})
-    j = salted_join(f, a, ["artist_id"], ["__artist_id"], "inner", max_hot_keys, rows_per_salt, hot_artists)
+    j = salted_join(f, a, ["artist_id"], ["__artist_id"], "inner", rows_per_salt, hot_artists)
     return j.select(
         "songplay_id", "start_time", "user_id", "artist_id", "name", "artist_location", "latitude", "longitude"
     )

@@ -230,7 +230,7 @@ def join_fact_songs(spark: SparkSession, folder: str) -> DataFrame:
 def join_fact_artists(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows with artist attributes through the per-record artists dimension (hot artists from the plays)."""
     p, c = _plays(spark, folder), _catalog(spark, folder)
-    hot = facts.fact_hot_keys(p, c, "artist_id")
+    hot = facts.fact_hot_keys(p, c, "artist_id", per_record=True)
     return reports.join_fact_artists(facts.fact_songplays(p, c), dims.dim_artists(c), hot_artists=hot)
 
 
@@ -639,8 +639,8 @@ def read_run_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     root = lake.shared_work_dir(spark)
     r1, r2 = RUN_IDS
     events, catalog = _events(spark, folder), _catalog(spark, folder)
-    builds.star_build(spark, events, catalog, root, r1)
-    builds.star_build(spark, events, catalog, root, r2)
+    for run_id in (r1, r2):
+        lake.write_run_tables(builds.catalog_tables(catalog) | builds.activity_tables(events, catalog), root, run_id)
     return builds.read_run(spark, root, r1, ("songplays",))["songplays"]
 
 

@@ -56,11 +56,11 @@ def test_salted_match_equals_plain_match(spark):
     folder = data_dir("odd")
     p = plays.filter_plays(tables.listen_events(spark, folder))
     c = tables.song_records(spark, folder)
-    salted = plays.match_plays_to_catalog(p, c, max_hot_keys=10_000, rows_per_salt=1)
-    plain = plays.match_plays_to_catalog(p, c, max_hot_keys=1, rows_per_salt=10**12)
+    salted = plays.match_plays_to_catalog(p, c, rows_per_salt=1)
+    plain = plays.match_plays_to_catalog(p, c, rows_per_salt=10**12)
     assert bag(salted.collect()) == bag(plain.collect())
-    anti_salted = plays.unmatched_plays(p, c, max_hot_keys=10_000, rows_per_salt=2)
-    anti_plain = plays.unmatched_plays(p, c, max_hot_keys=1, rows_per_salt=10**12)
+    anti_salted = plays.unmatched_plays(p, c, rows_per_salt=2)
+    anti_plain = plays.unmatched_plays(p, c, rows_per_salt=10**12)
     assert bag(anti_salted.collect()) == bag(anti_plain.collect())
 
 
@@ -222,9 +222,9 @@ def test_join_fact_users_with_hot_listeners_from_plays(spark):
     p = plays.filter_plays(tables.listen_events(spark, folder))
     fact = facts.fact_songplays(p, tables.song_records(spark, folder)).checkpoint()
     users = dims.dim_users(p)
-    hot = hot_keys(p.select(F.col("userId").alias("user_id")), ["user_id"], max_hot_keys=10_000, rows_per_salt=3)
+    hot = hot_keys(p.select(F.col("userId").alias("user_id")), ["user_id"], rows_per_salt=3)
     salted = reports.join_fact_users(fact, users, hot_users=hot)
-    plain = reports.join_fact_users(fact, users, max_hot_keys=1, rows_per_salt=10**12)
+    plain = reports.join_fact_users(fact, users, rows_per_salt=10**12)
     assert bag(salted.collect()) == bag(plain.collect())
 
 
@@ -238,14 +238,14 @@ def test_fact_hot_keys_estimate_and_salted_star_join(spark, column):
     p = plays.filter_plays(tables.listen_events(spark, folder))
     c = tables.song_records(spark, folder)
     fact = facts.fact_songplays(p, c).checkpoint()
-    hot = facts.fact_hot_keys(p, c, column, max_hot_keys=10_000, rows_per_salt=2)
+    hot = facts.fact_hot_keys(p, c, column, rows_per_salt=2)
     # Null ids never match in a join, so they are never hot.
     exact = fact.where(F.col(column).isNotNull()).groupBy(column).count().where(F.col("count") > 2)
     assert {r[0] for r in hot.collect()} == {r[0] for r in exact.collect()}
     if column == "song_id":
         salted = reports.join_fact_songs(fact, dims.dim_songs(c), hot_songs=hot)
-        plain = reports.join_fact_songs(fact, dims.dim_songs(c), max_hot_keys=1, rows_per_salt=10**12)
+        plain = reports.join_fact_songs(fact, dims.dim_songs(c), rows_per_salt=10**12)
     else:
         salted = reports.join_fact_artists(fact, dims.dim_artists(c), hot_artists=hot)
-        plain = reports.join_fact_artists(fact, dims.dim_artists(c), max_hot_keys=1, rows_per_salt=10**12)
+        plain = reports.join_fact_artists(fact, dims.dim_artists(c), rows_per_salt=10**12)
     assert bag(salted.collect()) == bag(plain.collect())
