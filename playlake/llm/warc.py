@@ -9,8 +9,8 @@ isn't one task's work.
 
 Every record starts with the version line and the id of its archive's warcinfo
 record. As that id is new for each archive, no payload can contain this line
-pair, so Spark can split and read the files in parallel at exactly these
-places.
+pair, so Spark can cut the files into records at exactly these places. Each
+file is compressed as a whole and read by one task.
 
 Defined results: a null payload is empty; a null URL is empty, and line breaks
 in URLs are percent-encoded; a null page id is kept as null and never chosen
@@ -100,7 +100,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         f"{VERSION}WARC-Type: warcinfo\r\nWARC-Record-ID: <urn:uuid:{archive}>\r\nWARC-Date: {now}\r\n"
         f"Content-Type: application/warc-fields\r\nContent-Length: {len(about)}\r\n\r\n{about}")
     first = pages.sparkSession.range(0, 1, 1, 1).select(F.lit(info).alias("value"))
-    first.union(resolve_duplicates(pages).select(record.alias("value"))).write.option("lineSep", _GAP).text(path)
+    first.union(resolve_duplicates(pages).select(record.alias("value"))).write.option("lineSep", _GAP).option("compression", "gzip").text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
