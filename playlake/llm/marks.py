@@ -75,8 +75,13 @@ def mark_repeated(texts: DataFrame, hashes_of: Callable[[Iterator[pa.Array]], It
     compared = (
         texts.select("text").mapInArrow(gather, "bucket int, hashes binary, more binary")
         .groupBy("bucket").applyInArrow(compare, "bucket int, field binary"))
-    marks = np.zeros((buckets, size // 8), np.uint8)
-    for row in compared.toLocalIterator():
+    return gathered(compared, buckets)
+
+
+def gathered(parts: DataFrame, buckets: int) -> np.ndarray:
+    """The whole field from its parts, rows (bucket, field); a part that lacks has no marks."""
+    marks = np.zeros((buckets, (1 << FIELD_BITS) // buckets // 8), np.uint8)
+    for row in parts.toLocalIterator():
         marks[row.bucket] = np.frombuffer(row.field, np.uint8)
     return marks.reshape(-1)
 

@@ -8,13 +8,15 @@ have equal anchors, so only what shares an anchor needs comparing.
 
 1. Anchors that may occur in several documents are marked in a bit field of
    fixed size. (Wrong marks cost time, never results.)
-2. Passages around marked anchors are compared within each task, and one of
-   each kind is sent on to meet those of other tasks. A passage that very many
-   documents share so becomes one row for each task.
-3. Passages with the same anchor but different surroundings are sorted by the
-   deep-shallow method: all their suffixes are sorted by their first bytes
-   (multikey sorting, 8 bytes at a time), and blind tries put in order those
-   that stay equal there. Equal strings are then neighbours.
+2. Tasks name the passages around marked anchors by hashes, compare them and
+   send one of each kind on to meet those of other tasks. A passage that very
+   many documents share so becomes one row for each task.
+3. Where passages with the same anchor differ, the first document of each kind
+   is marked in a second bit field, and only these passages are read again and
+   sent as text. The deep-shallow method sorts them: all their suffixes are
+   sorted by their first bytes (multikey sorting, 8 bytes at a time), and blind
+   tries put in order those that stay equal there. Equal strings are then
+   neighbours.
 
 Defined results: null text counts as empty; texts under `LENGTH` bytes stay
 whole; rows that share an id do not shorten each other, and rows with null ids
@@ -24,17 +26,18 @@ gives an empty result; other columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.common import mixed, ragged, slices
-from playlake.llm.marks import bucket_count, by_bucket, is_marked, mark_repeated
+from playlake.llm.common import mixed, ragged, slices, stored
+from playlake.llm.marks import FIELD_BITS, bucket_count, by_bucket, gathered, is_marked, mark_repeated
 
 LENGTH = 50
 GRAM = 20
@@ -172,130 +175,178 @@ def sort_strings(data: bytes, starts: np.ndarray, groups: np.ndarray) -> Iterato
         yield from trie.groups()
 
 
-_SENT = ("anchor", "content", "id", "check", "start", "end")
+#: What is sent of each passage to compare it by its hashes, and to compare its text.
+NAMED = ("anchor", "content", "id", "check", "start", "end")
+SENT = ("anchor", "id", "check", "start", "end")
 
 
-def _packed(values: np.ndarray) -> bytes:
-    return zstandard.compress(values.tobytes(), 1)
+def _packed(columns: list[np.ndarray]) -> bytes:
+    """Compressed columns of 64-bit numbers; the first bytes of all numbers come first, then the second ones, and so on."""
+    values = np.stack([c.astype(np.int64, copy=False) if c.dtype != np.uint64 else c.view(np.int64) for c in columns])
+    return zstandard.compress(values.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1).tobytes(), 1)
 
 
-def _unpacked(value: pa.BinaryScalar) -> bytes:
-    return zstandard.decompress(value.as_buffer())
+def _unpacked(column: pa.ChunkedArray, width: int) -> np.ndarray:
+    """The columns of all rows, one row after the other."""
+    parts = [np.frombuffer(zstandard.decompress(x.as_buffer()), np.uint8).reshape(width, 8, -1) for x in column]
+    return np.ascontiguousarray(np.concatenate(parts, 2).transpose(0, 2, 1)).view(np.int64)[:, :, 0]
+
+
+def merged(spans: np.ndarray) -> np.ndarray:
+    """Disjoint spans, in order, that cover the same bytes as `spans` (start, end); spans that touch become one."""
+    if not len(spans):
+        return spans.reshape(0, 2)
+    spans = spans[np.argsort(spans[:, 0], kind="stable")]
+    reach = np.maximum.accumulate(spans[:, 1])
+    new = np.concatenate([[True], spans[1:, 0] > reach[:-1]])
+    return np.stack([spans[new, 0], reach[np.append(np.flatnonzero(new)[1:], len(spans)) - 1]], 1)
 
 
 def _spans(ids: np.ndarray, checks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict[str, pa.Array]:
     """Removed spans as one row for each document: id, check and the spans' starts and ends."""
-    order = np.lexsort((starts, checks, ids))
-    ids, checks, both = ids[order], checks[order], np.stack([starts[order], ends[order]], 1).astype(np.int64)
+    order = np.lexsort((checks, ids))
+    ids, checks = ids[order], checks[order]
     heads = np.flatnonzero(np.concatenate([np.ones(min(len(ids), 1), bool), (ids[1:] != ids[:-1]) | (checks[1:] != checks[:-1])]))
+    # Documents are laid one after the other, far apart, and merged together.
+    base = np.repeat(np.arange(len(heads), dtype=np.int64), np.diff(heads, append=len(ids))) << 40
+    both = merged(np.stack([base + starts[order], base + ends[order]], 1))
+    edges = np.searchsorted(both[:, 0] >> 40, np.arange(len(heads) + 1)).tolist()
+    both &= (1 << 40) - 1
     return {
         "id": pa.array(ids[heads], pa.int64()), "check": pa.array(checks[heads], pa.int64()),
-        "spans": pa.array([both[a:b].tobytes() for a, b in zip(heads, [*heads[1:], len(ids)], strict=True)] if len(heads) else [], pa.binary())}
-
-
-def _compare_in_tasks(texts: DataFrame, marks, buckets: int) -> DataFrame:
-    """Packed rows (bucket, passages, bytes, ...) of marked passages, one of each kind.
+        "spans": pa.array([both[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())}
+
+
+def _marked_passages(batches: Iterator[pa.RecordBatch], is_wanted: Callable[[dict], np.ndarray], with_text: bool) -> Iterator[tuple[dict, np.ndarray]]:
+    """Wanted passages of a task's texts, many at a time, with the bytes of all of them (if asked for)."""
+    held, texts, count = [], [np.zeros(0, np.uint8)], 0
+    for batch in batches:
+        ids = batch.column("id").fill_null(NO_ID).to_numpy(zero_copy_only=False)
+        checks = batch.column("check").to_numpy(zero_copy_only=False)
+        for first, _, data, offsets in slices(batch.column("text"), STEP):
+            found = find_passages(data, offsets)
+            found |= {"id": ids[first + found["doc"]], "check": checks[first + found["doc"]]}
+            keep = np.flatnonzero(is_wanted(found))
+            if not len(keep):
+                continue
+            found = {c: x[keep] for c, x in found.items()}
+            if with_text:
+                texts.append(data[ragged(found["at"], found["end"] - found["start"])])
+            held.append({c: found[c] for c in NAMED})
+            count += len(keep)
+            if count > HELD:
+                yield {c: np.concatenate([h[c] for h in held]) for c in NAMED}, np.concatenate(texts)
+                held, texts, count = [], texts[:1], 0
+    if held:
+        yield {c: np.concatenate([h[c] for h in held]) for c in NAMED}, np.concatenate(texts)
+
+
+def _compare_in_tasks(texts: DataFrame, marks: Broadcast, buckets: int) -> DataFrame:
+    """Packed rows (bucket, passages, ...) of the names of marked passages, one of each kind.
 
     Where the task has the same passage in a document with a smaller id, it is
     settled: such spans come as (id, check, spans) in rows of their own.
     """
-    schema = pa.schema([("bucket", pa.int32()), ("passages", pa.binary()), ("bytes", pa.binary()), ("id", pa.int64()), ("check", pa.int64()), ("spans", pa.binary())])
+    schema = pa.schema([("bucket", pa.int32()), ("passages", pa.binary()), ("id", pa.int64()), ("check", pa.int64()), ("spans", pa.binary())])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        field, held, texts_held, count = marks.value, [], [], 0
-
-        def settled() -> Iterator[pa.RecordBatch]:
-            p = {c: np.concatenate([h[c] for h in held]) for c in _SENT}
-            lengths = p["end"] - p["start"]
-            raw = np.concatenate(texts_held)
-            held.clear()
-            texts_held.clear()
-            at = np.cumsum(lengths) - lengths
+        for p, _ in _marked_passages(batches, lambda found: is_marked(found["anchor"], marks.value), False):
             order, later = _first_of_kind(p["anchor"], p["content"], p["id"])
             gone, left = order[later], order[~later]
-            done = _spans(p["id"][gone], p["check"][gone], p["start"][gone], p["end"][gone])
+            done = _spans(*(p[c][gone] for c in ("id", "check", "start", "end")))
             n = len(done["id"])
-            none = pa.nulls(n, pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(n, dtype=np.int32) % buckets), none, none, *done.values()], schema=schema)
-            rows = [(k, left[part]) for k, part in by_bucket(p["anchor"][left], buckets)]
-            pack = lambda own: _packed(np.stack([p[c][own].astype(np.uint64, copy=False).view(np.int64) for c in _SENT]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(n, dtype=np.int32) % buckets), pa.nulls(n, pa.binary()), *done.values()], schema=schema)
+            rows = [(k, _packed([p[c][left[part]] for c in NAMED])) for k, part in by_bucket(p["anchor"][left], buckets)]
             n = len(rows)
             yield pa.RecordBatch.from_arrays([
-                pa.array([k for k, _ in rows], pa.int32()), pa.array([pack(own) for _, own in rows], pa.binary()),
-                pa.array([_packed(raw[ragged(at[own], lengths[own])]) for _, own in rows], pa.binary()),
+                pa.array([k for k, _ in rows], pa.int32()), pa.array([x for _, x in rows], pa.binary()),
                 pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary())], schema=schema)
 
-        for batch in batches:
-            ids = batch.column("id").fill_null(NO_ID).to_numpy(zero_copy_only=False)
-            checks = batch.column("check").to_numpy(zero_copy_only=False)
-            for first, _, data, offsets in slices(batch.column("text"), STEP):
-                found = find_passages(data, offsets)
-                keep = np.flatnonzero(is_marked(found["anchor"], field))
-                if not len(keep):
-                    continue
-                found = {c: x[keep] for c, x in found.items()}
-                texts_held.append(data[ragged(found["at"], found["end"] - found["start"])])
-                held.append({**found, "id": ids[first + found["doc"]], "check": checks[first + found["doc"]]})
-                count += len(keep)
-                if count > HELD:
-                    yield from settled()
-                    count = 0
-        if held:
-            yield from settled()
-
-    return texts.mapInArrow(compare, "bucket int, passages binary, bytes binary, id long, check long, spans binary")
-
-
-def _compare_bucket(table: pa.Table) -> pa.Table:
-    """Removed spans: those that are settled, and those among the passages that all tasks have sent for some anchors."""
+    return texts.mapInArrow(compare, "bucket int, passages binary, id long, check long, spans binary")
+
+
+def _place(anchor: np.ndarray, content: np.ndarray, ids: np.ndarray, buckets: int) -> np.ndarray:
+    """Hashes of passages of documents; they begin with the bits by which the anchors are dealt to buckets."""
+    bits = np.uint64(buckets.bit_length() - 1)
+    rest = np.uint64(64) - bits
+    return anchor.view(np.uint64) >> rest << rest | mixed(content.view(np.uint64) + mixed(ids.view(np.uint64))) >> bits
+
+
+def _compare_names(table: pa.Table, buckets: int) -> pa.Table:
+    """Removed spans: those that are settled, and passages that other tasks have in a document with a smaller id.
+
+    One more row has the part of the field that marks the passages whose text must be compared.
+    """
     empty = pa.compute.is_null(table.column("passages"))
-    done, table = table.filter(empty).select(["id", "check", "spans"]), table.filter(pa.compute.invert(empty))
-    if not len(table):
-        return done
-    parts = [np.frombuffer(_unpacked(x), np.int64).reshape(len(_SENT), -1) for x in table.column("passages")]
-    anchor, content, ids, checks, starts, ends = np.concatenate(parts, 1)
-    data = b"".join(_unpacked(x) for x in table.column("bytes"))
-    lengths = ends - starts
-    at = np.cumsum(lengths) - lengths
+    done, sent = table.filter(empty).select(["id", "check", "spans"]), table.filter(pa.compute.invert(empty))
+    if not len(sent):
+        return done.append_column("bucket", pa.nulls(len(done), pa.int32())).append_column("field", pa.nulls(len(done), pa.binary()))
+    anchor, content, ids, checks, starts, ends = _unpacked(sent.column("passages"), len(NAMED))
     order, later = _first_of_kind(anchor, content, ids)
-    gone = order[later]
-    removed = [(ids[gone], checks[gone], starts[gone], ends[gone])]
-    left = order[~later]
+    gone, left = order[later], order[~later]
     # Anchors whose passages are not all the same.
     a, c = anchor[left], content[left]
-    heads = np.flatnonzero(np.concatenate([np.ones(min(len(a), 1), bool), a[1:] != a[:-1]]))
-    kind = np.repeat(np.arange(len(heads)), np.diff(heads, append=len(a)))
-    mixed_kinds = (np.maximum.reduceat(c, heads) != np.minimum.reduceat(c, heads))[kind] if len(heads) else np.zeros(0, bool)
-    own, kind = left[mixed_kinds], kind[mixed_kinds]
-    counts = lengths[own] - LENGTH + 1
-    passage, strings = np.repeat(own, counts), ragged(at[own], counts)
-    found = []
-    for equal in sort_strings(data, strings, np.repeat(kind, counts)):
+    heads = np.flatnonzero(np.concatenate([[True], a[1:] != a[:-1]]))
+    differ = np.repeat(np.maximum.reduceat(c, heads) != np.minimum.reduceat(c, heads), np.diff(heads, append=len(a)))
+    left = left[differ]
+    bits = buckets.bit_length() - 1
+    field = np.zeros(1 << FIELD_BITS - bits, bool)
+    field[_place(anchor[left], content[left], ids[left], buckets) << np.uint64(bits) >> np.uint64(64 - FIELD_BITS + bits)] = True
+    spans = pa.concat_tables([done, pa.table(_spans(ids[gone], checks[gone], starts[gone], ends[gone]), schema=done.schema)])
+    n = len(spans)
+    return pa.table({
+        **{name: pa.chunked_array([*spans.column(name).chunks, pa.nulls(1, spans.column(name).type)]) for name in ("id", "check", "spans")},
+        "bucket": pa.concat_arrays([pa.nulls(n, pa.int32()), sent.column("bucket")[:1].combine_chunks()]),
+        "field": pa.array([None] * n + [np.packbits(field).tobytes()], pa.binary())})
+
+
+def _send_texts(texts: DataFrame, marks: Broadcast, buckets: int) -> DataFrame:
+    """Packed rows (bucket, passages, bytes) of the passages that `marks` names, with their text."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = lambda found: is_marked(_place(found["anchor"], found["content"], found["id"], buckets), marks.value)
+        for p, data in _marked_passages(batches, wanted, True):
+            lengths = p["end"] - p["start"]
+            at = np.cumsum(lengths) - lengths
+            order = np.argsort(p["anchor"])
+            rows = [(k, order[part]) for k, part in by_bucket(p["anchor"][order], buckets)]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([k for k, _ in rows], pa.int32()), pa.array([_packed([p[c][own] for c in SENT]) for _, own in rows], pa.binary()),
+                pa.array([zstandard.compress(data[ragged(at[own], lengths[own])].tobytes(), 1) for _, own in rows], pa.binary())], ["bucket", "passages", "bytes"])
+
+    return texts.mapInArrow(send, "bucket int, passages binary, bytes binary")
+
+
+def _compare_texts(table: pa.Table) -> pa.Table:
+    """Removed spans of the passages that tasks have sent for some anchors."""
+    anchor, ids, checks, starts, ends = _unpacked(table.column("passages"), len(SENT))
+    data = b"".join(zstandard.decompress(x.as_buffer()) for x in table.column("bytes"))
+    lengths = ends - starts
+    at = np.cumsum(lengths) - lengths
+    counts = lengths - LENGTH + 1
+    passage, strings = np.repeat(np.arange(len(ids)), counts), ragged(at, counts)
+    owner, found = ids[passage].tolist(), []
+    for equal in sort_strings(data, strings, np.unique(anchor, return_inverse=True)[1][passage]):
         if len(equal) > 1:
-            least = min(ids[passage[k]] for k in equal)
-            found += [k for k in equal if ids[passage[k]] > least]
+            least = min(owner[k] for k in equal)
+            found += [k for k in equal if owner[k] > least]
     k = np.array(found, np.int64)
     begin = starts[passage[k]] + strings[k] - at[passage[k]]
-    removed.append((ids[passage[k]], checks[passage[k]], begin, begin + LENGTH))
-    return pa.concat_tables([done, pa.table(_spans(*(np.concatenate(x) for x in zip(*removed, strict=True))), schema=done.schema)])
-
-
-def merged(spans: np.ndarray) -> np.ndarray:
-    """Disjoint spans, in order, that cover the same bytes as `spans` (start, end); spans that touch become one."""
-    if not len(spans):
-        return spans.reshape(0, 2)
-    spans = spans[np.argsort(spans[:, 0], kind="stable")]
-    reach = np.maximum.accumulate(spans[:, 1])
-    new = np.concatenate([[True], spans[1:, 0] > reach[:-1]])
-    return np.stack([spans[new, 0], reach[np.append(np.flatnonzero(new)[1:], len(spans)) - 1]], 1)
+    return pa.table(_spans(ids[passage[k]], checks[passage[k]], begin, begin + LENGTH))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: id, n_bytes, removed (start and end of each removed run of bytes) and kept (the other bytes)."""
     texts = docs.select(
         F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), F.pmod(F.xxhash64(F.coalesce(text_col, F.lit(""))), F.lit(1 << 16)).alias("check"))
-    marks = docs.sparkSession.sparkContext.broadcast(mark_repeated(texts, _anchors))
-    spans = _compare_in_tasks(texts, marks, bucket_count(docs)).groupBy("bucket").applyInArrow(_compare_bucket, "id long, check long, spans binary")
+    share, buckets = docs.sparkSession.sparkContext.broadcast, bucket_count(docs)
+    named = _compare_in_tasks(texts, share(mark_repeated(texts, _anchors)), buckets)
+    compared = stored(named.groupBy("bucket").applyInArrow(
+        lambda table: _compare_names(table, buckets), "id long, check long, spans binary, bucket int, field binary"))
+    unlike = share(gathered(compared.where("field IS NOT NULL").select("bucket", "field"), buckets))
+    sent = _send_texts(texts, unlike, buckets)
+    spans = compared.where("field IS NULL").select("id", "check", "spans").union(
+        sent.groupBy("bucket").applyInArrow(_compare_texts, "id long, check long, spans binary"))
     removed = spans.groupBy("id", "check").agg(F.collect_list("spans").alias("spans"))
     met = texts.select(F.coalesce("id", F.lit(int(NO_ID))).alias("id"), "check", "text").join(removed, ["id", "check"], "left").select("id", "text", "spans")
 
