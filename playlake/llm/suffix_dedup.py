@@ -88,7 +88,8 @@ def find_passages(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray
     h32 = _joined(h16[:-16], h16[16:])
     whole = _joined(_joined(h32[start], h32[(start + end - 32) // 2]), _joined(h32[end - 32], ((end - start) * 128 + at - start).astype(np.uint64)))
     doc = np.searchsorted(offsets, start, "right") - 1
-    return {"doc": doc, "start": start - offsets[doc], "end": end - offsets[doc], "anchor": gram[at], "content": whole, "at": start}
+    # Anchors have small hashes, so these are mixed again to spread over all values.
+    return {"doc": doc, "start": start - offsets[doc], "end": end - offsets[doc], "anchor": mixed(gram[at]), "content": whole, "at": start}
 
 
 def _anchors(columns: Iterator[pa.Array]) -> Iterator[np.ndarray]:
