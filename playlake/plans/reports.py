@@ -6,23 +6,16 @@ resolution text key with the millisecond fact timestamp, so only plays on a
 whole second survive. `listening_report_keyed` is the corrected report over
 one-row-per-key dimensions.
 
-Both reports return only the earliest n rows, so they never join the whole
-fact with the dimensions. A distributed top-k takes the earliest m fact rows
-that can meet a time row (one pass over the fact, no shuffle of it), those
-m rows are stored in the checkpoint folder, and only they are joined with
-the dimensions, each dimension first cut down to the keys of those rows by
-a broadcast semi join (at most m keys). Any fact row beyond the m kept ones
-is no earlier than the last kept row, so once the joined rows number at
-least n, their earliest n are an earliest n of the full join (rows tied at
-the cut are interchangeable). Otherwise m grows and the step repeats; when
-the fact has fewer than m rows the join is complete.
+Both reports return only the earliest n rows, so they never repeat the whole
+fact for all dimension rows. Semi joins keep the fact rows that have a partner in
+every dimension. Each of those gives at least one report row, so the earliest n
+of them are enough: a distributed top-k takes them in one pass over the fact,
+and only they are joined with the dimensions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.timeparts import text_second_to_timestamp
@@ -110,29 +103,6 @@ def _time_instants(time: DataFrame) -> DataFrame:
         c for c in time.columns if c != "start_time"]).where(F.col("__t").isNotNull())
 
 
-def _for_keys(dim: DataFrame, dim_key: str, head: DataFrame, head_key: str, bounded: bool) -> DataFrame:
-    if not bounded:
-        return dim
-    # The head has at most m rows, so its key set is a bounded broadcast.
-    keys = F.broadcast(head.select(F.col(head_key).alias("__k")).where(F.col("__k").isNotNull()).distinct())
-    return dim.join(keys, dim[dim_key] == keys["__k"], "left_semi")
-
-
-def _join_dims(rows: DataFrame, t: DataFrame, s: DataFrame, u: DataFrame, a: DataFrame, bounded: bool) -> DataFrame:
-    """Join fact rows with time (__t), songs (__s), users (__u) and artists (__a) rows.
-
-    A bounded head is small, so plain joins suffice; all candidates are joined
-    with skew-salted joins, since listeners and songs can be very hot.
-    """
-    if bounded:
-        return (rows.join(t, rows["__time_key"] == t["__t"]).join(s, rows["song_id"] == s["__s"])
-                .join(u, rows["user_id"] == u["__u"]).join(a, rows["artist_id"] == a["__a"]))
-    rows = salted_join(rows, t, ["__time_key"], ["__t"])
-    rows = salted_join(rows, s, ["song_id"], ["__s"])
-    rows = salted_join(rows, u, ["user_id"], ["__u"])
-    return salted_join(rows, a, ["artist_id"], ["__a"])
-
-
 def _earliest(df: DataFrame, n: int) -> DataFrame:
     return df.select(*REPORT_COLUMNS).orderBy(
         F.col("start_time").asc(), F.col("songplay_id").asc(), F.col("last_name").asc_nulls_first(),
@@ -140,41 +110,31 @@ def _earliest(df: DataFrame, n: int) -> DataFrame:
     ).limit(n)
 
 
-# Largest head of fact rows taken by one top-k; a larger need joins all candidates instead.
-MAX_HEAD = 100_000
-
+def earliest_star_rows(fact: DataFrame, time_key: Column, dims: list[tuple[str, DataFrame, str]], n: int) -> DataFrame:
+    """Earliest n rows, by start_time, of the fact joined with `dims`, without joining the whole fact.
 
-def earliest_star_rows(
-    fact: DataFrame, time_key, expand: Callable[[DataFrame, bool], DataFrame], n: int,
-    first_head: int | None = None, max_head: int = MAX_HEAD,
-) -> DataFrame:
-    """Earliest n rows of `expand(fact)` by start_time, without expanding the whole fact.
-
-    `time_key` is the fact's time join key (null where a row cannot meet a
-    time row); `expand(rows, bounded)` joins fact rows (with `__time_key`) with
-    the dimensions, returning the report columns, and must give no row for a
-    fact row that lacks a partner; `bounded` says the rows are a small head.
-    The head grows eightfold while too few of its rows find partners; past
-    `max_head` rows every candidate is joined (with salted joins) and a plain
-    top-k takes the earliest n, so a single task never merges a huge head.
+    `time_key` is the fact's time join key (null where a row cannot meet a time
+    row), called `__time_key` in `dims`: the fact's key, a dimension and its key
+    for each join. Columns other than keys must have different names.
     """
     ensure_checkpoint_dir(fact.sparkSession)
-    candidates = fact.select("songplay_id", "start_time", "user_id", "song_id", "artist_id").withColumn(
-        "__time_key", time_key).where(F.col("__time_key").isNotNull())
-    m = max(first_head or n, 1)
-    while m <= max_head:
-        head = candidates.orderBy(F.col("start_time").asc(), F.col("songplay_id").asc()).limit(m)
-        head = head.checkpoint(eager=True)
-        rows = expand(head, True).checkpoint(eager=True)
-        if rows.count() >= n or head.count() < m:
-            return _earliest(rows, n)
-        m *= 8
-    return _earliest(expand(candidates, False), n)
+    found = fact.select("songplay_id", "start_time", "user_id", "song_id", "artist_id").withColumn("__time_key", time_key)
+    for key, dim, dim_key in dims:
+        partners = dim.select(F.col(dim_key).alias("__partner"))
+        found = found.join(partners, F.col(key) == F.col("__partner"), "left_semi")
+    head = found.orderBy(F.col("start_time").asc(), F.col("songplay_id").asc()).limit(n).checkpoint(eager=True)
+    rows = head
+    for key, dim, dim_key in dims:
+        # The head has at most n rows, so its keys are a bounded broadcast.
+        keys = F.broadcast(head.select(F.col(key).alias("__key")).distinct())
+        own = dim.join(keys, F.col(dim_key) == F.col("__key"), "left_semi")
+        rows = rows.join(own, F.col(key) == F.col(dim_key))
+    return _earliest(rows, n)
 
 
 def listening_report(
     songs: DataFrame, artists: DataFrame, users: DataFrame, time: DataFrame, songplays: DataFrame,
-    n: int = 100, first_head: int | None = None, max_head: int = MAX_HEAD,
+    n: int = 100,
 ) -> DataFrame:
     """Earliest n rows of the five-table star join over the per-record dimensions.
 
@@ -182,22 +142,18 @@ def listening_report(
     time joins where its text key read as a UTC timestamp equals start_time,
     so only whole-second plays survive.
     """
-    def expand(head: DataFrame, bounded: bool) -> DataFrame:
-        t = _for_keys(_time_instants(time).select("__t"), "__t", head, "__time_key", bounded)
-        s = _for_keys(songs, "song_id", head, "song_id", bounded).select(F.col("song_id").alias("__s"), "title")
-        u = _for_keys(users, "user_id", head, "user_id", bounded).select(
-            F.col("user_id").alias("__u"), "last_name")
-        a = _for_keys(artists, "artist_id", head, "artist_id", bounded).select(
-            F.col("artist_id").alias("__a"), "name")
-        return _join_dims(head, t, s, u, a, bounded)
-
     key = F.when(_whole_second(), F.col("start_time"))
-    return earliest_star_rows(songplays, key, expand, n, first_head, max_head)
+    return earliest_star_rows(songplays, key, [
+        ("__time_key", _time_instants(time).select("__t"), "__t"),
+        ("song_id", songs.select(F.col("song_id").alias("__s"), "title"), "__s"),
+        ("user_id", users.select(F.col("user_id").alias("__u"), "last_name"), "__u"),
+        ("artist_id", artists.select(F.col("artist_id").alias("__a"), "name"), "__a"),
+    ], n)
 
 
 def listening_report_keyed(
     songs: DataFrame, artists_keyed: DataFrame, users_keyed: DataFrame, time: DataFrame,
-    songplays: DataFrame, n: int = 100, first_head: int | None = None, max_head: int = MAX_HEAD,
+    songplays: DataFrame, n: int = 100,
 ) -> DataFrame:
     """Earliest n rows of the corrected report: each fact row at most once per distinct song title.
 
@@ -205,18 +161,13 @@ def listening_report_keyed(
     distinct (song_id, title); time joins on start_time truncated to the
     second, and rows with a null start_time drop.
     """
-    def expand(head: DataFrame, bounded: bool) -> DataFrame:
-        t = _for_keys(_time_instants(time).select("__t"), "__t", head, "__time_key", bounded)
-        s = _for_keys(songs, "song_id", head, "song_id", bounded).select(
-            F.col("song_id").alias("__s"), "title").distinct()
-        u = _for_keys(users_keyed, "user_id", head, "user_id", bounded).select(
-            F.col("user_id").alias("__u"), "last_name")
-        a = _for_keys(artists_keyed, "artist_id", head, "artist_id", bounded).select(
-            F.col("artist_id").alias("__a"), "name")
-        return _join_dims(head, t, s, u, a, bounded)
-
     key = F.timestamp_seconds(F.floor(F.unix_millis(F.col("start_time")) / F.lit(1000)))
-    return earliest_star_rows(songplays, key, expand, n, first_head, max_head)
+    return earliest_star_rows(songplays, key, [
+        ("__time_key", _time_instants(time).select("__t"), "__t"),
+        ("song_id", songs.select(F.col("song_id").alias("__s"), "title").distinct(), "__s"),
+        ("user_id", users_keyed.select(F.col("user_id").alias("__u"), "last_name"), "__u"),
+        ("artist_id", artists_keyed.select(F.col("artist_id").alias("__a"), "name"), "__a"),
+    ], n)
 
 
 STAR_VIEW_NAMES = ("songs", "artists", "users", "time", "songplays")

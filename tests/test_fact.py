@@ -189,10 +189,9 @@ def test_earliest_plays(spark, scale):
         assert r in full_bag
 
 
-@pytest.mark.parametrize("max_head", [10**6, 1])
+@pytest.mark.parametrize("n", [1, 100])
 @pytest.mark.parametrize("keyed", [False, True])
-def test_report_head_grows_until_enough_rows(spark, keyed, max_head):
-    """A one-row head forces growth steps, and a one-row bound forces the full join; both exact."""
+def test_report_of_earliest_rows(spark, keyed, n):
     from playlake.operators import dimensions as dims
     from playlake.plans import reports
 
@@ -202,14 +201,28 @@ def test_report_head_grows_until_enough_rows(spark, keyed, max_head):
     fact = facts.fact_songplays(p, c)
     if keyed:
         got = reports.listening_report_keyed(dims.dim_songs(c), dims.dim_artists_keyed(c), dims.dim_users_keyed(p),
-                                             dims.dim_time(p), fact, n=100, first_head=1,
-                                             max_head=max_head).collect()
+                                             dims.dim_time(p), fact, n=n).collect()
         full = duck("odd").execute(KEYED_REPORT_SQL).fetchall()
     else:
         got = reports.listening_report(dims.dim_songs(c), dims.dim_artists(c), dims.dim_users(p), dims.dim_time(p),
-                                       fact, n=100, first_head=1, max_head=max_head).collect()
+                                       fact, n=n).collect()
         full = duck("odd").execute(REPORT_SQL).fetchall()
-    _check_top(got, full, 100)
+    _check_top(got, full, n)
+
+
+def test_report_skips_plays_without_partners(spark):
+    """The earliest plays lack a song, an artist or a listener; the report starts with the first complete one."""
+    from playlake.plans import reports
+
+    fact = spark.sql("""
+        SELECT id AS songplay_id, timestamp_seconds(id) AS start_time, concat('u', id) AS user_id,
+               concat('s', id) AS song_id, if(id = 3, NULL, concat('a', id)) AS artist_id FROM range(9)""")
+    songs = spark.sql("SELECT concat('s', id) AS song_id, 'title' AS title FROM range(1, 9)")
+    artists = spark.sql("SELECT concat('a', id) AS artist_id, 'name' AS name FROM range(2, 9)")
+    users = spark.sql("SELECT concat('u', id) AS user_id, 'last' AS last_name, explode(array(1, 2)) AS again FROM range(4, 9)")
+    time = spark.sql("SELECT concat('1970-01-01 00:00:0', id) AS start_time FROM range(9)")
+    for n, ids in ((1, [4]), (3, [4, 4, 5]), (99, [4, 4, 5, 5, 6, 6, 7, 7, 8, 8])):
+        assert [r.songplay_id for r in reports.listening_report(songs, artists, users, time, fact, n).collect()] == ids
 
 
 def test_join_fact_users_with_hot_listeners_from_plays(spark):
