@@ -79,7 +79,7 @@ def mark_repeated(texts: DataFrame, hashes_of: Callable[[Iterator[pa.Array]], It
 
 
 def gathered(parts: DataFrame, buckets: int) -> np.ndarray:
-    """The whole field from its parts, rows (bucket, field); a part that lacks has no marks."""
+    """The whole field from its parts, rows (bucket, field); missing parts have no marks."""
     marks = np.zeros((buckets, (1 << FIELD_BITS) // buckets // 8), np.uint8)
     for row in parts.toLocalIterator():
         marks[row.bucket] = np.frombuffer(row.field, np.uint8)
