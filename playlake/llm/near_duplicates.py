@@ -2,8 +2,9 @@
 
 Texts become sets of hashed n-grams (shingles); equal sets count as one. All
 sets are ordered rare shingles first: those that no other text has, then those
-that few have, then those that many texts share, by their count in the corpus. Two sets that are similar enough must then share
-one of their first few shingles (prefix filter). Pairs that meet at a shingle
+that few have, then those that many texts share, by their count in the corpus.
+Two sets that are similar enough must then share one of their first few
+shingles (prefix filter). Pairs that meet at a shingle
 have to pass the length and the positional filter, and each that remains is
 verified once, with a suffix filter before the full comparison.
 
@@ -39,6 +40,8 @@ WORDS = 5
 PERCENT = 80
 #: The shingles with at least one in so many of all occurrences are ordered by their frequency: never more than this number.
 MOST_COMMON = 1 << 20
+#: So many shingles before one are looked at to see whether two sets have met already; any number gives the same pairs.
+LOOK_BACK = 8
 #: Of a shingle in a set: the set, its size, the shingle's place in it, and how many shingles before are in other sets too.
 ENTRY = ("key", "size", "place", "earlier")
 
@@ -262,18 +265,23 @@ def _as_pairs(*frames: DataFrame) -> DataFrame:
 def _across(met: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets of different components that meet at a shingle.
 
-    The sets of a shingle's largest component are only paired with the others there.
+    The sets of a shingle's largest component are only paired with the others
+    there. Sets that share one of their last few shingles before have met
+    already, as all sets have their shingles in the same order, and aren't
+    paired again.
     """
     entries = stored(
         met.select("shingle", *ENTRY).distinct().join(components, F.col("key") == F.col("node"), "left")
         .select("shingle", *ENTRY, F.coalesce("component", "key").alias("component")))
     parts = entries.groupBy("shingle", "component").agg(F.count("*").alias("n"))
     several = parts.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    columns = (*ENTRY, "component")
-    others = entries.join(several, "shingle").where("component != largest").select("shingle", *(F.col(c).alias(f"other_{c}") for c in columns))
+    before = Window.partitionBy("key").orderBy("place").rowsBetween(-LOOK_BACK, -1)
+    mixed_entries = stored(entries.join(several, "shingle").withColumn("last", F.collect_list("shingle").over(before)))
+    columns = (*ENTRY, "component", "last")
+    others = mixed_entries.where("component != largest").select("shingle", *(F.col(c).alias(f"other_{c}") for c in columns))
     return _as_pairs(
-        others.join(entries, "shingle").where(F.col("component") != F.col("other_component"))
-        .where(_may_match("", "other_", percent)).select("key", "other_key"))
+        others.join(mixed_entries, "shingle").where(F.col("component") != F.col("other_component"))
+        .where(_may_match("", "other_", percent) & ~F.arrays_overlap("last", "other_last")).select("key", "other_key"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
