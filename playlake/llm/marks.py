@@ -8,6 +8,7 @@ same place of the field), a missing one isn't, so marks only ever save work.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -70,7 +71,7 @@ def mark_repeated(texts: DataFrame, hashes_of: Callable[[Iterator[pa.Array]], It
         found = np.sort(np.concatenate([*parts, *more]))
         field = np.zeros(size, bool)
         field[found[1:][found[1:] == found[:-1]] >> np.uint32(32 - FIELD_BITS + first_bits)] = True
-        return pa.table({"bucket": table.column("bucket")[:1], "field": pa.array([np.packbits(field).tobytes()], pa.binary())})
+        return pa.table({"bucket": table.column("bucket")[:1], "field": pa.array([packed(field)], pa.binary())})
 
     compared = (
         texts.select("text").mapInArrow(gather, "bucket int, hashes binary, more binary")
@@ -78,11 +79,16 @@ def mark_repeated(texts: DataFrame, hashes_of: Callable[[Iterator[pa.Array]], It
     return gathered(compared, buckets)
 
 
+def packed(field: np.ndarray) -> bytes:
+    """Part of a field as compressed bits: with few marks it is small, however many parts a task sends."""
+    return zlib.compress(np.packbits(field).tobytes(), 1)
+
+
 def gathered(parts: DataFrame, buckets: int) -> np.ndarray:
-    """The whole field from its parts, rows (bucket, field); missing parts have no marks."""
+    """The whole field from its `packed` parts, rows (bucket, field); missing parts have no marks."""
     marks = np.zeros((buckets, (1 << FIELD_BITS) // buckets // 8), np.uint8)
     for row in parts.toLocalIterator():
-        marks[row.bucket] = np.frombuffer(row.field, np.uint8)
+        marks[row.bucket] = np.frombuffer(zlib.decompress(row.field), np.uint8)
     return marks.reshape(-1)
 
 

@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.common import mixed, ragged, slices, stored
-from playlake.llm.marks import FIELD_BITS, bucket_count, by_bucket, gathered, is_marked, mark_repeated
+from playlake.llm.marks import FIELD_BITS, bucket_count, by_bucket, gathered, is_marked, mark_repeated, packed
 
 LENGTH = 50
 GRAM = 20
@@ -298,7 +298,7 @@ def _compare_names(table: pa.Table, buckets: int) -> pa.Table:
     return pa.table({
         **{name: pa.chunked_array([*spans.column(name).chunks, pa.nulls(1, spans.column(name).type)]) for name in ("id", "check", "spans")},
         "bucket": pa.concat_arrays([pa.nulls(n, pa.int32()), sent.column("bucket")[:1].combine_chunks()]),
-        "field": pa.array([None] * n + [np.packbits(field).tobytes()], pa.binary())})
+        "field": pa.array([None] * n + [packed(field)], pa.binary())})
 
 
 def _send_texts(texts: DataFrame, marks: Broadcast, buckets: int) -> DataFrame:
