@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from playlake.functions import timeparts
 from playlake.operators import dimensions as dims
-from playlake.operators import facts, ordering, plays
+from playlake.operators import facts, listening, ordering, plays
 from playlake.operators.skew import hot_keys
-from playlake.plans import builds, reports
+from playlake.plans import builds, key_checks, reports, updates
 from playlake.schemas import LOG_EVENT, SONG_RECORD
 from playlake.sources import lake, raw_json, tables
 
@@ -29,6 +29,7 @@ REPORT_ROWS = 100
 SQL_REPORT_ROWS = 1000
 EARLIEST_ROWS = 100
 PREVIEW_ROWS = 5
+TOP_SONGS = 100
 MONTH = (2024, 12)
 RELEASE_YEAR = 0
 RUN_IDS = ("2025-01-15-08-00-00-000000", "2025-01-16-08-00-00-000000")
@@ -675,3 +676,84 @@ HAVING count(*) FILTER (WHERE level = 'free') > 0 AND count(*) FILTER (WHERE lev
 def level_switchers(spark: SparkSession, folder: str) -> DataFrame:
     """Listeners who played on both the free and the paid level, with when each level was first seen."""
     return plays.level_switchers(_plays(spark, folder))
+
+
+SESSION_LISTENING_SQL = """
+SELECT sessionId AS session_id, userId AS user_id, count(*) AS plays, sum(length) AS seconds
+FROM (SELECT DISTINCT event_id, sessionId, userId, length, artist, song FROM listen_events WHERE page = 'NextSong') p
+WHERE EXISTS (SELECT 1 FROM song_records r WHERE r.artist_name = p.artist AND r.title = p.song)
+GROUP BY ALL
+"""
+
+
+def session_listening(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and seconds listened of each listening session, resent events counted once."""
+    return listening.session_listening(_plays(spark, folder), _catalog(spark, folder))
+
+
+TOP_SONGS_BY_MONTH_SQL = f"""
+WITH once AS (
+    SELECT DISTINCT make_timestamp(p.ts * 1000) AS start_time, p.userId, p.sessionId, r.song_id
+    FROM listen_events p JOIN song_records r ON p.artist = r.artist_name AND p.song = r.title
+    WHERE p.page = 'NextSong' AND p.ts IS NOT NULL),
+counted AS (SELECT year(start_time) AS year, month(start_time) AS month, song_id, count(*) AS plays FROM once GROUP BY ALL),
+ranked AS (SELECT *, rank() OVER (PARTITION BY year, month ORDER BY plays DESC) AS rank FROM counted)
+SELECT year, month, rank, song_id, (SELECT min(title) FROM song_records r WHERE r.song_id = ranked.song_id) AS title, plays
+FROM ranked WHERE rank <= {TOP_SONGS}
+"""
+
+
+def top_songs_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The most played songs of each calendar month, counted in the stored fact."""
+    return listening.top_songs_by_month(write_songplays(spark, folder), _catalog(spark, folder), TOP_SONGS)
+
+
+# ---------------------------------------------------------------- upkeep of a star
+
+_KEY_CHECK_SQL = """
+SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS row_count,
+       (SELECT count(*) FROM {name} WHERE {key} IS NULL) AS null_keys,
+       (SELECT count(*) FROM (SELECT {key} FROM {name} WHERE {key} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS repeated_keys,
+       (SELECT count(*) FROM songplays f WHERE NOT EXISTS (SELECT 1 FROM {name} d WHERE d.{key} = f.{key})) AS dropped_plays,
+       (SELECT count(*) FROM songplays f JOIN (SELECT {key} FROM {name} GROUP BY 1 HAVING count(*) > 1) d USING ({key})) AS multiplied_plays
+"""
+STAR_KEY_CHECK_SQL = """
+WITH plays AS (SELECT * FROM listen_events WHERE page = 'NextSong'),
+songplays AS (SELECT p.userId AS user_id, r.song_id, r.artist_id, p.ts AS start_time
+              FROM plays p JOIN song_records r ON p.artist = r.artist_name AND p.song = r.title),
+users AS (SELECT DISTINCT userId AS user_id, firstName, lastName, gender, level FROM plays),
+songs AS (SELECT song_id FROM song_records), artists AS (SELECT artist_id FROM song_records),
+time AS (SELECT DISTINCT ts // 1000 * 1000 AS start_time FROM plays WHERE ts IS NOT NULL)
+""" + "UNION ALL".join(_KEY_CHECK_SQL.format(name=name, key=key) for name, key in key_checks.DIMENSION_KEYS.items())
+
+
+def star_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Null and repeated keys of each dimension, and the fact rows that the report's joins drop or multiply."""
+    p, c = _plays(spark, folder), _catalog(spark, folder)
+    return key_checks.star_key_check(_star(spark, folder) | {"songplays": facts.songplay_rows(p, c)})
+
+
+def _counts_over(events: str, catalog: str) -> str:
+    return _STAR_COUNTS_SQL.replace("listen_events", events).replace("song_records", catalog)
+
+
+STAR_UPDATE_SQL = f"""
+WITH all_events AS (SELECT {", ".join(LOG_EVENT.names)} FROM listen_events
+                    UNION ALL SELECT {", ".join(LOG_EVENT.names)} FROM ({LOAD_LOG_LINES_SQL})),
+all_records AS (SELECT {", ".join(SONG_RECORD.names)} FROM song_records
+                UNION ALL SELECT {", ".join(SONG_RECORD.names)} FROM ({LOAD_SONG_FILES_SQL}))
+SELECT table_name, b.row_count AS rows_before, a.row_count
+FROM ({_STAR_COUNTS_SQL}) b JOIN ({_counts_over("all_events", "all_records")}) a USING (table_name)
+"""
+
+
+def star_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star, then bring it up to date with the raw log lines and catalog files; row counts before and after."""
+    root = lake.shared_work_dir(spark)
+    built, update = RUN_IDS
+    events, catalog = _events(spark, folder), _catalog(spark, folder)
+    lake.write_run_tables(builds.catalog_tables(catalog) | builds.activity_tables(events, catalog), root, built)
+    new_events, new_catalog = builds.stage_raw_inputs(
+        spark, tables.log_lines(spark, folder), tables.song_files(spark, folder), root, update)
+    return updates.star_update(
+        spark, events.select(*new_events.columns), catalog, new_events, new_catalog, root, [built], update)
