@@ -3,11 +3,13 @@
 A page becomes a tree of elements. The density of an element is its number of
 characters per tag, weighed down by the share of characters inside links. Of
 all elements, the one whose children's densities add up to the most holds the
-main text. The lowest density on its path up to the body is the threshold:
-inside it, blocks that are mostly links and stay below the threshold are left
-out. Elements that are never main text by their meaning (menus, headers,
-footers, sidebars, notices, adverts, forms, comments, scripts, styles) are
-left out of the tree.
+densest text. The lowest density on its path up to the page is the threshold:
+every block that reaches it gives the subtree whose densities add up to the
+most in it. The article around them is taken as a whole (its headings, short
+lines, lists and tables too), but for blocks that are mostly links and stay
+below the threshold. Elements that are never main text by their meaning
+(menus, headers, footers, sidebars, notices, adverts, forms, comments,
+scripts, styles) are left out of the tree.
 
 Defined results: null or empty pages, and pages without text, give empty text;
 markup that is cut off ends at the cut; there is no limit on length or depth;
@@ -45,6 +47,9 @@ BLOCKS = frozenset(
 #: Elements that a start tag closes, if they are open inside the named boundary.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
+#: The element that holds so much of the dense text is taken as a whole.
+WHOLE = 0.9
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S)
 _MARKS = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -54,12 +59,13 @@ _SPACE = re.compile(r"\s+")
 class Node:
     """An element: its text and child elements in page order, and sums over its whole subtree."""
 
-    __slots__ = ("tag", "items", "chars", "link_chars", "tags", "link_tags", "density")
+    __slots__ = ("tag", "items", "chars", "link_chars", "tags", "link_tags", "density", "is_block", "loose", "total")
 
     def __init__(self, tag: str):
         self.tag, self.items = tag, []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
-        self.density = 0.0
+        self.density = self.loose = self.total = 0.0  # loose: density of the text outside of inner blocks; total: with the blocks' densities
+        self.is_block = tag in BLOCKS
 
 
 def parse(page: str) -> Node:
@@ -117,6 +123,16 @@ def _close(stack: list[Node], names: set[str], until: set[str]) -> None:
             return
 
 
+def _density(chars: int, tags: int, link_chars: int, link_tags: int, linked: float) -> float:
+    """Characters per tag, less for text in links; `linked` is the page's share of it."""
+    if not link_chars:
+        return chars / max(tags, 1)
+    base = math.log(chars / max(chars - link_chars, 1) * link_chars + linked * chars + math.e)
+    ratio = chars / link_chars * max(tags, 1) / max(link_tags, 1)
+    # The logarithm falls to 0 and below where all is link text.
+    return chars / max(tags, 1) * max(math.log(ratio), 0.0) / base
+
+
 def weigh(root: Node) -> list[tuple[Node, Node | None]]:
     """Fills in the sums and densities; returns all nodes with their parents, parents first."""
     nodes: list[tuple[Node, Node | None]] = [(root, None)]
@@ -131,42 +147,79 @@ def weigh(root: Node) -> list[tuple[Node, Node | None]]:
             parent.link_chars += node.link_chars
             parent.tags += node.tags + 1
             parent.link_tags += node.link_tags
-    body = nodes[0][0]
-    linked = body.link_chars / max(body.chars, 1)
-    for node, _ in nodes:
+            parent.is_block |= node.is_block
+    linked = root.link_chars / max(root.chars, 1)
+    for node, _ in reversed(nodes):
         if not node.chars:
             continue
-        own, tags, links, link_tags = node.chars, max(node.tags, 1), max(node.link_chars, 1), max(node.link_tags, 1)
-        base = math.log(own / max(own - node.link_chars, 1) * node.link_chars + linked * own + math.e)
-        ratio = own / links * tags / link_tags
-        # The logarithm falls to 0 and below where all is link text.
-        node.density = own / tags * max(math.log(ratio), 0.0) / base if node.link_chars else own / tags
+        node.density = _density(node.chars, node.tags, node.link_chars, node.link_tags, linked)
+        # Inline elements are parts of sentences: their text counts for the block around them.
+        blocks = [x for x in node.items if isinstance(x, Node) and x.is_block]
+        chars = node.chars - sum(x.chars for x in blocks)
+        if chars:
+            node.loose = _density(
+                chars, node.tags - sum(x.tags + 1 for x in blocks), max(node.link_chars - sum(x.link_chars for x in blocks), 0),
+                max(node.link_tags - sum(x.link_tags for x in blocks), 0), linked)
+        node.total = node.loose + sum(x.density for x in blocks)
     return nodes
 
 
+def _dense_parts(nodes: list[tuple[Node, Node | None]]) -> tuple[float, Node, dict[Node, int]]:
+    """(threshold, the element to take as a whole, characters of dense text in each element that has or is some)."""
+    parents, best = dict(nodes), {}
+    for node, _ in reversed(nodes):  # of equals, the innermost is taken
+        inner = max((best[x] for x in node.items if isinstance(x, Node) and x.is_block), key=lambda n: n.total, default=node)
+        best[node] = node if node.total > inner.total else inner
+    densest = up = best[nodes[0][0]]
+    threshold = densest.density
+    while (up := parents[up]) is not None:
+        threshold = min(threshold, up.density)
+    taken, inside = {densest}, set()
+    for node, parent in nodes:
+        if node not in taken and parent not in inside and node.is_block and node.density >= threshold and node.density:
+            taken.add(best[node])
+        if node in taken or parent in inside:
+            inside.add(node)
+    held: dict[Node, int] = {}
+    for node, parent in reversed(nodes):
+        if node in taken:
+            held[node] = node.chars
+        if node in held and parent is not None:
+            held[parent] = held.get(parent, 0) + held[node]
+    whole = densest
+    while held[whole] < WHOLE * held[nodes[0][0]]:
+        whole = parents[whole]
+    for tag in ("article", "main"):
+        up = whole
+        while up is not None and up.tag != tag:
+            up = parents[up]
+        if up is not None:
+            return threshold, up, held
+    return threshold, whole, held
+
+
 def main_text(page: str | None) -> str:
     """Blocks of the main text, in page order, with an empty line between them."""
     root = parse(page or "")
     nodes = weigh(root)
-    # Inline elements are parts of sentences: their text counts for the block around them. Of equals, the innermost is taken.
-    best = max((n for n, _ in reversed(nodes)), key=lambda n: sum(x.density for x in n.items if isinstance(x, Node) and x.tag in BLOCKS))
-    parents = {id(n): p for n, p in nodes}
-    threshold, up = best.density, best
-    while (up := parents[id(up)]) is not None and up.chars:
-        threshold = min(threshold, up.density)
+    threshold, whole, held = _dense_parts(nodes)
+    taken = {n for n in held if not any(x in held for x in n.items if isinstance(x, Node))} | {whole}
     blocks: list[list[str]] = [[]]
-    todo: list[Node | str | None] = [best]
+    todo: list[tuple[Node | str | None, bool]] = [(root, False)]
     while todo:
-        x = todo.pop()
+        x, inside = todo.pop()
         if x is None:
             blocks.append([])
         elif isinstance(x, str):
             blocks[-1].append(x)
         elif x.tag == "br":
             blocks[-1].append(" ")
-        elif x is best or x.tag not in BLOCKS or x.density >= threshold or 2 * x.link_chars <= x.chars:
-            edge = [None] if x.tag in BLOCKS else []
-            todo.extend([*edge, *reversed(x.items), *edge])
+        elif x in held or x in taken or not x.is_block or inside and (x.density >= threshold or 2 * x.link_chars <= x.chars):
+            inside = inside or x in taken
+            # Around the dense parts, text between blocks counts if it is as dense.
+            items = x.items if inside or not x.is_block or x.loose >= threshold and x.loose else [n for n in x.items if isinstance(n, Node) and n.is_block]
+            edge = [(None, inside)] if x.tag in BLOCKS else []
+            todo.extend([*edge, *((n, inside) for n in reversed(items)), *edge])
     texts = (_SPACE.sub(" ", html.unescape("".join(b))).strip() for b in blocks if b)
     return "\n\n".join(t for t in texts if t)
 

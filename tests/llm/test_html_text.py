@@ -27,6 +27,28 @@ CASES = {
     "references": ("<p>a&nbsp;&amp;&#233;&eacute; &copy</p>", "a &éé ©"),
 }
 
+LINE = "A made-up line that fills the page with words, so that it is long enough. "
+LONG, ITEM, MENU = (LINE * 4).strip(), LINE.strip(), "<div><a href=1>One</a> <a href=2>Two</a> <a href=3>Three</a></div>"
+SPREAD = {
+    "sections": ["<h1>Title</h1><p>By A. Writer</p>", f"<section><h2>First</h2>{f'<p>{LONG}</p>' * 3}</section>", f"<section>{f'<p>{LONG}</p>' * 4}</section>", "<p>End.</p>"],
+    "list": [f"<p>{LONG}</p>" * 3, f"<ul>{f'<li>{ITEM}</li>' * 10}</ul>"],
+    "table": [f"<div>{f'<p>{LONG}</p>' * 9}</div>", "<div><table><tr><th>Year</th><th>Sum</th></tr><tr><td>1999</td><td>7</td></tr></table></div>", f"<div><p>{ITEM}</p></div>"],
+    "text between blocks": [f"{LONG}<br>{LONG}", f"<ul>{f'<li>{ITEM}</li>' * 10}</ul>", LONG],
+}
+
+
+@pytest.mark.parametrize("name", SPREAD)
+def test_articles_in_several_containers(name):
+    inner = "".join(SPREAD[name])
+    want = [re.sub("<br>", " ", b).strip() for b in re.split(r"</?(?:h1|h2|p|section|div|ul|li|table|tr|th|td)>", inner)]
+    page = f"<body><div>{MENU}<article>{inner}</article><div>Short line</div>{MENU}</div></body>"
+    assert html_text.main_text(page) == "\n\n".join(b for b in want if b)
+
+
+def test_text_in_several_boxes_without_an_article():
+    first, second = f"<div>{f'<p>{LONG}</p>' * 3}</div>", f"<div>{f'<p>{LONG}</p>' * 4}</div>"
+    assert html_text.main_text(f"<body>{MENU}{first}{MENU}{second}{MENU}</body>") == "\n\n".join([LONG] * 7)
+
 
 @pytest.mark.parametrize("name", CASES)
 def test_made_up_pages(name):
