@@ -42,10 +42,14 @@ SKIPPED_WORDS = frozenset(
     "sponsor sponsored subscribe toolbar widget contentinfo complementary search alert".split())
 #: Elements that start and end a block of text.
 BLOCKS = frozenset(
-    "address article blockquote body dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section "
-    "summary table tbody td tfoot th thead tr ul caption".split())
+    "address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html "
+    "li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul caption".split())
 #: Elements that a start tag closes, if they are open inside the named boundary.
-CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+CLOSES = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "caption"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
+    **dict.fromkeys(("thead", "tbody", "tfoot"), {"thead", "tbody", "tfoot", "caption"})}
+#: Elements of a page's head; any other one ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 
 #: The element that holds so much of the dense text is taken as a whole.
 WHOLE = 0.9
@@ -71,10 +75,10 @@ class Node:
 def parse(page: str) -> Node:
     """The tree of a page without the elements that hold no main text."""
     root = Node("html")
-    stack, skipped, at = [root], [], 0
+    stack, skipped, at = [root], set(), 0  # skipped elements end like all others, but their parents don't know them
     while True:
         token = _TOKEN.search(page, at)
-        if not skipped and (text := page[at : token.start() if token else len(page)]):
+        if text := page[at : token.start() if token else len(page)]:
             stack[-1].items.append(text)
         if not token:
             return root
@@ -83,32 +87,30 @@ def parse(page: str) -> Node:
         if not name:
             continue
         name = name.lower()
-        if skipped:
-            if name == skipped[-1] and closing:
-                skipped.pop()
-            elif not closing and name == skipped[-1] and name not in RAW:
-                skipped.append(name)
-            continue
         if closing:
             for k in range(len(stack) - 1, 0, -1):
                 if stack[k].tag == name:
                     del stack[k:]
                     break
+                if stack[k] in skipped and name not in BLOCKS:  # the end of an inline element does not end a menu
+                    break
+            continue
+        if stack[-1].tag == "head" and name not in IN_HEAD:
+            stack.pop()
+        if name in RAW:
+            end = re.compile(rf"</{name}[\s/>]", re.I).search(page, at)
+            at = end.start() if end else len(page)
             continue
         if name in BLOCKS:  # a block ends an open paragraph
             _close(stack, {"p"}, BLOCKS - {"p"})
         if name in CLOSES:
-            _close(stack, CLOSES[name], {"ul", "ol", "dl", "table", "select"})
+            _close(stack, CLOSES[name], {"ul", "ol", "menu", "dl", "table", "select"})
+        node = Node(name)
         marks = (w for m in _MARKS.findall(rest) for w in re.split(r"[^a-z0-9]+", m.lower())) if rest else ()
         if name in SKIPPED or (name not in ("html", "body", "article", "main") and any(w in SKIPPED_WORDS for w in marks)):
-            if name in RAW:
-                end = re.compile(rf"</{name}[\s/>]", re.I).search(page, at)
-                at = end.start() if end else len(page)
-            if name not in VOID:
-                skipped.append(name)
-            continue
-        node = Node(name)
-        stack[-1].items.append(node)
+            skipped.add(node)
+        else:
+            stack[-1].items.append(node)
         if name not in VOID and not rest.endswith("/"):
             stack.append(node)
 

@@ -49,6 +49,23 @@ def test_text_in_several_boxes_without_an_article():
     first, second = f"<div>{f'<p>{LONG}</p>' * 3}</div>", f"<div>{f'<p>{LONG}</p>' * 4}</div>"
     assert html_text.main_text(f"<body>{MENU}{first}{MENU}{second}{MENU}</body>") == "\n\n".join([LONG] * 7)
 
+ARTICLE = f"<article><p>{LONG}</p></article>"
+OPEN = {
+    "paragraph": f'<div><p class="notice">Notice<p>{LONG}</div>',
+    "list item": f'<ul><li class="menu-item">A<li class="menu-item">B</ul>{ARTICLE}',
+    "inside a box": f'<div><div><p class="notice">Notice</div>{ARTICLE}</div>',
+    "definitions": f'<dl><dt class="ad">A<dd class="ad">B<dt>{LONG}</dl>',
+    "rows": f'<table><tr class="ad"><td>A<td>B<tr><td>{LONG}</table>',
+    "row groups": f'<table><thead class="header"><tr><th>A<tbody><tr><td>{LONG}</table>',
+    "head": f"<html><head><title>T</title><meta charset=utf-8><body>{ARTICLE}",
+    "inline end inside a menu": f"<b><nav>Menu</b> and more</nav>{ARTICLE}",
+}
+
+
+@pytest.mark.parametrize("name", OPEN)
+def test_left_out_elements_without_end_tags(name):
+    assert html_text.main_text(OPEN[name]) == LONG
+
 
 @pytest.mark.parametrize("name", CASES)
 def test_made_up_pages(name):
