@@ -9,7 +9,7 @@ most in it. The article around them is taken as a whole (its headings, short
 lines, lists and tables too), but for blocks that are mostly links and stay
 below the threshold. Elements that are never main text by their meaning
 (menus, headers, footers, sidebars, notices, adverts, forms, comments,
-scripts, styles) are left out of the tree.
+scripts, styles) are left out of the tree, unless they turn out to hold it.
 
 Defined results: null or empty pages, and pages without text, give empty text;
 markup that is cut off ends at the cut; there is no limit on length or depth;
@@ -40,6 +40,10 @@ SKIPPED_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header "
     "masthead menu nav navbar navigation newsletter notice notices popup promo related replies respond share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget contentinfo complementary search alert".split())
+#: Those of them that mark discussions, which are often longer than the article.
+DISCUSSIONS = frozenset("comment comments disqus replies respond".split())
+#: Parts of names that tell what an element has or how it looks, such as has-sidebar or header-fixed, not what it is.
+LAYOUT_WORDS = frozenset("has have with without no not hide show layout page content main open closed enabled disabled on off fixed sticky visible hidden".split())
 #: Elements that start and end a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html "
@@ -56,7 +60,7 @@ WHOLE = 0.9
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S)
-_MARKS = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+_MARKS = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _SPACE = re.compile(r"\s+")
 
 
@@ -72,16 +76,63 @@ class Node:
         self.is_block = tag in BLOCKS
 
 
+def _mark(rest: str) -> str | None:
+    """The word by which an element's class, id or role says that it holds no main text."""
+    for value in _MARKS.findall(rest):
+        for name in value.strip("\"'").lower().split():
+            if name in SKIPPED_WORDS:
+                return name
+            words = [w for w in re.split(r"[^a-z0-9]+", name) if w]
+            # Names such as site-header or menu-item: the word comes last or first.
+            if words and LAYOUT_WORDS.isdisjoint(words):
+                for word in (words[-1], words[0]):
+                    if word in SKIPPED_WORDS:
+                        return word
+    return None
+
+
+def _without(root: Node, skipped: dict[Node, str]) -> Node:
+    """Takes the skipped elements out of the tree, but for those that hold the page's main text after all.
+
+    These hold a main element or, if only their name or a form speaks against
+    them, the longest article or (on pages without articles) most of the text
+    outside of links. Discussions and elements such as nav need a main element.
+    """
+    if not skipped:
+        return root
+    nodes: list[tuple[Node, Node | None]] = [(root, None)]
+    for node, _ in nodes:
+        nodes.extend((x, node) for x in node.items if isinstance(x, Node))
+    parents, sizes = dict(nodes), {}
+    for node, _ in reversed(nodes):
+        sizes[node] = 0 if node.tag == "a" else sum(len(x.strip()) if isinstance(x, str) else sizes[x] for x in node.items)
+    mains, articles = ([n for n, _ in nodes if n.tag == tag] for tag in ("main", "article"))
+    needed: set[Node] = set()
+    for k, inner in enumerate((*mains, *([max(articles, key=sizes.__getitem__)] if articles else []))):
+        up: Node | None = inner
+        while up is not None:
+            if k < len(mains) or skipped.get(up) == "name":
+                needed.add(up)
+            up = parents[up]
+    if not mains and not articles:
+        needed |= {n for n, why in skipped.items() if why == "name" and 2 * sizes[n] > sizes[root]}
+    gone = skipped.keys() - needed
+    for parent in {parents[n] for n in gone}:
+        parent.items = [x for x in parent.items if x not in gone]
+    return root
+
+
 def parse(page: str) -> Node:
     """The tree of a page without the elements that hold no main text."""
     root = Node("html")
-    stack, skipped, at = [root], set(), 0  # skipped elements end like all others, but their parents don't know them
+    stack, at = [root], 0
+    skipped: dict[Node, str] = {}  # why an element is left out: by its name, or for sure
     while True:
         token = _TOKEN.search(page, at)
         if text := page[at : token.start() if token else len(page)]:
             stack[-1].items.append(text)
         if not token:
-            return root
+            return _without(root, skipped)
         at = token.end()
         closing, name, rest = token.groups()
         if not name:
@@ -106,11 +157,11 @@ def parse(page: str) -> Node:
         if name in CLOSES:
             _close(stack, CLOSES[name], {"ul", "ol", "menu", "dl", "table", "select"})
         node = Node(name)
-        marks = (w for m in _MARKS.findall(rest) for w in re.split(r"[^a-z0-9]+", m.lower())) if rest else ()
-        if name in SKIPPED or (name not in ("html", "body", "article", "main") and any(w in SKIPPED_WORDS for w in marks)):
-            skipped.add(node)
-        else:
-            stack[-1].items.append(node)
+        stack[-1].items.append(node)
+        if name in SKIPPED:
+            skipped[node] = "name" if name == "form" else "sure"
+        elif rest and name not in ("html", "body", "article", "main") and (word := _mark(rest)):
+            skipped[node] = "sure" if word in DISCUSSIONS else "name"
         if name not in VOID and not rest.endswith("/"):
             stack.append(node)
 

@@ -66,6 +66,22 @@ OPEN = {
 def test_left_out_elements_without_end_tags(name):
     assert html_text.main_text(OPEN[name]) == LONG
 
+NAMED = {
+    "has a sidebar": f'<div class="content has-sidebar">{ARTICLE}<div class="left-sidebar"><p>{LONG}</div></div>',
+    "with a header": f'<div id="page" class="with-header"><div class="site-header">Site</div><div><p>{LONG}</p></div></div>',
+    "article in a widget": f'<div class="widget">{ARTICLE}</div><div class="widget">Other</div>',
+    "text in a widget": f'<div class="widget"><p>{LONG}</p></div><div class="widget">Other</div>',
+    "main in a header": f"<header><main><p>{LONG}</p></main></header>",
+    "page in a form": f"<form><div class=menu-item>A</div><div><p>{LONG}</p></div></form>",
+    "long discussion": f"{ARTICLE}<div id=comments>{f'<article><p>{LONG} {LONG}</p></article>' * 3}</div>",
+    "other attributes": f'<div data-class="header"><p>{LONG}</p></div><div class="alert">Alert</div>',
+}
+
+
+@pytest.mark.parametrize("name", NAMED)
+def test_names_of_elements(name):
+    assert html_text.main_text(f"<body>{NAMED[name]}</body>") == LONG
+
 
 @pytest.mark.parametrize("name", CASES)
 def test_made_up_pages(name):
