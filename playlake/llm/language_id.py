@@ -141,6 +141,12 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
 
 
 def drop_undetermined(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The rows of `docs` whose text has a language, with their columns unchanged."""
+    """The rows of `docs` whose text has a language, with their columns unchanged.
+
+    A model without languages can't tell any, so all texts with letters stay.
+    """
+    if not model.langs:
+        has_letters = F.udf(lambda text: _WORD.search(text or "") is not None, T.BooleanType(), useArrow=True)
+        return docs.where(has_letters(F.col(text_col)))
     marked = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(text_col).alias("text"))
     return identify_language(marked, model).where(F.col("lang_pred") != UNDETERMINED).select("row.*")

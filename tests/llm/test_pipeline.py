@@ -26,6 +26,13 @@ def test_stages_on_small_rows(spark, scratch):
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == {2, 6, 8}
 
 
+def test_documents_without_labels_stay(spark, scratch):
+    texts = {1: TEXT.format("one", "x"), 2: None, 3: "12 34 !!", 4: "Kurz.", 5: "日本語", 6: "", 7: "_"}
+    docs = spark.createDataFrame([(i, t, None, "web", 0) for i, t in texts.items()], "doc_id long, text string, lang string, source string, n_chars long")
+    left = corpus_pipeline.with_language(spark, docs, scratch)
+    assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {1, 4, 5}
+
+
 def test_stages_on_no_rows(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
