@@ -10,6 +10,10 @@ which a monotone queue keeps, so the work grows with the number of possible
 cuts. The last window of a partition is split at powers of two where that
 saves more padding than the cuts cost: such sequences need no padding.
 
+The ids are those of the tokenizers library. Most texts get them from tiktoken,
+which gives the same ones faster; texts that it would treat otherwise (with
+special tokens) or can't encode (with very long runs of white space) don't.
+
 Nothing is shuffled, and a task holds about `BLOCK` ids at a time (or those of
 its longest document).
 
@@ -21,7 +25,9 @@ pieces; other columns are ignored.
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,6 +38,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 LENGTH = 1024
 END_ID = 0
@@ -43,13 +50,36 @@ INNER_STEP = 64
 BLOCK = 1 << 19
 
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: tiktoken's pattern search gives up on runs of white space that are some hundred times longer than this.
+LONG_RUN = 10_000
+_LONG_RUN = re.compile(rf"(?<!\s)\s{{{LONG_RUN}}}")
+
+
+@lru_cache(2)
+def full_tokenizer(tokenizer_text: str) -> Tokenizer:
+    return Tokenizer.from_str(tokenizer_text)
+
+
+@lru_cache(2)
+def special_tokens(tokenizer_text: str) -> re.Pattern[str] | None:
+    """Finds the tokens that a tokenizer file adds to the byte pairs."""
+    added = [re.escape(t["content"]) for t in json.loads(tokenizer_text)["added_tokens"]]
+    return re.compile("|".join(added)) if added else None
+
+
+def encode(text: str, bpe: tiktoken.Encoding, tokenizer_text: str) -> list[int]:
+    """The ids that the tokenizer file gives for `text`."""
+    special = special_tokens(tokenizer_text)
+    if special and special.search(text) or len(text) >= LONG_RUN and _LONG_RUN.search(text):
+        return full_tokenizer(tokenizer_text).encode(text, add_special_tokens=False).ids
+    return bpe.encode_ordinary(text)
 
 
 @lru_cache(2)
-def encoder(ranks_text: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """A byte-level BPE encoder from the text of its rank file, and which ids end a sentence."""
+def encoder(ranks_text: bytes, tokenizer_text: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """A byte-level BPE encoder from the text of its rank file, and which ids (with those of added tokens) end a sentence."""
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks_text.splitlines())}
-    ends = np.zeros(max(ranks.values()) + 1, bool)
+    ends = np.zeros(max(*ranks.values(), *(t["id"] for t in json.loads(tokenizer_text)["added_tokens"])) + 1, bool)
     ends[[i for token, i in ranks.items() if token[-1:] in (b".", b"!", b"?", b"\n") or token == "。".encode()]] = True
     return tiktoken.Encoding("bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={}), ends
 
@@ -145,11 +175,12 @@ def pack_documents(
     Returns the id, start (ids of the document before the piece), length,
     doc_tokens (with the end token), sequence_id, offset (in the sequence) and
     ids (little-endian unsigned 32-bit). `ranks_path` names the tokenizer's
-    rank file, by default byte_bpe_50k.tiktoken in $TOKENIZER_DIR; the file is
-    read here and sent along with the tasks.
+    rank file, by default byte_bpe_50k.tiktoken in $TOKENIZER_DIR; it and the
+    tokenizer file beside it (.json) are read here and sent along with the tasks.
     """
-    with open(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
-        ranks = docs.sparkSession.sparkContext.broadcast(f.read())
+    ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(ranks_path, "rb") as f, open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as g:
+        files = docs.sparkSession.sparkContext.broadcast((f.read(), g.read()))
     fields = [(n, T.LongType()) for n in ("start", "length", "doc_tokens", "sequence_id", "offset")]
     source = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     schema = T.StructType([T.StructField(id_col, source.schema["id"].dataType), *(T.StructField(*f) for f in fields), T.StructField("ids", T.BinaryType())])
@@ -157,12 +188,13 @@ def pack_documents(
     arrow = pa.schema([(id_col, id_type), *((n, pa.int64()) for n, _ in fields), ("ids", pa.binary())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, ends = encoder(ranks.value)
+        ranks, tokenizer = files.value
+        bpe, ends = encoder(ranks, tokenizer)
         stream = Stream(ends, length, TaskContext.get().partitionId() << 36)
         table = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), arrow.types, strict=True)], schema=arrow)
         for batch in batches:
             for doc_id, text in zip(batch.column("id"), batch.column("text"), strict=True):
-                ids = bpe.encode_ordinary(text.as_py() or "")
+                ids = encode(text.as_py() or "", bpe, tokenizer)
                 ids.append(END_ID)
                 stream.add(doc_id.as_py(), np.array(ids, "<u4"))
                 if stream.waiting >= BLOCK and (rows := list(stream.cut(last=False))):
