@@ -17,6 +17,9 @@ have equal anchors, so only what shares an anchor needs comparing.
    sorted by their first bytes (multikey sorting, 8 bytes at a time), and blind
    tries put in order those that stay equal there. Equal strings are then
    neighbours.
+4. An anchor with very many different passages (a common line in ever new
+   surroundings) has no group of its own. Tasks take its strings one by one,
+   keep the smallest id of each, and deal them out by the strings' hashes.
 
 Defined results: null text counts as empty; texts under `LENGTH` bytes stay
 whole; rows that share an id do not shorten each other, and rows with null ids
@@ -44,6 +47,10 @@ GRAM = 20
 SHALLOW = 16
 #: Passages that a task gathers before it compares and sends them.
 HELD = 200_000
+#: Anchors with so many different passages have these compared string by string.
+KINDS = 64
+#: Passages whose strings a task compares at a time.
+SPREAD = 20_000
 #: Bytes of text that are hashed at a time.
 STEP = 1 << 19
 _CODES = mixed(np.arange(256).astype(np.uint64) + np.uint64(0x51ED270B))
@@ -179,6 +186,8 @@ def sort_strings(data: bytes, starts: np.ndarray, groups: np.ndarray) -> Iterato
 #: What is sent of each passage to compare it by its hashes, and to compare its text.
 NAMED = ("anchor", "content", "id", "check", "start", "end")
 SENT = ("anchor", "id", "check", "start", "end")
+#: What is sent of each string.
+STRING = ("anchor", "content", "id", "check", "start")
 
 
 def _packed(columns: list[np.ndarray]) -> bytes:
@@ -242,9 +251,19 @@ def _marked_passages(batches: Iterator[pa.RecordBatch], is_wanted: Callable[[dic
         yield {c: np.concatenate([h[c] for h in held]) for c in NAMED}, np.concatenate(texts)
 
 
-def _compare_in_tasks(texts: DataFrame, marks: Broadcast, buckets: int) -> DataFrame:
+def _kinds(anchor: np.ndarray, content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(where each anchor begins, the number of each passage's kind in its anchor) for passages in order of anchor and content."""
+    new = np.ones(len(anchor), bool)
+    new[1:] = anchor[1:] != anchor[:-1]
+    kind = np.cumsum(new | np.append(True, content[1:] != content[:-1])[: len(new)])
+    heads = np.flatnonzero(new)
+    return heads, kind - np.repeat(kind[heads], np.diff(heads, append=len(anchor)))
+
+
+def _compare_in_tasks(texts: DataFrame, marks: Broadcast, buckets: int, most: int) -> DataFrame:
     """Packed rows (bucket, passages, ...) of the names of marked passages, one of each kind.
 
+    `most` kinds of an anchor are enough to tell that its strings are to be compared one by one.
     Where the task has the same passage in a document with a smaller id, it is
     settled: such spans come as (id, check, spans) in rows of their own.
     """
@@ -254,6 +273,7 @@ def _compare_in_tasks(texts: DataFrame, marks: Broadcast, buckets: int) -> DataF
         for p, _ in _marked_passages(batches, lambda found: is_marked(found["anchor"], marks.value), False):
             order, later = _first_of_kind(p["anchor"], p["content"], p["id"])
             gone, left = order[later], order[~later]
+            left = left[_kinds(p["anchor"][left], p["content"][left])[1] < most]
             done = _spans(*(p[c][gone] for c in ("id", "check", "start", "end")))
             n = len(done["id"])
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(n, dtype=np.int32) % buckets), pa.nulls(n, pa.binary()), *done.values()], schema=schema)
@@ -273,7 +293,12 @@ def _place(anchor: np.ndarray, content: np.ndarray, ids: np.ndarray, buckets: in
     return anchor.view(np.uint64) >> rest << rest | mixed(content.view(np.uint64) + mixed(ids.view(np.uint64))) >> bits
 
 
-def _compare_names(table: pa.Table, buckets: int) -> pa.Table:
+def _many(anchor: np.ndarray, buckets: int) -> np.ndarray:
+    """The place that is marked for an anchor whose strings are compared one by one."""
+    return _place(anchor, anchor, np.zeros_like(anchor), buckets)
+
+
+def _compare_names(table: pa.Table, buckets: int, most: int) -> pa.Table:
     """Removed spans: those that are settled, and passages that other tasks have in a document with a smaller id.
 
     One more row has the part of the field that marks the passages whose text must be compared.
@@ -287,12 +312,13 @@ def _compare_names(table: pa.Table, buckets: int) -> pa.Table:
     gone, left = order[later], order[~later]
     # Anchors whose passages are not all the same.
     a, c = anchor[left], content[left]
-    heads = np.flatnonzero(np.concatenate([[True], a[1:] != a[:-1]]))
-    differ = np.repeat(np.maximum.reduceat(c, heads) != np.minimum.reduceat(c, heads), np.diff(heads, append=len(a)))
-    left = left[differ]
+    heads, kind = _kinds(a, c)
+    kinds = np.maximum.reduceat(kind, heads) + 1
+    left = left[np.repeat((kinds > 1) & (kinds < most), np.diff(heads, append=len(a)))]
+    places = np.concatenate([_place(anchor[left], content[left], ids[left], buckets), _many(a[heads[kinds >= most]], buckets)])
     bits = buckets.bit_length() - 1
     field = np.zeros(1 << FIELD_BITS - bits, bool)
-    field[_place(anchor[left], content[left], ids[left], buckets) << np.uint64(bits) >> np.uint64(64 - FIELD_BITS + bits)] = True
+    field[places << np.uint64(bits) >> np.uint64(64 - FIELD_BITS + bits)] = True
     spans = pa.concat_tables([done, pa.table(_spans(ids[gone], checks[gone], starts[gone], ends[gone]), schema=done.schema)])
     n = len(spans)
     return pa.table({
@@ -301,21 +327,72 @@ def _compare_names(table: pa.Table, buckets: int) -> pa.Table:
         "field": pa.array([None] * n + [packed(field)], pa.binary())})
 
 
+def _strings(p: dict[str, np.ndarray], data: np.ndarray) -> dict[str, np.ndarray]:
+    """All strings of LENGTH bytes in passages whose bytes are `data`."""
+    lengths = p["end"] - p["start"]
+    at, counts = np.cumsum(lengths) - lengths, lengths - LENGTH + 1
+    grams = _CODES[np.concatenate([data, np.zeros(64, np.uint8)])]
+    for step in (1, 2, 4, 8, 16):
+        grams = _joined(grams[:-step], grams[step:])
+    passage, places = np.repeat(np.arange(len(at)), counts), ragged(at, counts)
+    return {
+        "anchor": p["anchor"][passage], "content": _joined(grams[places], grams[places + LENGTH - 32]), "id": p["id"][passage],
+        "check": p["check"][passage], "start": p["start"][passage] + places - at[passage]}
+
+
 def _send_texts(texts: DataFrame, marks: Broadcast, buckets: int) -> DataFrame:
-    """Packed rows (bucket, passages, bytes) of the passages that `marks` names, with their text."""
+    """Packed rows (bucket, passages, bytes, ...) of the passages that `marks` names, with their text.
+
+    Strings that are compared one by one come without bytes, the first of each
+    kind in the task; the others are settled, as rows (id, check, spans).
+    """
+    schema = pa.schema([
+        ("bucket", pa.int32()), ("passages", pa.binary()), ("bytes", pa.binary()), ("id", pa.int64()), ("check", pa.int64()), ("spans", pa.binary())])
+
+    def rows_of(sent: list[tuple[int, bytes, bytes | None]]) -> pa.RecordBatch:
+        n, columns = len(sent), list(zip(*sent, strict=True)) or [(), (), ()]
+        return pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(columns, schema.types[:3], strict=True)), *(pa.nulls(n, t) for t in schema.types[3:])], schema=schema)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = lambda found: is_marked(_place(found["anchor"], found["content"], found["id"], buckets), marks.value)
+        is_many = lambda found: is_marked(_many(found["anchor"], buckets), marks.value)
+        wanted = lambda found: is_many(found) | is_marked(_place(found["anchor"], found["content"], found["id"], buckets), marks.value)
         for p, data in _marked_passages(batches, wanted, True):
             lengths = p["end"] - p["start"]
             at = np.cumsum(lengths) - lengths
-            order = np.argsort(p["anchor"])
-            rows = [(k, order[part]) for k, part in by_bucket(p["anchor"][order], buckets)]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([k for k, _ in rows], pa.int32()), pa.array([_packed([p[c][own] for c in SENT]) for _, own in rows], pa.binary()),
-                pa.array([zstandard.compress(data[ragged(at[own], lengths[own])].tobytes(), 1) for _, own in rows], pa.binary())], ["bucket", "passages", "bytes"])
-
-    return texts.mapInArrow(send, "bucket int, passages binary, bytes binary")
+            many = is_many(p)
+            order = np.flatnonzero(~many)
+            order = order[np.argsort(p["anchor"][order])]
+            yield rows_of([
+                (k, _packed([p[c][own] for c in SENT]), zstandard.compress(data[ragged(at[own], lengths[own])].tobytes(), 1))
+                for k, part in by_bucket(p["anchor"][order], buckets) for own in [order[part]]])
+            many = np.flatnonzero(many)
+            for first in range(0, len(many), SPREAD):
+                own = many[first : first + SPREAD]
+                strings = _strings({c: p[c][own] for c in SENT}, data[ragged(at[own], lengths[own])])
+                order, later = _first_of_kind(strings["anchor"], strings["content"], strings["id"])
+                gone, left = order[later], order[~later]
+                done = _spans(*(strings[c][gone] for c in ("id", "check", "start")), strings["start"][gone] + LENGTH)
+                n = len(done["id"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(n, dtype=np.int32) % buckets), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary()), *done.values()], schema=schema)
+                dealt = mixed(strings["content"][left])
+                again = np.argsort(dealt)
+                yield rows_of([(k, _packed([strings[c][left[again[part]]] for c in STRING]), None) for k, part in by_bucket(dealt[again], buckets)])
+
+    return texts.mapInArrow(send, "bucket int, passages binary, bytes binary, id long, check long, spans binary")
+
+
+def _compare_sent(table: pa.Table) -> pa.Table:
+    """Removed spans: those that are settled, and those of the passages and strings that tasks have sent."""
+    settled, single = pa.compute.is_null(table.column("passages")), pa.compute.is_null(table.column("bytes"))
+    found = [table.filter(settled).select(["id", "check", "spans"])]
+    if len(strings := table.filter(pa.compute.and_not(single, settled))):
+        anchor, content, ids, checks, starts = _unpacked(strings.column("passages"), len(STRING))
+        order, later = _first_of_kind(anchor, content, ids)
+        gone = order[later]
+        found.append(pa.table(_spans(ids[gone], checks[gone], starts[gone], starts[gone] + LENGTH), schema=found[0].schema))
+    if len(passages := table.filter(pa.compute.invert(single))):
+        found.append(_compare_texts(passages).cast(found[0].schema))
+    return pa.concat_tables(found)
 
 
 def _compare_texts(table: pa.Table) -> pa.Table:
@@ -340,14 +417,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """One row per input row: id, n_bytes, removed (start and end of each removed run of bytes) and kept (the other bytes)."""
     texts = docs.select(
         F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), F.pmod(F.xxhash64(F.coalesce(text_col, F.lit(""))), F.lit(1 << 16)).alias("check"))
-    share, buckets = docs.sparkSession.sparkContext.broadcast, bucket_count(docs)
-    named = _compare_in_tasks(texts, share(mark_repeated(texts, _anchors)), buckets)
+    share, buckets, most = docs.sparkSession.sparkContext.broadcast, bucket_count(docs), KINDS
+    named = _compare_in_tasks(texts, share(mark_repeated(texts, _anchors)), buckets, most)
     compared = stored(named.groupBy("bucket").applyInArrow(
-        lambda table: _compare_names(table, buckets), "id long, check long, spans binary, bucket int, field binary"))
+        lambda table: _compare_names(table, buckets, most), "id long, check long, spans binary, bucket int, field binary"))
     unlike = share(gathered(compared.where("field IS NOT NULL").select("bucket", "field"), buckets))
     sent = _send_texts(texts, unlike, buckets)
     spans = compared.where("field IS NULL").select("id", "check", "spans").union(
-        sent.groupBy("bucket").applyInArrow(_compare_texts, "id long, check long, spans binary"))
+        sent.groupBy("bucket").applyInArrow(_compare_sent, "id long, check long, spans binary"))
     removed = spans.groupBy("id", "check").agg(F.collect_list("spans").alias("spans"))
     met = texts.select(F.coalesce("id", F.lit(int(NO_ID))).alias("id"), "check", "text").join(removed, ["id", "check"], "left").select("id", "text", "spans")
 

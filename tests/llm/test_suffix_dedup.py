@@ -34,9 +34,10 @@ def result(rows):
     return {r.doc_id: (r.n_bytes, r.n_bytes - len(r.kept), len(r.removed) // 2, hashlib.sha256(r.kept).hexdigest()) for r in rows}
 
 
-@pytest.mark.parametrize("held", [suffix_dedup.HELD, 5])
-def test_small_rows(spark, monkeypatch, held):
+@pytest.mark.parametrize(("held", "kinds"), [(suffix_dedup.HELD, suffix_dedup.KINDS), (5, suffix_dedup.KINDS), (suffix_dedup.HELD, 2), (5, 4)])
+def test_small_rows(spark, monkeypatch, held, kinds):
     monkeypatch.setattr(suffix_dedup, "HELD", held)
+    monkeypatch.setattr(suffix_dedup, "KINDS", kinds)
     rng = random.Random(6)
     text = lambda n, kinds="abcdefghij é": "".join(rng.choices(kinds, k=n))
     shared = [text(n) for n in (49, 50, 51, 60, 90, 200)]
@@ -53,6 +54,23 @@ def test_small_rows(spark, monkeypatch, held):
     assert result(suffix_dedup.remove_repeated_passages(df).collect()) == brute_force(docs)
 
 
+def test_common_line_in_ever_new_surroundings(spark, monkeypatch):
+    rng, line = random.Random(3), "This made-up line stands in each of the documents, whatever is around it."
+    text = lambda: "".join(rng.choices("abcdefghij ", k=70))
+    docs = [(i, text() + line + text()) for i in range(2000)]
+    compare = suffix_dedup._compare_sent
+
+    def counted(table):
+        sent = table.filter(table.column("bytes").is_valid())
+        if len(sent):  # few passages wait for the others of their anchor
+            assert np.unique(suffix_dedup._unpacked(sent.column("passages"), 5)[0], return_counts=True)[1].max() <= suffix_dedup.KINDS
+        return compare(table)
+
+    monkeypatch.setattr(suffix_dedup, "_compare_sent", counted)
+    found = suffix_dedup.remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string").repartition(4)).collect()
+    assert result(found) == brute_force(docs)
+
+
 def test_repeated_and_null_ids(spark):
     long = "0123456789" * 6
     df = spark.createDataFrame([(1, long), (1, long), (None, long), (None, "q" * 60), (None, "q" * 60)], "doc_id long, text string")
