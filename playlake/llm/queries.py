@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.llm import byte_pairs, decontaminate, exact_dedup, hidden_markov, html_text, language_id, near_duplicates, packing, suffix_dedup, warc
+from playlake.llm import byte_pairs, centroids, decontaminate, exact_dedup, hidden_markov, html_text, language_id, near_duplicates, packing, suffix_dedup, warc
 from playlake.sources.lake import shared_work_dir
 from playlake.sources.tables import table_path
 
@@ -90,3 +90,8 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding among eight, with its distance to the centroid."""
+    return centroids.cluster_vectors(_table(spark, tables_dir, "embeddings"))
