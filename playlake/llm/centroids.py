@@ -3,14 +3,15 @@
 Vectors become integers, so all sums, means and distances are exact and do not
 depend on how the rows are spread over tasks.
 
-1. The vectors are put in the order of a Hilbert curve, which runs through the
-   space of their products with the starting centroids, and cut into blocks. A
-   block keeps its vectors, their sum and the smallest and largest value of each
-   component (a box). The blocks are stored once.
+1. The vectors are turned, so that their first components lie in the space of
+   the starting centroids: there, clusters differ. A Hilbert curve through these
+   components puts the vectors in order, and blocks of neighbours are stored
+   once, with their sum and their box: the smallest and largest value of each
+   turned component.
 2. In each round the box tells which centroids can be the nearest of any vector
    in the block: a centroid is out if another one is nearer to every point of
    the box. Blocks with one candidate add their stored sum; in the others, each
-   vector is compared with the candidates.
+   vector is compared with the candidates, in whole numbers.
 3. Tasks send one row of sums for each centroid, so a round moves next to no data.
 
 Defined results: vectors that are null or have another number of components, a
@@ -34,13 +35,15 @@ from pyspark.sql import functions as F
 from playlake.llm.common import stored
 
 #: Vectors of a block.
-BLOCK = 256
+BLOCK = 128
 #: The curve's dimensions, and the bits of each.
 AXES, BITS = 8, 7
 #: Components are smaller than this, so squared distances of up to 128 of them fit in 64 bits.
 LIMIT = 1 << 26
 #: With components below this, distances in doubles are exact too (for up to 128 of them), and faster.
 EXACT = 1 << 21
+#: Turned components are rounded; bounds allow for many times as much.
+ROUNDING = 1e-9
 
 
 def hilbert_order(points: np.ndarray, bits: int) -> np.ndarray:
@@ -73,27 +76,29 @@ def distances(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.stack([((vectors.astype(np.int64) - c) ** 2).sum(1) for c in centroids], 1)
 
 
+def turn(starts: np.ndarray) -> np.ndarray:
+    """A rotation (vectors @ turn) whose first components span the starting centroids."""
+    return np.linalg.qr(np.concatenate([starts.T.astype(np.float64), np.eye(starts.shape[1])], 1))[0]
+
+
 def candidates(low: np.ndarray, high: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """Numbers of the centroids that can be the nearest one of a point in the box from `low` to `high`."""
-    middle = (low + high) >> 1
-    best = centroids[((centroids - middle) ** 2).sum(1).argmin()]
+    best = centroids[((centroids - (low + high) / 2) ** 2).sum(1).argmin()]
     # |x - best|^2 - |x - c|^2 is linear in x, so it is largest in a corner. Below 0, `best` is always nearer.
-    # The sum stays within 64 bits, as x is at most LIMIT away from 0.
     slope = centroids - best
-    corner = np.where(slope > 0, high, low)
-    return np.flatnonzero((slope * (2 * corner - centroids - best)).sum(1) >= 0)
+    terms = slope * (2 * np.where(slope > 0, high, low) - centroids - best)
+    return np.flatnonzero(terms.sum(1) >= -ROUNDING * np.abs(terms).sum(1))
 
 
-def _blocks(vectors: DataFrame, dims: int, scale: int, starts: np.ndarray) -> DataFrame:
-    """Stored blocks of neighbouring vectors: ids, vectors (32-bit), low, high and sums (64-bit)."""
+def _blocks(vectors: DataFrame, dims: int, scale: int, starts: np.ndarray, turned: np.ndarray) -> DataFrame:
+    """Stored blocks of neighbouring vectors: ids, vectors (32-bit), low, high (doubles) and sums (64-bit)."""
     ids = f"`id` {dict(vectors.dtypes)['id']}"
-    directions = starts[:AXES].astype(np.float64)
-    directions /= np.maximum((directions**2).sum(1), 1)[:, None]
+    axes, reach = turned[:, : min(AXES, len(starts))], max(np.sqrt((starts.astype(np.float64) ** 2).sum(1).mean()), 1)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = _scaled(batch.column("vector").flatten().to_numpy(zero_copy_only=False), scale).reshape(-1, dims)
-            levels = ((np.clip(values @ directions.T, -1, 1) + 1) / 2 * ((1 << BITS) - 1)).astype(np.int64)
+            levels = ((np.clip(values @ axes / reach, -1, 1) + 1) / 2 * ((1 << BITS) - 1)).astype(np.int64)
             packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * dims), len(values), [None, pa.py_buffer(values.astype("<i4").tobytes())])
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(hilbert_order(levels, BITS)), packed.cast(pa.binary())], ["id", "place", "vector"])
 
@@ -104,7 +109,8 @@ def _blocks(vectors: DataFrame, dims: int, scale: int, starts: np.ndarray) -> Da
             if not rows:
                 continue
             heads = np.array(rows)
-            merged = [f.reduceat(values.astype("<i8"), heads, axis=0) for f in (np.minimum, np.maximum, np.add)]
+            boxed = values @ turned
+            merged = [np.minimum.reduceat(boxed, heads), np.maximum.reduceat(boxed, heads), np.add.reduceat(values.astype("<i8"), heads)]
             ids = pa.ListArray.from_arrays(pa.array([*rows, len(values)], pa.int32()), batch.column("id"))
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array([values[k : k + BLOCK].tobytes() for k in rows], pa.binary()), *(pa.array([x.tobytes() for x in m], pa.binary()) for m in merged)],
@@ -120,21 +126,22 @@ def _scaled(values: np.ndarray, scale: int) -> np.ndarray:
     return np.floor(values.astype(np.float64) * scale).astype(np.int64)
 
 
-def _assigned(batch: pa.RecordBatch, centroids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _assigned(batch: pa.RecordBatch, centroids: np.ndarray, turned: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each block of a batch: its candidates, its vectors, and its sum."""
+    means = centroids @ turned
     for vectors, low, high, sums in zip(*(batch.column(c) for c in ("vectors", "low", "high", "sums")), strict=True):
-        low, high, sums = (np.frombuffer(x.as_buffer(), "<i8") for x in (low, high, sums))
-        yield candidates(low, high, centroids), np.frombuffer(vectors.as_buffer(), "<i4").reshape(-1, len(low)), sums
+        near = candidates(np.frombuffer(low.as_buffer()), np.frombuffer(high.as_buffer()), means)
+        yield near, np.frombuffer(vectors.as_buffer(), "<i4").reshape(-1, centroids.shape[1]), np.frombuffer(sums.as_buffer(), "<i8")
 
 
-def _moved(blocks: DataFrame, centroids: np.ndarray) -> np.ndarray:
+def _moved(blocks: DataFrame, centroids: np.ndarray, turned: np.ndarray) -> np.ndarray:
     """The centroids after one round."""
     k, dims = centroids.shape
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, totals = np.zeros(k, np.int64), np.zeros((k, dims), np.int64)
         for batch in batches:
-            for near, vectors, sums in _assigned(batch, centroids):
+            for near, vectors, sums in _assigned(batch, centroids, turned):
                 if len(near) == 1:
                     counts[near[0]] += len(vectors)
                     totals[near[0]] += sums
@@ -153,12 +160,12 @@ def _moved(blocks: DataFrame, centroids: np.ndarray) -> np.ndarray:
     return moved
 
 
-def _nearest(blocks: DataFrame, centroids: np.ndarray, columns: str, rows_of: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch]) -> DataFrame:
+def _nearest(blocks: DataFrame, centroids: np.ndarray, turned: np.ndarray, columns: str, rows_of: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch]) -> DataFrame:
     """What `rows_of` makes of each batch of blocks, and the cluster and distance of each vector in it."""
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own, far = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for near, vectors, _ in _assigned(batch, centroids):
+            for near, vectors, _ in _assigned(batch, centroids, turned):
                 found = distances(vectors, centroids[near])
                 own.append(near[found.argmin(1)])
                 far.append(found.min(1))
@@ -189,9 +196,10 @@ def cluster_vectors(
     if not starts:
         return vectors.sparkSession.createDataFrame(
             [], f"`{id_col}` {types['id']}, cluster int, distance long, cluster_inertia long, inertia long, centroid_sha256 string")
-    blocks = _blocks(kept, dims, scale, centroids)
+    turned = turn(centroids)
+    blocks = _blocks(kept, dims, scale, centroids, turned)
     for _ in range(rounds):
-        before, centroids = centroids, _moved(blocks, centroids)
+        before, centroids = centroids, _moved(blocks, centroids, turned)
         if (before == centroids).all():  # further rounds change nothing
             break
 
@@ -202,9 +210,9 @@ def cluster_vectors(
     def rows(batch: pa.RecordBatch, own: np.ndarray, far: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([batch.column("ids").flatten(), pa.array(own, pa.int32()), pa.array(far, pa.int64())], ["id", "cluster", "distance"])
 
-    spread = dict(_nearest(blocks.drop("ids"), centroids, "cluster int, distance long", sums).groupBy("cluster").agg(F.sum("distance")).collect())
+    spread = dict(_nearest(blocks.drop("ids"), centroids, turned, "cluster int, distance long", sums).groupBy("cluster").agg(F.sum("distance")).collect())
     digests = [sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
     clusters = vectors.sparkSession.createDataFrame(
         [(c, n, sum(spread.values()), digests[c]) for c, n in spread.items()], "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
-    found = _nearest(blocks, centroids, f"id {types['id']}, cluster int, distance long", rows)
+    found = _nearest(blocks, centroids, turned, f"id {types['id']}, cluster int, distance long", rows)
     return found.join(F.broadcast(clusters), "cluster").select(F.col("id").alias(id_col), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
