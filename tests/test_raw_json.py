@@ -94,7 +94,9 @@ def test_json_scans_with_schema_and_inference(spark, scratch):
 
 
 # Deliberately malformed text; none of it is one complete JSON object.
-MALFORMED = ['{"song_id":"A","year":1}{"song_id":"B"}', '{"song_id":"A","year":1} junk', "{'song_id':'A'}", '{"duration":NaN}', "", "  ", "[]", '{"song_id":"A"']
+MALFORMED = ['{"song_id":"A","year":1}{"song_id":"B"}', '{"song_id":"A","year":1} junk', "{'song_id':'A'}", '{"duration":NaN}', "", "  ", "[]", '{"song_id":"A"',
+             '{"song_id":"A","year":1}] junk', '{"song_id":"A"}]', '{"song_id":"A"}}', '{"song_id":"A"},', '{"song_id":"A"},"B"]', '{"song_id":"A"},{"song_id":"B"}',
+             '{"song_id":"A","year":tru,"title":"x"}', '{"song_id":"A",}', '[{"song_id":"A"}']
 
 
 def test_text_that_is_not_one_object_is_flagged(spark):
@@ -103,8 +105,14 @@ def test_text_that_is_not_one_object_is_flagged(spark):
         assert r.corrupt_record == r.path and set(r[1:-1]) == {None}, r
 
 
-def test_quoted_numbers_do_not_fit(spark):
-    texts = ['{"song_id":"A","duration":"NaN"}', '{"song_id":"A","duration":"Infinity"}']
+def test_objects_with_braces_inside_are_read(spark):
+    texts = [' {"song_id":"A","title":"a}b"} ', '{"song_id":"A","more":{"x":{}},"title":"a}b"}', '{"song_id":"A","title":"a}b","more":"]"}\n']
+    for r in raw_json.parse_song_files(spark.createDataFrame([(t, t) for t in texts], "path string, content string")).collect():
+        assert (r.song_id, r.title, r.corrupt_record) == ("A", "a}b", None)
+
+
+def test_quoted_and_too_large_numbers_do_not_fit(spark):
+    texts = ['{"song_id":"A","duration":1e999}', '{"song_id":"A","duration":"NaN"}', '{"song_id":"A","duration":"Infinity"}']
     for r in raw_json.parse_song_files(spark.createDataFrame([(t, t) for t in texts], "path string, content string")).collect():
         assert (r.song_id, r.duration, r.corrupt_record) == ("A", None, r.path)
 
