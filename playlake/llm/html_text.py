@@ -44,6 +44,11 @@ SKIPPED_WORDS = frozenset(
 DISCUSSIONS = frozenset("comment comments disqus replies respond".split())
 #: Parts of names that tell what an element has or how it looks, such as has-sidebar or header-fixed, not what it is.
 LAYOUT_WORDS = frozenset("has have with without no not hide show layout page content main open closed enabled disabled on off fixed sticky visible hidden".split())
+#: Parts that leave such a name its meaning, as in share-buttons; others, as in share-prices, may make it a topic.
+FORM_WORDS = frozenset(
+    "area bar block body bottom box btn button buttons column container content desktop entry feed footer form global group icon icons inline inner item items "
+    "left link links list local main mobile module news outer page panel post posts primary right row secondary section side signup site slot "
+    "stories tools top unit web wrap wrapper articles".split())
 #: Elements that start and end a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html "
@@ -76,19 +81,20 @@ class Node:
         self.is_block = tag in BLOCKS
 
 
-def _mark(rest: str) -> str | None:
-    """The word by which an element's class, id or role says that it holds no main text."""
+def _mark(rest: str) -> tuple[str, bool] | None:
+    """The word by which an element's class, id or role says that it holds no main text, and whether the whole name says so."""
+    loose = None
     for value in _MARKS.findall(rest):
         for name in value.strip("\"'").lower().split():
             if name in SKIPPED_WORDS:
-                return name
+                return name, True
             words = [w for w in re.split(r"[^a-z0-9]+", name) if w]
             # Names such as site-header or menu-item: the word comes last or first.
-            if words and LAYOUT_WORDS.isdisjoint(words):
-                for word in (words[-1], words[0]):
-                    if word in SKIPPED_WORDS:
-                        return word
-    return None
+            if words and LAYOUT_WORDS.isdisjoint(words) and (marks := [w for w in (words[-1], words[0]) if w in SKIPPED_WORDS]):
+                if all(w in SKIPPED_WORDS or w in FORM_WORDS or w[-1].isdigit() for w in words):
+                    return marks[0], True
+                loose = loose or (marks[0], False)
+    return loose
 
 
 def _without(root: Node, skipped: dict[Node, str]) -> Node:
@@ -97,6 +103,7 @@ def _without(root: Node, skipped: dict[Node, str]) -> Node:
     These hold a main element or, if only their name or a form speaks against
     them, the longest article or (on pages without articles) most of the text
     outside of links. Discussions and elements such as nav need a main element.
+    In an article, a name that may be a topic (`loose`) doesn't count.
     """
     if not skipped:
         return root
@@ -111,11 +118,17 @@ def _without(root: Node, skipped: dict[Node, str]) -> Node:
     for k, inner in enumerate((*mains, *([max(articles, key=sizes.__getitem__)] if articles else []))):
         up: Node | None = inner
         while up is not None:
-            if k < len(mains) or skipped.get(up) == "name":
+            if k < len(mains) or skipped.get(up) != "sure":
                 needed.add(up)
             up = parents[up]
     if not mains and not articles:
-        needed |= {n for n, why in skipped.items() if why == "name" and 2 * sizes[n] > sizes[root]}
+        needed |= {n for n, why in skipped.items() if why != "sure" and 2 * sizes[n] > sizes[root]}
+    if "loose" in skipped.values():
+        inside = set(articles)
+        for node, parent in nodes:  # parents come first
+            if parent in inside:
+                inside.add(node)
+        needed |= {n for n, why in skipped.items() if why == "loose" and n in inside}
     gone = skipped.keys() - needed
     for parent in {parents[n] for n in gone}:
         parent.items = [x for x in parent.items if x not in gone]
@@ -126,7 +139,7 @@ def parse(page: str) -> Node:
     """The tree of a page without the elements that hold no main text."""
     root = Node("html")
     stack, at = [root], 0
-    skipped: dict[Node, str] = {}  # why an element is left out: by its name, or for sure
+    skipped: dict[Node, str] = {}  # why an element is left out: for sure, by its name, or by a part of it (loose)
     while True:
         token = _TOKEN.search(page, at)
         if text := page[at : token.start() if token else len(page)]:
@@ -160,8 +173,8 @@ def parse(page: str) -> Node:
         stack[-1].items.append(node)
         if name in SKIPPED:
             skipped[node] = "name" if name == "form" else "sure"
-        elif rest and name not in ("html", "body", "article", "main") and (word := _mark(rest)):
-            skipped[node] = "sure" if word in DISCUSSIONS else "name"
+        elif rest and name not in ("html", "body", "article", "main") and (mark := _mark(rest)):
+            skipped[node] = "loose" if not mark[1] else "sure" if mark[0] in DISCUSSIONS else "name"
         if name not in VOID and not rest.endswith("/"):
             stack.append(node)
 
@@ -267,7 +280,7 @@ def main_text(page: str | None) -> str:
             blocks[-1].append(x)
         elif x.tag == "br":
             blocks[-1].append(" ")
-        elif x in held or x in taken or not x.is_block or inside and (x.density >= threshold or 2 * x.link_chars <= x.chars):
+        elif x in held or x in taken or not x.is_block or inside and (whole.tag == "article" or x.density >= threshold or 2 * x.link_chars <= x.chars):
             inside = inside or x in taken
             # Around the dense parts, text between blocks counts if it is as dense.
             items = x.items if inside or not x.is_block or x.loose >= threshold and x.loose else [n for n in x.items if isinstance(n, Node) and n.is_block]

@@ -15,12 +15,12 @@ whole texts count, whatever their length; other columns stay as they are.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +31,7 @@ FIT_ROWS = 40_000
 MIN_SHARE = 1 << 19
 LONGEST = 4
 UNDETERMINED = "und"
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
 
 def grams_of(word: str) -> Iterator[str]:

@@ -22,7 +22,7 @@ CASES = {
     "open paragraphs": (f"<main><p>{TEXT}<p>two<br>lines<ul><li>one<li>two</ul></main>", f"{TEXT.strip()}\n\ntwo lines\n\none\n\ntwo"),
     "cut off": (f"<article><p>{TEXT}</p><p>more <a href='x", f"{TEXT.strip()}\n\nmore"),
     "link list": (
-        f"<article><p>{TEXT}</p><p>{TEXT}</p><ul><li><a href=1>One</a></li><li><a href=2>Two</a></li><li><a href=3>Three</a></li></ul></article>",
+        f"<div><p>{TEXT}</p><p>{TEXT}</p><ul><li><a href=1>One</a></li><li><a href=2>Two</a></li><li><a href=3>Three</a></li></ul></div>",
         f"{TEXT.strip()}\n\n{TEXT.strip()}"),
     "references": ("<p>a&nbsp;&amp;&#233;&eacute; &copy</p>", "a &éé ©"),
 }
@@ -83,6 +83,25 @@ def test_names_of_elements(name):
     assert html_text.main_text(f"<body>{NAMED[name]}</body>") == LONG
 
 
+TOPICS = {
+    "related work": f'<section id="related-work"><h2>Related work</h2><p>{LONG}</p></section>',
+    "social science": f'<div class="social-science"><p>{ITEM}</p></div>',
+    "menu planning": f'<section class="menu-planning"><p>{ITEM}</p><p>{ITEM}</p></section>',
+    "share prices": '<table class="share-prices"><tr><td>1999</td><td>7</td></tr></table>',
+    "one link": '<p><a href="/x">A paragraph that is one link</a></p>',
+    "byline": '<p>By <a href="/ann">Ann Writer</a></p>',
+    "sources": '<h2>Sources</h2><ul><li><a href=1>First source</a></li><li><a href=2>Second source</a></li></ul>',
+}
+NO_TEXT = '<div class="share-buttons"><a href=1>Post</a></div><nav><a href=2>Next</a></nav><div class="ad-slot-2">Buy</div><section class="comments"><p>Reader</p></section>'
+
+
+@pytest.mark.parametrize("name", TOPICS)
+def test_articles_keep_topics_and_links(name):
+    inner = f"<p>{LONG}</p>{TOPICS[name]}<p>{LONG}</p>"
+    want = [re.sub("<[^>]*>", "", b).strip() for b in re.split(r"</?(?:h2|p|section|div|ul|li|table|tr|td)[^>]*>", inner)]
+    assert html_text.main_text(f"<body>{MENU}<article>{inner}{NO_TEXT}</article>{MENU}</body>") == "\n\n".join(b for b in want if b)
+
+
 @pytest.mark.parametrize("name", CASES)
 def test_made_up_pages(name):
     page, want = CASES[name]
