@@ -2,10 +2,8 @@
 
 The model holds the log frequency of words per language. A word that it does
 not know is covered from left to right by the longest character n-grams that
-it knows, and scored by theirs. It is fitted on labelled rows: their number is
-bounded by `FIT_ROWS` (a hash of the id picks them), and only words and
-n-grams with at least one in `MIN_SHARE` of the occurrences are kept, so the
-model has a fixed largest size.
+it knows, and scored by theirs. It is fitted on labelled rows, whose number is
+bounded by `FIT_ROWS` (a hash of the id picks them), and so is the model's size.
 
 Defined results: null text and text without letters give `und` with score 0;
 rows whose label is null are not learned from; without any labelled rows all
@@ -28,9 +26,10 @@ from pyspark.sql import types as T
 from playlake.llm.common import with_fields
 
 FIT_ROWS = 40_000
-MIN_SHARE = 1 << 19
 LONGEST = 4
 UNDETERMINED = "und"
+#: Texts of which the model knows a smaller share of letters are in none of its languages.
+KNOWN_SHARE = 0.5
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
 
@@ -47,41 +46,45 @@ class LanguageModel:
 
     def __init__(self, langs: list[str], words: dict[str, int], grams: dict[str, int], word_logs: np.ndarray, gram_logs: np.ndarray):
         self.langs, self.words, self.grams, self.word_logs, self.gram_logs = langs, words, grams, word_logs, gram_logs
-        self.seen: dict[str, tuple[int, ...]] = {}
+        self.seen: dict[str, tuple[tuple[int, ...], int]] = {}
 
-    def cover(self, word: str) -> tuple[int, ...]:
-        """The known n-grams that cover an unknown word, the longest first; characters that are in none are left out."""
-        marked, at, found = f"<{word}>", 0, []
+    def cover(self, word: str) -> tuple[tuple[int, ...], int]:
+        """The known n-grams that cover an unknown word, the longest first, and how many of its letters are in ones of two or more characters."""
+        marked, at, found, letters = f"<{word}>", 0, [], 0
         while at < len(marked):
             for n in range(min(LONGEST, len(marked) - at), 0, -1):
                 if (k := self.grams.get(marked[at : at + n])) is not None:
                     found.append(k)
+                    letters += (min(at + n, len(marked) - 1) - max(at, 1)) * (n > 1)
                     at += n
                     break
             else:
                 at += 1
         if len(self.seen) > 300_000:
             self.seen.clear()
-        self.seen[word] = tuple(found)
+        self.seen[word] = tuple(found), letters
         return self.seen[word]
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """(language, its probability against the others by the mean score of a word)."""
+    def predict(self, text: str | None) -> tuple[str, float, float]:
+        """(language, its probability against the others by the mean score of a word, share of letters that the model knows)."""
         words = _WORD.findall((text or "").lower())
         if not words or not self.langs:
-            return UNDETERMINED, 0.0
-        known, covers = [], []
+            return UNDETERMINED, 0.0, 0.0
+        known, covers, letters = [], [], 0
         for word in words:
             k = self.words.get(word)
             if k is not None:
                 known.append(k)
+                letters += len(word)
             else:
-                covers.extend(self.seen.get(word) or self.cover(word))
+                grams, inside = self.seen.get(word) or self.cover(word)
+                covers.extend(grams)
+                letters += inside
         total = self.word_logs[known].sum(0) + self.gram_logs[covers].sum(0)
         mean = total / np.sqrt(len(words))
         odds = np.exp(mean - mean.max())
         best = int(total.argmax())
-        return self.langs[best], float(odds[best] / odds.sum())
+        return self.langs[best], float(odds[best] / odds.sum()), letters / sum(map(len, words))
 
 
 def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -105,9 +108,7 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
                     "kind": [kind] * len(counts), "lang": [lang] * len(counts), "item": list(counts), "n": pa.array(counts.values(), pa.int64())})
 
     counts = picked.mapInArrow(count, "kind string, lang string, item string, n long").groupBy("kind", "lang", "item").agg(F.sum("n").alias("n"))
-    totals = counts.groupBy(F.col("kind").alias("k")).agg(F.sum("n").alias("total"))
-    kept = counts.join(F.broadcast(totals), F.col("kind") == F.col("k")).where(F.col("n") * MIN_SHARE >= F.col("total")).select("kind", "lang", "item", "n")
-    table = kept.toArrow().sort_by([("kind", "ascending"), ("item", "ascending"), ("lang", "ascending")])
+    table = counts.toArrow().sort_by([("kind", "ascending"), ("item", "ascending"), ("lang", "ascending")])
     langs = sorted(set(table.column("lang").to_pylist()))
     at = {lang: k for k, lang in enumerate(langs)}
 
@@ -124,8 +125,11 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """`docs` with lang_pred and score (0 to 1) added, in place of columns of these names."""
-    others = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    """`docs` with lang_pred, score and known (0 to 1) added, in place of columns of these names.
+
+    `known` is the share of a text's letters in words or n-grams that the model knows.
+    """
+    others = [c for c in docs.columns if c not in ("lang_pred", "score", "known")]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,20 +137,20 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
         for batch in batches:
             found = [own.predict(t.as_py()) for t in batch.column(text_col)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
-                [*batch.schema.names, "lang_pred", "score"])
+                [*batch.columns, *(pa.array([x[k] for x in found], t) for k, t in enumerate((pa.string(), pa.float64(), pa.float64())))],
+                [*batch.schema.names, "lang_pred", "score", "known"])
 
     rest = docs.select(*others)
-    return rest.mapInArrow(predict, with_fields(rest, ("lang_pred", T.StringType()), ("score", T.DoubleType())))
+    return rest.mapInArrow(predict, with_fields(rest, ("lang_pred", T.StringType()), ("score", T.DoubleType()), ("known", T.DoubleType())))
 
 
 def drop_undetermined(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The rows of `docs` whose text has a language, with their columns unchanged.
+    """The rows of `docs` whose text is in one of the model's languages, with their columns unchanged.
 
-    A model without languages can't tell any, so all texts with letters stay.
+    Texts without letters go, and those of which the model knows less than
+    `KNOWN_SHARE`. Without any languages to tell apart, all texts with letters stay.
     """
     if not model.langs:
-        has_letters = F.udf(lambda text: _WORD.search(text or "") is not None, T.BooleanType(), useArrow=True)
-        return docs.where(has_letters(F.col(text_col)))
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     marked = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(text_col).alias("text"))
-    return identify_language(marked, model).where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    return identify_language(marked, model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("known") >= KNOWN_SHARE)).select("row.*")
