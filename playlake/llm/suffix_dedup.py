@@ -11,9 +11,9 @@ have equal anchors, so only what shares an anchor needs comparing.
 2. Tasks name the passages around marked anchors by hashes, compare them and
    send one of each kind on to meet those of other tasks. A passage that very
    many documents share so becomes one row for each task.
-3. Where passages with the same anchor differ, the first document of each kind
-   is marked in a second bit field, and only these passages are read again and
-   sent as text. The deep-shallow method sorts them: all their suffixes are
+3. Where passages with the same anchor differ, but agree next to it, the first
+   document of each kind is marked in a second bit field, and only these passages
+   are read again and sent as text. The deep-shallow method sorts them: all their suffixes are
    sorted by their first bytes (multikey sorting, 8 bytes at a time), and blind
    tries put in order those that stay equal there. Equal strings are then
    neighbours.
@@ -44,6 +44,7 @@ from playlake.llm.marks import FIELD_BITS, bucket_count, by_bucket, gathered, is
 
 LENGTH = 50
 GRAM = 20
+SIDE = (LENGTH - GRAM) // 2
 SHALLOW = 16
 #: Passages that a task gathers before it compares and sends them.
 HELD = 200_000
@@ -70,8 +71,10 @@ def find_passages(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray
     """Cuts the texts into overlapping passages of 50 to 80 bytes, so that every string of 50 bytes is in one.
 
     The strings of a passage have the same anchor. Returns for each passage its
-    document (doc), first byte (start), end, anchor (a hash) and a hash of all
-    of it with the anchor's place (content).
+    document (doc), first byte (start), end, anchor (a hash), a hash of all of
+    it with the anchor's place (content) and a byte each for the nearest bytes
+    before and after the anchor (sides). A string reaches at least `SIDE` bytes
+    to one side of its anchor, so passages that share one agree in that byte.
     """
     n = len(data)
     h1 = _CODES[np.concatenate([data, np.zeros(64, np.uint8)])]
@@ -95,8 +98,12 @@ def find_passages(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray
     h32 = _joined(h16[:-16], h16[16:])
     whole = _joined(_joined(h32[start], h32[(start + end - 32) // 2]), _joined(h32[end - 32], ((end - start) * 128 + at - start).astype(np.uint64)))
     doc = np.searchsorted(offsets, start, "right") - 1
-    # Anchors have small hashes, so these are mixed again to spread over all values.
-    return {"doc": doc, "start": start - offsets[doc], "end": end - offsets[doc], "anchor": mixed(gram[at]), "content": whole, "at": start}
+    before = np.where(at - start >= SIDE, _joined(h8[np.maximum(at - SIDE, 0)], h8[np.maximum(at - 8, 0)]) % np.uint64(255) + np.uint64(1), 0)
+    after = np.where(end - at - GRAM >= SIDE, _joined(h8[at + GRAM], h8[at + GRAM + SIDE - 8]) % np.uint64(255) + np.uint64(1), 0)
+    # Anchors have small hashes, so these are mixed again to spread over all values. Bytes that hashes can do without are left empty, and so take no room.
+    return {
+        "doc": doc, "start": start - offsets[doc], "end": end - offsets[doc], "anchor": mixed(gram[at]) & ~np.uint64(0xFFFF), "content": whole >> np.uint64(8),
+        "at": start, "sides": (before + 256 * after).astype(np.int64)}
 
 
 def _anchors(columns: Iterator[pa.Array]) -> Iterator[np.ndarray]:
@@ -184,7 +191,7 @@ def sort_strings(data: bytes, starts: np.ndarray, groups: np.ndarray) -> Iterato
 
 
 #: What is sent of each passage to compare it by its hashes, and to compare its text.
-NAMED = ("anchor", "content", "id", "check", "start", "end")
+NAMED = ("anchor", "content", "id", "check", "start", "end", "sides")
 SENT = ("anchor", "id", "check", "start", "end")
 #: What is sent of each string.
 STRING = ("anchor", "content", "id", "check", "start")
@@ -298,6 +305,15 @@ def _many(anchor: np.ndarray, buckets: int) -> np.ndarray:
     return _place(anchor, anchor, np.zeros_like(anchor), buckets)
 
 
+def _has_partner(anchor: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """Whether another passage with the same anchor agrees in a side; the passages are in order of anchors."""
+    found, group = np.zeros(len(anchor), bool), np.cumsum(np.diff(anchor, prepend=0) != 0)
+    for side in (sides & 255, sides >> 8):
+        _, kind, times = np.unique(group * 256 + side, return_inverse=True, return_counts=True)
+        found |= (times[kind] > 1) & (side > 0)
+    return found
+
+
 def _compare_names(table: pa.Table, buckets: int, most: int) -> pa.Table:
     """Removed spans: those that are settled, and passages that other tasks have in a document with a smaller id.
 
@@ -307,14 +323,14 @@ def _compare_names(table: pa.Table, buckets: int, most: int) -> pa.Table:
     done, sent = table.filter(empty).select(["id", "check", "spans"]), table.filter(pa.compute.invert(empty))
     if not len(sent):
         return done.append_column("bucket", pa.nulls(len(done), pa.int32())).append_column("field", pa.nulls(len(done), pa.binary()))
-    anchor, content, ids, checks, starts, ends = _unpacked(sent.column("passages"), len(NAMED))
+    anchor, content, ids, checks, starts, ends, sides = _unpacked(sent.column("passages"), len(NAMED))
     order, later = _first_of_kind(anchor, content, ids)
     gone, left = order[later], order[~later]
     # Anchors whose passages are not all the same.
     a, c = anchor[left], content[left]
     heads, kind = _kinds(a, c)
     kinds = np.maximum.reduceat(kind, heads) + 1
-    left = left[np.repeat((kinds > 1) & (kinds < most), np.diff(heads, append=len(a)))]
+    left = left[np.repeat((kinds > 1) & (kinds < most), np.diff(heads, append=len(a))) & _has_partner(a, sides[left])]
     places = np.concatenate([_place(anchor[left], content[left], ids[left], buckets), _many(a[heads[kinds >= most]], buckets)])
     bits = buckets.bit_length() - 1
     field = np.zeros(1 << FIELD_BITS - bits, bool)
