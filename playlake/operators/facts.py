@@ -23,6 +23,20 @@ def assign_songplay_id(matched: DataFrame, column: str = "songplay_id") -> DataF
     return matched.sortWithinPartitions(*matched.columns).select(F.monotonically_increasing_id().alias(column), *matched.columns)
 
 
+def fact_columns(matched: DataFrame) -> DataFrame:
+    """The fact's columns, without the id, of plays with the song_id and artist_id of a record."""
+    return matched.select(
+        epoch_ms_to_timestamp("ts").alias("start_time"),
+        F.col("userId").alias("user_id"),
+        "level",
+        "song_id",
+        "artist_id",
+        F.col("sessionId").alias("session_id"),
+        "location",
+        F.col("userAgent").alias("user_agent"),
+    )
+
+
 def songplay_rows(
     plays: DataFrame,
     catalog: DataFrame,
@@ -34,16 +48,7 @@ def songplay_rows(
         ("ts", "userId", "level", "sessionId", "location", "userAgent"),
         rows_per_salt,
     )
-    return matched.select(
-        epoch_ms_to_timestamp("ts").alias("start_time"),
-        F.col("userId").alias("user_id"),
-        "level",
-        "song_id",
-        "artist_id",
-        F.col("sessionId").alias("session_id"),
-        "location",
-        F.col("userAgent").alias("user_agent"),
-    )
+    return fact_columns(matched)
 
 
 def fact_songplays(

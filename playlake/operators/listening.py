@@ -1,10 +1,11 @@
-"""What is listened to: sessions, and the most played songs of each month."""
+"""What is listened to: sessions, the most played songs of each month, and how completely days have come in."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlake.functions.timeparts import MS_PER_DAY, utc_date
 from playlake.operators.skew import ROWS_PER_SALT, salted_join
 
 
@@ -39,3 +40,17 @@ def top_songs_by_month(stored_songplays: DataFrame, catalog: DataFrame, n: int =
     top = plays.withColumn("rank", F.rank().over(in_month)).where(F.col("rank") <= n)
     titles = catalog.groupBy("song_id").agg(F.min("title").alias("title"))
     return top.join(titles, "song_id", "left").select("year", "month", "rank", "song_id", "title", "plays")
+
+
+def day_completeness(plays: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Per UTC day with a play: its plays, those that were there when the day ended, and when the last one came in.
+
+    `arrivals` has (event_id, arrived_at); the first arrival of an event counts,
+    and copies of an event are one play. Plays that never arrived count in `plays` only.
+    """
+    once = plays.where("ts IS NOT NULL").groupBy("event_id").agg(F.min("ts").alias("ts"))
+    first = arrivals.groupBy("event_id").agg(F.min("arrived_at").alias("arrived_at"))
+    day = F.floor(F.col("ts") / MS_PER_DAY)
+    in_time = F.unix_micros("arrived_at") < (day + 1) * MS_PER_DAY * 1000
+    return once.join(first, "event_id", "left").groupBy(utc_date("ts").alias("day")).agg(
+        F.count("*").alias("plays"), F.count_if(in_time).alias("plays_at_midnight"), F.max("arrived_at").alias("complete_at"))

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from playlake.functions import timeparts
 from playlake.operators import dimensions as dims
-from playlake.operators import facts, listening, ordering, plays
+from playlake.operators import as_of, facts, listening, ordering, plays, reach, spelled
 from playlake.operators.skew import hot_keys
-from playlake.plans import builds, key_checks, reports, updates
+from playlake.plans import builds, comparisons, key_checks, reports, updates
 from playlake.schemas import LOG_EVENT, SONG_RECORD
 from playlake.sources import lake, raw_json, tables
 
@@ -757,3 +757,95 @@ def star_update(spark: SparkSession, folder: str) -> DataFrame:
         spark, tables.log_lines(spark, folder), tables.song_files(spark, folder), root, update)
     return updates.star_update(
         spark, events.select(*new_events.columns), catalog, new_events, new_catalog, root, [built], update)
+
+
+_ONE_PER_TABLE = {
+    "songs": DIM_SONGS_SQL, "artists": DIM_ARTISTS_SQL, "users": DIM_USERS_SQL, "time": DIM_TIME_SQL,
+    "songplays": """SELECT p.ts, p.userId, p.level, r.song_id, r.artist_id, p.sessionId, p.location, p.userAgent
+                    FROM listen_events p JOIN song_records r ON p.artist = r.artist_name AND p.song = r.title WHERE p.page = 'NextSong'"""}
+COMPARE_RUNS_SQL = f"WITH other_records AS ({LOAD_SONG_FILES_SQL})" + "UNION ALL".join(
+    f"""
+SELECT '{name}' AS table_name, (SELECT count(*) FROM (({a}) INTERSECT ALL ({b}))) AS in_both,
+       (SELECT count(*) FROM (({a}) EXCEPT ALL ({b}))) AS only_first, (SELECT count(*) FROM (({b}) EXCEPT ALL ({a}))) AS only_second
+""" for name, a in _ONE_PER_TABLE.items() for b in [a.replace("song_records", "other_records")])
+
+
+def compare_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a star from the catalog records and one from the catalog files, and count the rows that differ."""
+    root = lake.shared_work_dir(spark)
+    events, files = _events(spark, folder), raw_json.records_only(load_song_files(spark, folder), SONG_RECORD)
+    for run_id, catalog in zip(RUN_IDS, (_catalog(spark, folder), files), strict=True):
+        lake.write_run_tables(builds.catalog_tables(catalog) | builds.activity_tables(events, catalog), root, run_id)
+    return comparisons.compare_runs(spark, root, *RUN_IDS)
+
+
+# ---------------------------------------------------------------- listeners and artists over time
+
+LEVEL_AT_PLAY_SQL = f"""
+WITH p AS (SELECT * FROM ({LOAD_LOG_LINES_SQL}) WHERE page = 'NextSong'),
+seen AS (SELECT userId, ts, max_by(level, event_id) AS level FROM listen_events
+         WHERE level IS NOT NULL AND ts IS NOT NULL AND userId != '' GROUP BY ALL)
+SELECT p.file_path, p.line_no, p.event_id, p.userId AS user_id, make_timestamp(p.ts * 1000) AS start_time, p.level,
+       s.level AS level_then, make_timestamp(s.ts * 1000) AS level_seen_at
+FROM p ASOF LEFT JOIN seen s ON p.userId = s.userId AND p.ts >= s.ts
+"""
+
+
+def level_at_play(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays of the raw log lines with the level that the main log last showed for their listener."""
+    rows = plays.filter_plays(load_log_lines(spark, folder)).select("file_path", "line_no", "event_id", "userId", "ts", "level")
+    seen = _events(spark, folder).where("level IS NOT NULL AND userId != ''").select(
+        "userId", "ts", F.col("event_id").alias("seen_id"), F.col("level").alias("level_then"), F.timestamp_millis("ts").alias("level_seen_at"))
+    found = as_of.as_of_join(rows, seen, "userId", "ts", "seen_id")
+    return found.select(
+        "file_path", "line_no", "event_id", F.col("userId").alias("user_id"), F.timestamp_millis("ts").alias("start_time"), "level", "level_then", "level_seen_at")
+
+
+USERS_HISTORY_SQL = """
+WITH once AS (
+    SELECT userId, ts, firstName, lastName, gender, level FROM listen_events WHERE page = 'NextSong' AND ts IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY userId, ts ORDER BY sessionId DESC, itemInSession DESC, firstName NULLS FIRST,
+                               lastName NULLS FIRST, gender NULLS FIRST, level NULLS FIRST) = 1),
+starts AS (
+    SELECT * FROM once WINDOW w AS (PARTITION BY userId ORDER BY ts)
+    QUALIFY lag(ts) OVER w IS NULL OR lag(row(firstName, lastName, gender, level)) OVER w IS DISTINCT FROM row(firstName, lastName, gender, level))
+SELECT userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level, make_timestamp(ts * 1000) AS valid_from,
+       make_timestamp(lead(ts) OVER (PARTITION BY userId ORDER BY ts) * 1000) AS valid_to
+FROM starts
+"""
+
+
+def users_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which a listener's name, gender and level stayed the same."""
+    last_of = F.min(F.struct(-F.col("sessionId"), -F.col("itemInSession"), "firstName", "lastName", "gender", "level"))
+    once = _plays(spark, folder).where("ts IS NOT NULL").groupBy("userId", "ts").agg(last_of.alias("r")).select("userId", "ts", "r.*")
+    found = as_of.periods(once, "userId", "ts", ["firstName", "lastName", "gender", "level"])
+    return found.select(
+        F.col("userId").alias("user_id"), F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"), "gender", "level",
+        F.timestamp_millis("valid_from").alias("valid_from"), F.timestamp_millis("valid_to").alias("valid_to"))
+
+
+DAY_COMPLETENESS_SQL = """
+SELECT CAST(p.at AS DATE) AS day, count(*) AS plays, count(*) FILTER (WHERE a.at < CAST(p.at AS DATE) + INTERVAL 1 DAY) AS plays_at_midnight,
+       max(a.at) AS complete_at
+FROM (SELECT event_id, make_timestamp(min(ts) * 1000) AS at FROM listen_events WHERE page = 'NextSong' AND ts IS NOT NULL GROUP BY 1) p
+LEFT JOIN (SELECT event_id, min(arrived_at) AT TIME ZONE 'UTC' AS at FROM event_arrivals GROUP BY 1) a USING (event_id)
+GROUP BY 1
+"""
+
+
+def day_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each day's plays were there at midnight, and when the last one came in."""
+    return listening.day_completeness(_plays(spark, folder), tables.event_arrivals(spark, folder))
+
+
+def artist_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct listeners of each artist by month and so far, from stored monthly summaries."""
+    path = lake.shared_work_dir(spark) + "/listeners"
+    reach.monthly_listeners(_plays(spark, folder), _catalog(spark, folder)).write.parquet(path)
+    return reach.artist_reach(spark.read.parquet(path))
+
+
+def suggest_catalog_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest catalog songs of plays that match none exactly, up to two edits away."""
+    return spelled.suggest_catalog_matches(unmatched_plays(spark, folder), _catalog(spark, folder))

@@ -35,11 +35,15 @@ SONG_RECORD = _struct(
 LOG_LINE = _struct(("file_path", _S), ("line_no", _L), ("line", _S))
 SONG_FILE = _struct(("path", _S), ("modified_at", T.TimestampType()), ("content", _S))
 
+# When each copy of a log event came in.
+EVENT_ARRIVAL = _struct(("event_id", _L), ("arrived_at", T.TimestampType()))
+
 INPUTS: dict[str, T.StructType] = {
     "listen_events": LOG_EVENT,
     "song_records": SONG_RECORD,
     "log_lines": LOG_LINE,
     "song_files": SONG_FILE,
+    "event_arrivals": EVENT_ARRIVAL,
 }
 
 CORRUPT_COLUMN = "corrupt_record"

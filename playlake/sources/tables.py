@@ -12,7 +12,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one landed table (`listen_events`, `song_records`, `log_lines`, `song_files`).
+    """Read one landed table (`listen_events`, `song_records`, `log_lines`, `song_files`, `event_arrivals`).
 
     The explicit schema skips inference; Catalyst still prunes unused columns
     and pushes filters into the Parquet scan.
@@ -34,3 +34,7 @@ def log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def song_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "song_files")
+
+
+def event_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return read_input(spark, folder, "event_arrivals")

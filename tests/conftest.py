@@ -18,7 +18,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ("listen_events", "log_lines", "song_records", "song_files")
+TABLES = ("listen_events", "log_lines", "song_records", "song_files", "event_arrivals")
 
 
 def data_dir(scale: str) -> str:
