@@ -638,11 +638,9 @@ def stored_listening_report(spark: SparkSession, folder: str) -> DataFrame:
 def read_run_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Open run R1's stored songplays table (another run stored beside it is not mixed in)."""
     root = lake.shared_work_dir(spark)
-    r1, r2 = RUN_IDS
-    events, catalog = _events(spark, folder), _catalog(spark, folder)
-    for run_id in (r1, r2):
-        lake.write_run_tables(builds.catalog_tables(catalog) | builds.activity_tables(events, catalog), root, run_id)
-    return builds.read_run(spark, root, r1, ("songplays",))["songplays"]
+    for run_id in RUN_IDS:
+        lake.write_run_table(_fact(spark, folder), root, "songplays", run_id)
+    return builds.read_run(spark, root, RUN_IDS[0], ("songplays",))["songplays"]
 
 
 # ---------------------------------------------------------------- analytics over the star
