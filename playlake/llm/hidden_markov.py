@@ -2,15 +2,18 @@
 
 Tokens are words between ASCII white space, A-Z counting as a-z, and one end
 token for each text. Word counts cover all training texts. The model's latent
-states emit symbols: the most frequent words (each with at least one in
-`SYMBOL_SHARE` of all occurrences, so their number is bounded) have a symbol
-of their own, all others share one, and inside it a word's probability follows
-its count. Each round of Baum-Welch goes over all training texts: tasks sum
-the expected counts of what they read, and Spark adds them up.
+states emit symbols. Words with at least one in `COUNT_SHARE` of all occurrences
+have a symbol of their own, and the tasks know their counts. Rarer ones are dealt to
+`SHARED` symbols by their hashes; inside such a symbol, a word's probability
+follows its count, which a join finds, as the vocabulary grows with the corpus.
+
+Each round of Baum-Welch goes over all training texts: tasks sum the expected
+counts of what they read, and Spark adds them up. Long texts are cut into runs
+of `RUN` tokens, which bounds the memory. The runs' transfer matrices tell what
+the states are at the cuts, so the counts are those of whole texts.
 
 A text's score is the scaled forward recursion over its whole sequence, plus
-the parts of its rarer words. Words beyond the most frequent ones get their
-counts by a join, as the vocabulary grows with the corpus.
+the parts of its rarer words.
 
 Defined results: null text counts as empty and has only its end token; words
 never seen have the probability of a count of 0.1; without training texts all
@@ -31,24 +34,26 @@ from pyspark.sql import functions as F
 from playlake.llm.common import WordHasher, not_white_space, slices, stored
 
 STATES, ROUNDS = 8, 6
-SYMBOL_SHARE = 1 << 14
-#: Words with at least one in so many of all occurrences are sent to the tasks with their counts.
+#: Words with at least one in so many of all occurrences are sent to the tasks with their counts, and have their own symbols.
 COUNT_SHARE = 1 << 21
-#: Training goes over texts in runs of so many tokens, which bounds its memory; scores use whole texts.
-RUN = 256
+#: Symbols of the other words, a power of two.
+SHARED = 1 << 12
+RUN = 1024
+#: Tokens that a task trains on at a time (or those of its longest text).
+HELD = 1 << 19
 END = np.uint64(1)
 SMALL = 0.1
 
 
 class Counts(NamedTuple):
-    """Word counts of the training texts: sums, and the most frequent words sorted by hash."""
+    """Word counts of the training texts: sums, the most frequent words sorted by hash, and what the shared symbols hold."""
 
     total: int
     distinct: int
     names: np.ndarray
     times: np.ndarray
-    symbols: np.ndarray
-    symbol_times: np.ndarray
+    shared_times: np.ndarray
+    shared_words: np.ndarray
 
     @property
     def unit(self) -> float:
@@ -56,9 +61,13 @@ class Counts(NamedTuple):
         return self.total + SMALL * (self.distinct + 1)
 
     @property
-    def shared_unit(self) -> float:
-        """The same among the words that share a symbol."""
-        return self.total - self.symbol_times[1:].sum() + SMALL * (self.distinct - len(self.symbol_times) + 2)
+    def shared_units(self) -> np.ndarray:
+        """The same among the words of each shared symbol."""
+        return self.shared_times + SMALL * (self.shared_words + 1)
+
+    @property
+    def symbol_times(self) -> np.ndarray:
+        return np.concatenate([self.shared_times, self.times])
 
 
 class Model(NamedTuple):
@@ -93,22 +102,22 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 def summarise_counts(counts: DataFrame) -> Counts:
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.where(F.col("n") * COUNT_SHARE >= total).toArrow()
+    is_frequent = F.col("n") * COUNT_SHARE >= total
+    top = counts.where(is_frequent).toArrow()
     names, times = top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()
     order = np.argsort(names)
-    names, times = names[order], times[order]
-    own = np.flatnonzero(times * SYMBOL_SHARE >= total)
-    symbols = np.zeros(len(names), np.uint16)
-    symbols[own] = np.arange(1, len(own) + 1)
-    return Counts(total, distinct, names, times, symbols, np.concatenate([[total - times[own].sum()], times[own]]))
+    shared = np.zeros((2, SHARED), np.int64)
+    for symbol, n, words in counts.where(~is_frequent).groupBy(F.pmod("word", F.lit(SHARED))).agg(F.sum("n"), F.count("*")).toLocalIterator():
+        shared[:, symbol] = n, words
+    return Counts(total, distinct, names[order], times[order], *shared)
 
 
 def _encoded(docs: DataFrame, shared) -> DataFrame:
-    """Each text's symbols, the sums over its frequent words, and its other words."""
+    """Each text's symbols, the sums over its frequent words and over its other words' symbols, and these other words."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, counts = WordHasher(not_white_space()), shared.value
-        logs = np.log10(counts.times + SMALL)
+        logs, units = np.log10(counts.times + SMALL), np.log10(counts.shared_units)
         for batch in batches:
             for first, end, data, offsets in slices(batch.column("text")):
                 words, ends = hasher(data, offsets)
@@ -116,58 +125,113 @@ def _encoded(docs: DataFrame, shared) -> DataFrame:
                 ends = ends + np.arange(len(ends))
                 at = np.minimum(np.searchsorted(counts.names, words), max(len(counts.names) - 1, 0))
                 known = counts.names[at] == words if len(counts.names) else np.zeros(len(words), bool)
-                symbols = np.where(known, counts.symbols[at], 0).astype(np.uint16) if len(counts.names) else np.zeros(len(words), np.uint16)
+                place = (words % np.uint64(SHARED)).astype(np.int64)
+                symbols = np.where(known, at + SHARED, place).astype(np.uint32)
                 log = np.where(known, logs[at], 0.0) if len(counts.names) else np.zeros(len(words))
                 sums = lambda x: np.add.reduceat(x, ends[:-1])
                 cut = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
                 others = [words[a:b][~known[a:b]].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
                 part = batch.slice(first, end - first)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), part.column("id"), part.column("train"), np.diff(ends), sums((symbols == 0).astype(np.int64)),
-                     sums(known.astype(np.int64)), sums(log), sums(np.where(symbols == 0, log, 0.0)), cut(symbols), pa.array(others, pa.binary())],
-                    ["row", "id", "train", "n_tokens", "n_shared", "n_known", "log_sum", "shared_log_sum", "symbols", "others"])
+                    [part.column("row"), part.column("id"), part.column("train"), np.diff(ends),
+                     sums(known.astype(np.int64)), sums(log), sums(np.where(known, 0.0, units[place])), cut(symbols), pa.array(others, pa.binary())],
+                    ["row", "id", "train", "n_tokens", "n_known", "log_sum", "shared_units", "symbols", "others"])
 
     id_type = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(encode, (
-        f"row long, id {id_type}, train boolean, n_tokens long, n_shared long, n_known long, log_sum double, shared_log_sum double, "
+        f"row long, id {id_type}, train boolean, n_tokens long, n_known long, log_sum double, shared_units double, "
         "symbols binary, others binary"))
 
 
 def first_model(counts: Counts, states: int = STATES) -> Model:
     """States that last, with the words' overall frequencies, each weighed by a fixed random factor."""
     rng = np.random.default_rng(7)
-    emits = (counts.symbol_times + 0.5)[:, None] * rng.uniform(0.2, 1.8, (len(counts.symbol_times), states))
+    emits = (counts.symbol_times + SMALL)[:, None] * rng.uniform(0.2, 1.8, (len(counts.symbol_times), states))
     moves = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
     return Model(np.full(states, 1 / states), moves, emits / emits.sum(0))
 
 
-def expected_counts(sequences: list[np.ndarray], model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch counts of starts, moves and emissions over short sequences of symbols, all at once."""
-    sequences = sorted(sequences, key=len, reverse=True)
-    sizes = np.array([len(s) for s in sequences])
-    table = np.zeros((sizes[0], len(sequences)), np.int64)
-    for k, s in enumerate(sequences):
-        table[: len(s), k] = s
-    alive = [int(np.searchsorted(-sizes, -t, "left")) for t in range(sizes[0])]  # sequences longer than t come first
-    forward, scale = [], []
-    now = np.broadcast_to(model.start, (len(sequences), len(model.start)))
+def _table(runs: list[np.ndarray]) -> tuple[np.ndarray, list[int]]:
+    """Runs as columns, the longest first, and how many of them are longer than each place."""
+    sizes = np.array([len(r) for r in runs])
+    table = np.zeros((sizes[0], len(runs)), np.int64)
+    for k, r in enumerate(runs):
+        table[: len(r), k] = r
+    return table, [int(np.searchsorted(-sizes, -t, "left")) for t in range(sizes[0])]
+
+
+def _transfers(runs: list[np.ndarray], model: Model) -> np.ndarray:
+    """For each run (the longest first): the weight of all paths from each state at its first token to each at its last, scaled."""
+    table, alive = _table(runs)
+    now = np.eye(len(model.start), dtype=model.emits.dtype) * model.emits[table[0]][:, None]
+    for t, n in enumerate(alive[1:], 1):
+        step = now[:n] @ model.moves * model.emits[table[t, :n]][:, None]
+        now[:n] = step / step.sum((1, 2), keepdims=True)
+    return now
+
+
+def _at_cuts(runs: list[np.ndarray], is_first: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For runs that follow each other in their texts: chances of the states before each run, weights of what comes after it, and moves at the cuts."""
+    states, n = len(model.start), len(runs)
+    before, after, moves = np.tile(model.start, (n, 1)), np.ones((n, states), model.start.dtype), np.zeros_like(model.moves)
+    is_last = np.append(is_first[1:], True)
+    cut = np.flatnonzero(~(is_first & is_last))
+    cut = cut[np.argsort([-len(runs[k]) for k in cut], kind="stable")]
+    transfer, ends = {}, {}
+    for a in range(0, len(cut), HELD // RUN):
+        part = cut[a : a + HELD // RUN]
+        transfer |= zip(part.tolist(), _transfers([runs[k] for k in part], model), strict=True)
+    for k in sorted(transfer):
+        if not is_first[k]:
+            before[k] = ends[k - 1] @ model.moves
+        end = before[k] @ transfer[k]
+        ends[k] = end / end.sum()
+    for k in sorted(transfer, reverse=True):
+        if not is_first[k]:
+            enter = transfer[k] @ after[k]
+            enter = enter / (ends[k - 1] @ model.moves @ enter)
+            after[k - 1] = model.moves @ enter
+            moves += np.outer(ends[k - 1], enter)
+    return before, after, moves
+
+
+def expected_counts(texts: list[np.ndarray], model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Baum-Welch counts of starts, moves and emissions over whole sequences of symbols, all at once."""
+    runs = [text[a : a + RUN] for text in texts for a in range(0, len(text), RUN)]
+    is_first = np.array([a == 0 for text in texts for a in range(0, len(text), RUN)])
+    before, after, cut_moves = _at_cuts(runs, is_first, model)
+    order = sorted(range(len(runs)), key=lambda k: -len(runs[k]))
+    starts, moves, emits = np.zeros(len(model.start)), cut_moves * model.moves, np.zeros(model.emits.shape)
+    at = 0
+    while at < len(order):
+        part = order[at : at + max(1, HELD // len(runs[order[at]]))]
+        at += len(part)
+        first, inner, symbols, weights = _run_counts([runs[k] for k in part], before[part], after[part], model)
+        starts += first[is_first[part]].sum(0)
+        moves += inner
+        emits += np.stack([np.bincount(symbols, weights[:, k], len(emits)) for k in range(len(starts))], 1)
+    return starts, moves, emits
+
+
+def _run_counts(runs: list[np.ndarray], before: np.ndarray, after: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For runs, the longest first: chances of the states at their first tokens, moves inside them, and all symbols with the chances of their states."""
+    table, alive = _table(runs)
+    forward, scale, now = [], [], before
     for t, n in enumerate(alive):
         now = (now[:n] @ model.moves if t else now[:n]) * model.emits[table[t, :n]]
         scale.append(now.sum(1, keepdims=True))
         now = now / scale[-1]
         forward.append(now)
     moves, weights = np.zeros_like(model.moves), [np.zeros(0)] * len(alive)
-    later = np.zeros((0, len(model.start)))
+    later = np.zeros((0, len(model.start)), before.dtype)
     for t in range(len(alive) - 1, -1, -1):
-        back = np.ones_like(forward[t])
+        back = after[: alive[t]].copy()
         if len(later):
             back[: len(later)] = later @ model.moves.T
             moves += forward[t][: len(later)].T @ later
         weights[t] = forward[t] * back
         later = back * model.emits[table[t, : alive[t]]] / scale[t]
-    symbols, gamma = np.concatenate([table[t, :n] for t, n in enumerate(alive)]), np.concatenate(weights)
-    emits = np.stack([np.bincount(symbols, gamma[:, k], len(model.emits)) for k in range(len(model.start))], 1)
-    return weights[0].sum(0), moves * model.moves, emits
+    return weights[0], moves * model.moves, np.concatenate([table[t, :n] for t, n in enumerate(alive)]), np.concatenate(weights)
 
 
 def train_round(encoded: DataFrame, model: Model) -> Model:
@@ -179,21 +243,22 @@ def train_round(encoded: DataFrame, model: Model) -> Model:
         own = shared.value
         own = Model(*(x.astype(np.float32) for x in own))
         sums = [np.zeros(states), np.zeros((states, states)), np.zeros((len(own.emits), states))]
-        runs: list[np.ndarray] = []
+        texts: list[np.ndarray] = []
 
         def add() -> None:
-            for total, part in zip(sums, expected_counts(runs, own), strict=True):
+            for total, part in zip(sums, expected_counts(texts, own), strict=True):
                 total += part
-            runs.clear()
+            texts.clear()
 
+        held = 0
         for batch in batches:
             for x in batch.column("symbols"):
-                text = np.frombuffer(x.as_buffer(), np.uint16)
-                for a in range(0, len(text), RUN):
-                    runs.append(text[a : a + RUN])
-                    if len(runs) == 2000:
-                        add()
-        if runs:
+                texts.append(np.frombuffer(x.as_buffer(), np.uint32))
+                held += len(texts[-1])
+                if held >= HELD:
+                    add()
+                    held = 0
+        if texts:
             add()
         # Starts and moves go as rows below 0.
         rows = np.concatenate([sums[0][None], sums[1], sums[2]])
@@ -206,8 +271,8 @@ def train_round(encoded: DataFrame, model: Model) -> Model:
     sums = np.zeros((states + 1 + len(model.emits), states))
     sums[total.column("symbol").to_numpy() + states + 1] = np.stack([total.column(n).to_numpy() for n in names], 1)
     start, moves, emits = sums[0] + 1, sums[1 : states + 1] + 1, sums[states + 1 :]
-    overall = emits.sum(1) + 0.5
-    emits = emits + overall[:, None] / overall.sum() * 100 + 1e-3
+    overall = emits.sum(1) + SMALL
+    emits = emits + overall[:, None] / overall.sum() * 100 + SMALL / states
     return Model(start / start.sum(), moves / moves.sum(1, keepdims=True), emits / emits.sum(0))
 
 
@@ -234,7 +299,7 @@ def _scored(encoded: DataFrame, model: Model) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = log_likelihoods([np.frombuffer(x.as_buffer(), np.uint16) for x in batch.column("symbols")], shared.value) if batch.num_rows else []
+            found = log_likelihoods([np.frombuffer(x.as_buffer(), np.uint32) for x in batch.column("symbols")], shared.value) if batch.num_rows else []
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.float64())], [*batch.schema.names[:-1], "symbol_score"])
 
     rest = encoded.drop("others", "symbols")
@@ -281,4 +346,4 @@ def score_texts(docs: DataFrame, train_col: str, id_col: str = "doc_id", text_co
         F.col("id").alias(id_col), "n_tokens", (F.col("n_known") + F.coalesce("other_known", F.lit(0))).alias("n_known"),
         F.lit(counts.total).cast("long").alias("train_tokens"),
         (F.col("log_sum") + more - F.col("n_tokens") * F.lit(float(np.log10(counts.unit)))).alias("base_score"),
-        (F.col("symbol_score") + F.col("shared_log_sum") + more - F.col("n_shared") * F.lit(float(np.log10(counts.shared_unit)))).alias("score"))
+        (F.col("symbol_score") + more - F.col("shared_units")).alias("score"))

@@ -34,7 +34,7 @@ def model():
     return hidden_markov.Model(part(3), part(3, 3), part(3, 5).T)
 
 
-SEQUENCES = [np.array(x, np.uint16) for x in ([0, 1, 4], [2], [3, 3, 1, 0, 2], [1, 0])]
+SEQUENCES = [np.array(x, np.uint16) for x in ([0, 1, 4], [2], [3, 3, 1, 0, 2, 2, 4, 1], [1, 0])]
 
 
 def test_scores_sum_over_all_paths(model):
@@ -42,7 +42,10 @@ def test_scores_sum_over_all_paths(model):
     assert np.allclose(hidden_markov.log_likelihoods(SEQUENCES, model), want)
 
 
-def test_expected_counts_weigh_all_paths(model):
+@pytest.mark.parametrize("run,held", [(1024, 1 << 19), (1, 3), (2, 4), (3, 100)])
+def test_expected_counts_weigh_all_paths(model, monkeypatch, run, held):
+    monkeypatch.setattr(hidden_markov, "RUN", run)
+    monkeypatch.setattr(hidden_markov, "HELD", held)
     starts, moves, emits = np.zeros(3), np.zeros((3, 3)), np.zeros((5, 3))
     for s in SEQUENCES:
         total = sum(p for _, p in paths(s, model))
@@ -65,7 +68,6 @@ def brute_force_base(docs):
 
 def test_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(hidden_markov, "COUNT_SHARE", 20)
-    monkeypatch.setattr(hidden_markov, "SYMBOL_SHARE", 10)
     docs = [(1, "a b a c A", True), (2, None, True), (3, "", False), (4, "a new new word", False), (5, "b " * 3000, True), (6, "é É ß", True), (7, " \t\n", None)]
     df = spark.createDataFrame([(*d, 1.0) for d in docs], "doc_id long, text string, train boolean, score double")
     found = {r.doc_id: r for r in hidden_markov.score_texts(df, "train", rounds=2, states=2).collect()}
@@ -78,7 +80,8 @@ def test_odd_rows(spark, monkeypatch):
 
 
 def test_probabilities_of_all_one_word_texts_sum_to_one(spark, monkeypatch):
-    monkeypatch.setattr(hidden_markov, "SYMBOL_SHARE", 6)
+    monkeypatch.setattr(hidden_markov, "COUNT_SHARE", 6)
+    monkeypatch.setattr(hidden_markov, "SHARED", 1)
     words = ["a", "a", "a", "b", "c", "d", None]
     seen = [(i, w, True) for i, w in enumerate(words)]
     df = spark.createDataFrame([*seen, (10, "unseen", False)], "doc_id long, text string, train boolean")
@@ -87,6 +90,19 @@ def test_probabilities_of_all_one_word_texts_sum_to_one(spark, monkeypatch):
     assert math.isclose(end + sum(10 ** found[i] / end for i in (0, 3, 4, 5, 10)), 1, rel_tol=1e-6)
 
 
+def test_states_tell_rare_words_apart(spark, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "COUNT_SHARE", 50)
+    rng = np.random.default_rng(5)
+    topics = {"a": [f"a{i}" for i in range(6)], "b": [f"b{i}" for i in range(6)]}
+    text = lambda topic, *more: " ".join([*rng.choice(topics[topic], 30), *more, *rng.choice(topics[topic], 30)])
+    rows = [(i, text("ab"[i % 2], *["rare" + "ab"[i % 2]] * (i < 40)), True) for i in range(200)]
+    ends = {t: text(t, "{}") for t in "ab"}
+    asked = [(1000 + k, ends[t].format(f"rare{r}"), False) for k, (t, r) in enumerate(itertools.product("ab", "ab"))]
+    df = spark.createDataFrame(rows + asked, "doc_id long, text string, train boolean")
+    aa, ab, ba, bb = (r.score for r in sorted(hidden_markov.score_texts(df, "train", states=4).collect()) if r.doc_id >= 1000)
+    assert aa > ab + 0.5 and bb > ba + 0.5
+
+
 def test_held_out_documents_score_above_word_counts(spark):
     docs = [(r.doc_id, r.text, crc32(str(r.doc_id).encode()) % 10 != 0) for r in spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").collect()]
     want = brute_force_base(docs)
