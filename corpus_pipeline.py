@@ -3,7 +3,7 @@
 Each stage takes (spark, docs, tables_dir) and works on all that its
 predecessor kept. All but the last return documents with unchanged columns:
 
-1. Documents without a language (no letters at all) go.
+1. Documents without letters, or in a language that no labelled document has, go.
 2. Of texts that are equal but for white space, one stays.
 3. Of near duplicates (sets of five-word shingles that share 80% or more), one stays.
 4. Documents with ten words in a row from a benchmark item go.
