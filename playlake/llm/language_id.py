@@ -110,14 +110,13 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
     counts = picked.mapInArrow(count, "kind string, lang string, item string, n long").groupBy("kind", "lang", "item").agg(F.sum("n").alias("n"))
     table = counts.toArrow().sort_by([("kind", "ascending"), ("item", "ascending"), ("lang", "ascending")])
     langs = sorted(set(table.column("lang").to_pylist()))
-    at = {lang: k for k, lang in enumerate(langs)}
 
     def logs(kind: str) -> tuple[dict[str, int], np.ndarray]:
         part = table.filter(pa.compute.equal(table.column("kind"), kind))
-        items = {x: k for k, x in enumerate(dict.fromkeys(part.column("item").to_pylist()))}
+        coded = part.column("item").combine_chunks().dictionary_encode()
+        items = {x: k for k, x in enumerate(coded.dictionary.to_pylist())}
         found = np.zeros((len(items) + 1, len(langs)))
-        where = [items[x] for x in part.column("item").to_pylist()], [at[x] for x in part.column("lang").to_pylist()]
-        found[where] = part.column("n").to_numpy()
+        found[coded.indices.to_numpy(), pa.compute.index_in(part.column("lang"), pa.array(langs, pa.string())).to_numpy()] = part.column("n").to_numpy()
         return items, np.log((found + 0.5) / (found.sum(0) + 0.5 * len(found))).astype(np.float32)
 
     (words, word_logs), (grams, gram_logs) = logs("word"), logs("gram")
