@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from playlake.functions import timeparts
 from playlake.operators import dimensions as dims
-from playlake.operators import as_of, facts, listening, ordering, plays, reach, spelled
+from playlake.operators import as_of, facts, listening, ordering, plays, reach, sequences, spelled
 from playlake.operators.skew import hot_keys
-from playlake.plans import builds, comparisons, key_checks, reports, updates
+from playlake.plans import builds, comparisons, erasures, key_checks, reports, song_merges, updates
 from playlake.schemas import LOG_EVENT, SONG_RECORD
 from playlake.sources import lake, raw_json, tables
 
@@ -777,6 +777,44 @@ def compare_runs(spark: SparkSession, folder: str) -> DataFrame:
     return comparisons.compare_runs(spark, root, *RUN_IDS)
 
 
+ERASE_LISTENERS_SQL = f"""
+WITH others AS (
+    SELECT * FROM listen_events WHERE userId IS NULL OR userId = '' OR userId NOT IN (
+        SELECT userId FROM listen_events WHERE page = 'Cancellation Confirmation' AND userId IS NOT NULL))
+SELECT table_name, b.row_count AS rows_before, a.row_count
+FROM ({_STAR_COUNTS_SQL}) b JOIN ({_counts_over("others", "song_records")}) a USING (table_name)
+"""
+
+
+def erase_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star, then erase the listeners who cancelled from all its tables; row counts before and after."""
+    root = lake.shared_work_dir(spark)
+    built, erasure = RUN_IDS
+    events, catalog = _events(spark, folder), _catalog(spark, folder)
+    lake.write_run_tables(builds.catalog_tables(catalog) | builds.activity_tables(events, catalog), root, built)
+    return erasures.erase_listeners(spark, events, root, built, erasure)
+
+
+MERGE_SONG_FILES_SQL = f"""
+WITH newest AS (
+    SELECT song_id, title, artist_id, year, duration
+    FROM ({_json_record_sql("content", "song_files", "path, modified_at", SONG_RECORD)}) WHERE corrupt_record IS NULL AND song_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY modified_at DESC, path DESC) = 1)
+SELECT * FROM newest
+UNION ALL
+SELECT song_id, title, artist_id, year, duration FROM song_records WHERE song_id NOT IN (SELECT song_id FROM newest)
+QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY title NULLS FIRST, artist_id NULLS FIRST, year NULLS FIRST, duration NULLS FIRST) = 1
+"""
+
+
+def merge_song_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one row per catalog song, merge the catalog files into them, and read the songs as they are then."""
+    root = lake.shared_work_dir(spark)
+    song_merges.store_catalog_songs(_catalog(spark, folder), root, RUN_IDS[0])
+    song_merges.merge_song_files(tables.song_files(spark, folder), root, RUN_IDS[1])
+    return song_merges.current_songs(spark, root, RUN_IDS)
+
+
 # ---------------------------------------------------------------- listeners and artists over time
 
 LEVEL_AT_PLAY_SQL = f"""
@@ -847,3 +885,8 @@ def artist_reach(spark: SparkSession, folder: str) -> DataFrame:
 def suggest_catalog_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest catalog songs of plays that match none exactly, up to two edits away."""
     return spelled.suggest_catalog_matches(unmatched_plays(spark, folder), _catalog(spark, folder))
+
+
+def song_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Songs that are played in the same order in at least 5% of all sessions."""
+    return sequences.song_sequences(_plays(spark, folder), _catalog(spark, folder))

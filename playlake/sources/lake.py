@@ -87,14 +87,17 @@ def shared_work_dir(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/playlake-{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, path: str, name: str, partition_by: tuple[str, ...] | None = None) -> None:
+def write_table(
+    df: DataFrame, path: str, name: str, partition_by: tuple[str, ...] | None = None, more: tuple[str, ...] = ()
+) -> None:
     """Write star table `name` to `path` as Parquet with its layout, replacing what was there.
 
     `partition_by` overrides the table's standard partition columns; reading
-    such a table back needs a schema with those columns last.
+    such a table back needs a schema with those columns last. `more` names
+    columns to store that are not part of the table; `read_table` ignores them.
     """
     parts = list(PARTITION_COLUMNS[name] if partition_by is None else partition_by)
-    out = df.select(*column_names(stored_schema(name)))
+    out = df.select(*column_names(stored_schema(name)), *more)
     if parts and name in _HASH_CLUSTERED:
         folders = out.agg(F.approx_count_distinct(F.struct(*parts))).first()[0]
         n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), folders // FOLDERS_PER_TASK)
