@@ -20,6 +20,8 @@ have equal anchors, so only what shares an anchor needs comparing.
 4. An anchor with very many different passages (a common line in ever new
    surroundings) has no group of its own. Tasks take its strings one by one,
    keep the smallest id of each, and deal them out by the strings' hashes.
+5. Whole texts meet their removed spans at the end. Both travel compressed, those
+   of many documents together, dealt out by hashes of the documents.
 
 Defined results: null text counts as empty; texts under `LENGTH` bytes stay
 whole; rows that share an id do not shorten each other, and rows with null ids
@@ -39,7 +41,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.common import mixed, ragged, slices, stored
+from playlake.llm.common import mixed, ragged, slices, stored, text_bytes
 from playlake.llm.marks import FIELD_BITS, bucket_count, by_bucket, gathered, is_marked, mark_repeated, packed
 
 LENGTH = 50
@@ -52,6 +54,8 @@ HELD = 200_000
 KINDS = 64
 #: Passages whose strings a task compares at a time.
 SPREAD = 20_000
+#: Bytes of whole texts that a task gathers before it compresses and sends them.
+TEXT_HELD = 1 << 25
 #: Bytes of text that are hashed at a time.
 STEP = 1 << 19
 _CODES = mixed(np.arange(256).astype(np.uint64) + np.uint64(0x51ED270B))
@@ -429,6 +433,93 @@ def _compare_texts(table: pa.Table) -> pa.Table:
     return pa.table(_spans(ids[passage[k]], checks[passage[k]], begin, begin + LENGTH))
 
 
+def _packed_texts(texts: DataFrame) -> DataFrame:
+    """Rows (bucket, names, bytes) of many whole texts each: compressed together, they take far less room on their way."""
+    schema = pa.schema([("bucket", pa.int32()), ("names", pa.binary()), ("bytes", pa.binary())])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def rows() -> pa.RecordBatch:
+            table = pa.Table.from_batches(held).combine_chunks()
+            bucket = table.column("bucket").to_numpy()
+            order = np.argsort(bucket, kind="stable")
+            data, offsets = text_bytes(table.column("text"))
+            lengths, ids, checks = np.diff(offsets), table.column("id").to_numpy(), table.column("check").to_numpy()
+            out = []
+            for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+                text = b"".join(data[offsets[k] : offsets[k + 1]] for k in own.tolist())
+                out.append((int(bucket[own[0]]), _packed([ids[own], checks[own], lengths[own]]), zstandard.compress(text, 3)))
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), schema.types, strict=True)], schema=schema)
+
+        for batch in batches:
+            for first, end, data, _ in slices(batch.column("text"), TEXT_HELD):
+                held.append(batch.slice(first, end - first))
+                size += len(data)
+                if size > TEXT_HELD:
+                    yield rows()
+                    held, size = [], 0
+        if held:
+            yield rows()
+
+    return texts.mapInArrow(pack, "bucket int, names binary, bytes binary")
+
+
+def _packed_spans(spans: DataFrame) -> DataFrame:
+    """Rows (bucket, names) of the removed spans of many documents each, from rows (bucket, id, check, spans)."""
+    schema = pa.schema([("bucket", pa.int32()), ("names", pa.binary())])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def rows() -> pa.RecordBatch:
+            table = pa.Table.from_batches(held)
+            runs = np.frombuffer(b"".join(table.column("spans").to_pylist()), np.int64).reshape(-1, 2)
+            counts = pa.compute.binary_length(table.column("spans")).to_numpy() // 16
+            bucket, ids, checks = (np.repeat(table.column(c).to_numpy(), counts) for c in ("bucket", "id", "check"))
+            order = np.lexsort((runs[:, 0], checks, ids, bucket))
+            parts = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)
+            return pa.RecordBatch.from_arrays([
+                pa.array([bucket[own[0]] for own in parts], pa.int32()),
+                pa.array([_packed([ids[own], checks[own], runs[own, 0], runs[own, 1]]) for own in parts], pa.binary())], schema=schema)
+
+        for batch in batches:
+            if len(batch):
+                held.append(batch)
+                size += len(batch)
+            if size > HELD:
+                yield rows()
+                held, size = [], 0
+        if held:
+            yield rows()
+
+    return spans.mapInArrow(pack, "bucket int, names binary")
+
+
+def _cut(table: pa.Table) -> pa.Table:
+    """The documents of a bucket without their removed spans."""
+    whole = pa.compute.is_valid(table.column("bytes"))
+    spans, gone = table.filter(pa.compute.invert(whole)), {}
+    if len(spans):
+        found = _spans(*_unpacked(spans.column("names"), 4))
+        gone = dict(zip(zip(found["id"].to_pylist(), found["check"].to_pylist(), strict=True), found["spans"].to_pylist(), strict=True))
+    names, sizes, removed, kept = [], [], [], []
+    texts = table.filter(whole)
+    for packed_names, packed_bytes in zip(texts.column("names"), texts.column("bytes"), strict=True):
+        ids, checks, lengths = _unpacked([packed_names], 3).tolist()
+        data, at = zstandard.decompress(packed_bytes.as_buffer()), 0
+        for doc, check, length in zip(ids, checks, lengths, strict=True):
+            runs = np.frombuffer(gone.get((doc, check), b""), np.int64)
+            edges = [0, *runs.tolist(), length]
+            names.append(doc)
+            sizes.append(length)
+            removed.append(runs)
+            kept.append(b"".join(data[at + a : at + b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+            at += length
+    return pa.table({
+        "id": pa.array(names, pa.int64()), "n_bytes": pa.array(sizes, pa.int64()), "removed": pa.array(removed, pa.list_(pa.int64())), "kept": pa.array(kept, pa.binary())})
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: id, n_bytes, removed (start and end of each removed run of bytes) and kept (the other bytes)."""
     texts = docs.select(
@@ -441,21 +532,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     sent = _send_texts(texts, unlike, buckets)
     spans = compared.where("field IS NULL").select("id", "check", "spans").union(
         sent.groupBy("bucket").applyInArrow(_compare_sent, "id long, check long, spans binary"))
-    removed = spans.groupBy("id", "check").agg(F.collect_list("spans").alias("spans"))
-    met = texts.select(F.coalesce("id", F.lit(int(NO_ID))).alias("id"), "check", "text").join(removed, ["id", "check"], "left").select("id", "text", "spans")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, gone, kept = [], [], []
-            for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
-                data = text.as_py().encode()
-                runs = merged(np.frombuffer(b"".join(spans.as_py() or ()), np.int64).reshape(-1, 2))
-                edges = [0, *runs.ravel().tolist(), len(data)]
-                sizes.append(len(data))
-                gone.append(runs.ravel())
-                kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(gone, pa.list_(pa.int64())), pa.array(kept, pa.binary())], ["id", "n_bytes", "removed", "kept"])
-
-    found = met.mapInArrow(cut, "id long, n_bytes long, removed array<long>, kept binary")
+    home = F.pmod(F.xxhash64("id", "check"), F.lit(buckets)).cast("int").alias("bucket")
+    whole = _packed_texts(texts.fillna(int(NO_ID), "id").select(home, "id", "check", "text"))
+    met = whole.unionByName(_packed_spans(spans.select(home, "id", "check", "spans")), allowMissingColumns=True)
+    found = met.groupBy("bucket").applyInArrow(_cut, "id long, n_bytes long, removed array<long>, kept binary")
     return found.select(F.nullif("id", F.lit(int(NO_ID))).alias(id_col), "n_bytes", "removed", "kept")

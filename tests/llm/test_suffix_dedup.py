@@ -71,6 +71,20 @@ def test_common_line_in_ever_new_surroundings(spark, monkeypatch):
     assert result(found) == brute_force(docs)
 
 
+def test_whole_texts_travel_compressed(spark, monkeypatch):
+    rng, sent, cut = random.Random(4), spark.sparkContext.accumulator(0), suffix_dedup._cut
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(200)]
+    docs = [(i, " ".join(rng.choices(words, k=200))) for i in range(1000)]
+
+    def counted(table):
+        sent.add(table.nbytes)
+        return cut(table)
+
+    monkeypatch.setattr(suffix_dedup, "_cut", counted)
+    found = suffix_dedup.remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string").repartition(2)).collect()
+    assert len(found) == 1000 and 0 < sent.value < sum(len(t) for _, t in docs) / 2
+
+
 def test_repeated_and_null_ids(spark):
     long = "0123456789" * 6
     df = spark.createDataFrame([(1, long), (1, long), (None, long), (None, "q" * 60), (None, "q" * 60)], "doc_id long, text string")
