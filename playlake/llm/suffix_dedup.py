@@ -56,6 +56,8 @@ KINDS = 64
 SPREAD = 20_000
 #: Bytes of whole texts that a task gathers before it compresses and sends them.
 TEXT_HELD = 1 << 25
+#: Groups in which whole texts meet their removed spans, for each shuffle partition. Each task sends a row to each group, so there are few of them.
+HOMES = 3
 #: Bytes of text that are hashed at a time.
 STEP = 1 << 19
 _CODES = mixed(np.arange(256).astype(np.uint64) + np.uint64(0x51ED270B))
@@ -532,7 +534,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     sent = _send_texts(texts, unlike, buckets)
     spans = compared.where("field IS NULL").select("id", "check", "spans").union(
         sent.groupBy("bucket").applyInArrow(_compare_sent, "id long, check long, spans binary"))
-    home = F.pmod(F.xxhash64("id", "check"), F.lit(buckets)).cast("int").alias("bucket")
+    homes = HOMES * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    home = F.pmod(F.xxhash64("id", "check"), F.lit(homes)).cast("int").alias("bucket")
     whole = _packed_texts(texts.fillna(int(NO_ID), "id").select(home, "id", "check", "text"))
     met = whole.unionByName(_packed_spans(spans.select(home, "id", "check", "spans")), allowMissingColumns=True)
     found = met.groupBy("bucket").applyInArrow(_cut, "id long, n_bytes long, removed array<long>, kept binary")

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from playlake.llm import queries, suffix_dedup
 from tests.conftest import data_dir
@@ -85,6 +86,22 @@ def test_whole_texts_travel_compressed(spark, monkeypatch):
     assert len(found) == 1000 and 0 < sent.value < sum(len(t) for _, t in docs) / 2
 
 
+def test_removed_spans_travel_in_few_rows(spark, monkeypatch):
+    rng, pack, sent = random.Random(5), suffix_dedup._packed_spans, []
+    texts = ["".join(rng.choices("abcdefghij ", k=80)) for _ in range(1000)]
+    docs = [(i, texts[i % 1000]) for i in range(3000)]
+
+    def kept(spans):
+        sent.append(pack(spans))
+        return sent[-1]
+
+    monkeypatch.setattr(suffix_dedup, "_packed_spans", kept)
+    found = suffix_dedup.remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string").repartition(4)).collect()
+    assert sum(not r.kept for r in found) == 2000
+    most = max(r["count"] for r in sent[0].groupBy(F.spark_partition_id()).count().collect())
+    assert most <= 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_repeated_and_null_ids(spark):
     long = "0123456789" * 6
     df = spark.createDataFrame([(1, long), (1, long), (None, long), (None, "q" * 60), (None, "q" * 60)], "doc_id long, text string")
