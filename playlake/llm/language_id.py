@@ -15,9 +15,11 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,12 +44,24 @@ def grams_of(word: str) -> Iterator[str]:
 
 
 class LanguageModel:
-    """Log frequencies by language of words and of character n-grams."""
+    """Log frequencies by language of words and of character n-grams.
 
-    def __init__(self, langs: list[str], words: dict[str, int], grams: dict[str, int], word_logs: np.ndarray, gram_logs: np.ndarray):
-        self.langs, self.words, self.grams, self.word_logs, self.gram_logs = langs, words, grams, word_logs, gram_logs
+    Words and n-grams stay in Arrow columns until the first prediction, so the
+    program that fits and shares a model needs no Python object for each.
+    """
+
+    def __init__(self, langs: list[str], word_items: pa.Array, gram_items: pa.Array, word_logs: np.ndarray, gram_logs: np.ndarray):
+        self.langs, self.word_items, self.gram_items, self.word_logs, self.gram_logs = langs, word_items, gram_items, word_logs, gram_logs
         self.seen: dict[str, tuple[tuple[int, ...], int]] = {}
 
+    @cached_property
+    def words(self) -> dict[str, int]:
+        return {x: k for k, x in enumerate(self.word_items.to_pylist())}
+
+    @cached_property
+    def grams(self) -> dict[str, int]:
+        return {x: k for k, x in enumerate(self.gram_items.to_pylist())}
+
     def cover(self, word: str) -> tuple[tuple[int, ...], int]:
         """The known n-grams that cover an unknown word, the longest first, and how many of its letters are in ones of two or more characters."""
         marked, at, found, letters = f"<{word}>", 0, [], 0
@@ -109,15 +123,17 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
 
     counts = picked.mapInArrow(count, "kind string, lang string, item string, n long").groupBy("kind", "lang", "item").agg(F.sum("n").alias("n"))
     table = counts.toArrow().sort_by([("kind", "ascending"), ("item", "ascending"), ("lang", "ascending")])
-    langs = sorted(set(table.column("lang").to_pylist()))
+    langs = sorted(pa.compute.unique(table.column("lang")).to_pylist())
 
-    def logs(kind: str) -> tuple[dict[str, int], np.ndarray]:
+    def logs(kind: str) -> tuple[pa.Array, np.ndarray]:
         part = table.filter(pa.compute.equal(table.column("kind"), kind))
         coded = part.column("item").combine_chunks().dictionary_encode()
-        items = {x: k for k, x in enumerate(coded.dictionary.to_pylist())}
-        found = np.zeros((len(items) + 1, len(langs)))
+        found = np.zeros((len(coded.dictionary) + 1, len(langs)))
         found[coded.indices.to_numpy(), pa.compute.index_in(part.column("lang"), pa.array(langs, pa.string())).to_numpy()] = part.column("n").to_numpy()
-        return items, np.log((found + 0.5) / (found.sum(0) + 0.5 * len(found))).astype(np.float32)
+        total = found.sum(0) + 0.5 * len(found)
+        found += 0.5
+        found /= total
+        return coded.dictionary, np.log(found, out=found).astype(np.float32)
 
     (words, word_logs), (grams, gram_logs) = logs("word"), logs("gram")
     return LanguageModel(langs, words, grams, word_logs, gram_logs)

@@ -53,6 +53,13 @@ def plain_language(text, labelled):
     return min(langs, key=lambda lang: (-round(sums[lang], 3), lang))
 
 
+def test_only_tasks_hold_all_words_as_objects(spark):
+    df = spark.createDataFrame(LABELLED, "doc_id long, text string, lang string")
+    model = language_id.fit_language_model(df)
+    assert {r.lang_pred for r in language_id.identify_language(df, model).collect()} == {"de", "en", "und"}
+    assert not {"words", "grams"} & set(vars(model)) and "hund" in model.words
+
+
 def test_equals_plain_counting(spark):
     model = language_id.fit_language_model(spark.createDataFrame(LABELLED, "doc_id long, text string, lang string"))
     texts = ["cat", "Hund", "alte Hunde", "oldest houses", "½", "① x", "ab\u0301c", "dogs und cats", "der the", "qqq", "th", "katzenhaus " * 50, "e", "a" * 3000, None]
