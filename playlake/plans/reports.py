@@ -22,6 +22,9 @@ from playlake.functions.timeparts import text_second_to_timestamp
 from playlake.operators.skew import ROWS_PER_SALT, salted_join
 from playlake.sources.lake import ensure_checkpoint_dir
 
+#: Fact rows that a report looks at first, for each row that it returns.
+LOOK_AHEAD = 4
+
 REPORT_COLUMNS = ["songplay_id", "user_id", "song_id", "last_name", "start_time", "name", "title"]
 
 
@@ -110,6 +113,23 @@ def _earliest(df: DataFrame, n: int) -> DataFrame:
     ).limit(n)
 
 
+def _with_partners(found: DataFrame, dims: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Fact rows that have a partner in every dimension."""
+    for key, dim, dim_key in dims:
+        partners = dim.select(F.col(dim_key).alias("__partner"))
+        found = found.join(partners, F.col(key) == F.col("__partner"), "left_semi")
+    return found
+
+
+def _cut_to(rows: DataFrame, dims: list[tuple[str, DataFrame, str]]) -> list[tuple[str, DataFrame, str]]:
+    """`dims` cut to the keys of a few fact rows, which are a bounded broadcast."""
+    cut = []
+    for key, dim, dim_key in dims:
+        keys = F.broadcast(rows.select(F.col(key).alias("__key")).distinct())
+        cut.append((key, dim.join(keys, F.col(dim_key) == F.col("__key"), "left_semi"), dim_key))
+    return cut
+
+
 def earliest_star_rows(fact: DataFrame, time_key: Column, dims: list[tuple[str, DataFrame, str]], n: int) -> DataFrame:
     """Earliest n rows, by start_time, of the fact joined with `dims`, without joining the whole fact.
 
@@ -119,15 +139,14 @@ def earliest_star_rows(fact: DataFrame, time_key: Column, dims: list[tuple[str,
     """
     ensure_checkpoint_dir(fact.sparkSession)
     found = fact.select("songplay_id", "start_time", "user_id", "song_id", "artist_id").withColumn("__time_key", time_key)
-    for key, dim, dim_key in dims:
-        partners = dim.select(F.col(dim_key).alias("__partner"))
-        found = found.join(partners, F.col(key) == F.col("__partner"), "left_semi")
-    head = found.orderBy(F.col("start_time").asc(), F.col("songplay_id").asc()).limit(n).checkpoint(eager=True)
+    found = found.dropna(subset=[key for key, _, _ in dims])
+    earliest = lambda rows, most: rows.orderBy(F.col("start_time").asc(), F.col("songplay_id").asc()).limit(most).checkpoint(eager=True)
+    first = earliest(found, LOOK_AHEAD * n)
+    head = earliest(_with_partners(first, _cut_to(first, dims)), n)
+    if head.count() < n and first.count() == LOOK_AHEAD * n:
+        head = earliest(_with_partners(found, dims), n)
     rows = head
-    for key, dim, dim_key in dims:
-        # The head has at most n rows, so its keys are a bounded broadcast.
-        keys = F.broadcast(head.select(F.col(key).alias("__key")).distinct())
-        own = dim.join(keys, F.col(dim_key) == F.col("__key"), "left_semi")
+    for key, own, dim_key in _cut_to(head, dims):
         rows = rows.join(own, F.col(key) == F.col(dim_key))
     return _earliest(rows, n)
 

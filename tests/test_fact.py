@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playlake import queries as q
 from playlake.operators import facts, plays
+from playlake.plans import reports
 from playlake.sources import tables
 from tests.conftest import data_dir, duck
 from tests.helpers import bag, diff
@@ -262,3 +263,24 @@ def test_fact_hot_keys_estimate_and_salted_star_join(spark, column):
         salted = reports.join_fact_artists(fact, dims.dim_artists(c), hot_artists=hot)
         plain = reports.join_fact_artists(fact, dims.dim_artists(c), rows_per_salt=10**12)
     assert bag(salted.collect()) == bag(plain.collect())
+
+
+@pytest.mark.parametrize(("strangers", "searched"), [(3, [20]), (30, [20, 200])])
+def test_report_searches_the_whole_fact_only_if_it_must(spark, monkeypatch, strangers, searched):
+    # Made-up plays, one a second; the listeners of the first few have no users row.
+    fact = spark.range(200).selectExpr(
+        "id AS songplay_id", "timestamp_seconds(id) AS start_time", f"IF(id < {strangers}, 'x', 'u') AS user_id", "'s' AS song_id", "'a' AS artist_id")
+    time = spark.range(200).selectExpr("date_format(timestamp_seconds(id), 'yyyy-MM-dd HH:mm:ss') AS start_time")
+    songs, artists, users = (spark.createDataFrame([row], names) for row, names in [
+        (("s", "Title"), "song_id string, title string"), (("a", "Name"), "artist_id string, name string"), (("u", "Last"), "user_id string, last_name string")])
+    sizes, with_partners = [], reports._with_partners
+
+    def counted(found, dims):
+        sizes.append(found.count())
+        return with_partners(found, dims)
+
+    monkeypatch.setattr(reports, "_with_partners", counted)
+    for report in (reports.listening_report, reports.listening_report_keyed):
+        sizes.clear()
+        assert [r.songplay_id for r in report(songs, artists, users, time, fact, 5).collect()] == list(range(strangers, strangers + 5))
+        assert sizes == searched
