@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from playlake.operators import dimensions as dims
 from playlake.operators import facts, plays
 from playlake import queries as q
 from playlake.plans import builds
+from playlake.schemas import SONGS
 from playlake.sources import lake, tables
 from tests.conftest import data_dir
 from tests.helpers import bag
@@ -28,6 +30,32 @@ def test_songs_layout_and_null_partition(spark, scratch):
     assert sorted((r.song_id, r.artist_id) for r in back.collect()) == [("S1", "AR1"), ("S2", None), ("S3", None)]
 
 
+def test_songs_round_trip_with_special_characters(spark, scratch):
+    # Made-up artist ids with characters that folder names and URLs treat in their own way.
+    ids = ["a/b", "a b", "a+b", "100%", "%41", "a=b", "é\u2028ß", "x:y?#[]{}^", "'\"", "..", "new\nline", None]
+    rows = [(f"S{i}", "t", a, None if i % 5 == 4 else 2000 + i % 3, 1.5) for i, a in enumerate(ids)] * 2
+    path = os.path.join(scratch, "year=7", "my songs")
+    lake.write_songs(spark.createDataFrame(rows, SONGS), path)
+    assert bag(lake.read_songs(spark, path).collect()) == bag(rows)
+    assert bag(lake.read_songs(spark, path, 2001).collect()) == bag([r for r in rows if r[3] == 2001])
+    assert lake.read_songs(spark, path, 1900).count() == 0
+    # Spark's own reader finds the same folders.
+    assert bag(spark.read.schema(SONGS).parquet(path).select(*SONGS.names).collect()) == bag(rows)
+    lake.write_songs(spark.createDataFrame(rows, SONGS), path, ("year",))
+    assert bag(lake.read_songs(spark, path).collect()) == bag(rows)
+
+
+def test_time_to_store_many_artists_follows_their_number(spark, scratch):
+    # Made-up catalog of 20,000 artists with one song each: a process for each folder would take about a minute.
+    songs = spark.range(20_000).select(
+        F.col("id").cast("string").alias("song_id"), F.lit("t").alias("title"), F.concat(F.lit("AR"), "id").alias("artist_id"),
+        (F.col("id") % 50).alias("year"), F.lit(1.0).alias("duration"))
+    started = time.monotonic()
+    lake.write_songs(songs, f"{scratch}/songs")
+    assert lake.read_songs(spark, f"{scratch}/songs").agg(F.countDistinct("artist_id")).first()[0] == 20_000
+    assert time.monotonic() - started < 25
+
+
 def test_overwrite_replaces_target(spark, scratch):
     path = os.path.join(scratch, "users")
     df = spark.createDataFrame([("1", "a", "b", "F", "free")], "user_id string, first_name string, "
