@@ -494,7 +494,7 @@ def songs_for_year(spark: SparkSession, folder: str) -> DataFrame:
     """Stored songs of release year 0 (unknown), read through the year partitions only."""
     path = lake.shared_work_dir(spark) + "/songs"
     lake.write_songs(dims.dim_songs(_catalog(spark, folder)), path)
-    return lake.read_songs(spark, path).where(F.col("year") == F.lit(RELEASE_YEAR))
+    return lake.read_songs(spark, path, RELEASE_YEAR)
 
 
 def songplays_for_month(spark: SparkSession, folder: str) -> DataFrame:
