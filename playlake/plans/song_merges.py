@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playlake.schemas import stored_schema
 from playlake.sources import lake
 from playlake.sources.raw_json import parse_song_files
 
@@ -63,7 +62,6 @@ def newest(versions: DataFrame) -> DataFrame:
 
 def current_songs(spark: SparkSession, root: str, run_ids: Sequence[str]) -> DataFrame:
     """One row per song from a stored run and its merges, given in any order."""
-    schema = T.StructType([*stored_schema("songs").fields, *VERSION_FIELDS])
-    runs = [spark.read.schema(schema).parquet(lake.run_table_path(root, "songs", r)) for r in run_ids]
+    runs = [lake.read_table(spark, lake.run_table_path(root, "songs", r), "songs", VERSION_FIELDS) for r in run_ids]
     versions = reduce(DataFrame.unionByName, runs).withColumn("artist_id", F.when(F.col("has_blank_artist"), F.lit("")).otherwise(F.col("artist_id")))
     return newest(versions).select(*SONG_COLUMNS)
