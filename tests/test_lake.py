@@ -11,8 +11,8 @@ from playlake.operators import dimensions as dims
 from playlake.operators import facts, plays
 from playlake import queries as q
 from playlake.plans import builds
-from playlake.schemas import SONGS
-from playlake.sources import lake, tables
+from playlake.schemas import SONGS, stored_schema
+from playlake.sources import lake, local_folders, tables
 from tests.conftest import data_dir
 from tests.helpers import bag
 
@@ -56,6 +56,32 @@ def test_time_to_store_many_artists_follows_their_number(spark, scratch):
     assert time.monotonic() - started < 25
 
 
+def test_time_to_read_many_artists_is_far_below_that_of_sparks_reader(spark, scratch):
+    # Made-up catalog of 20,000 artists with one song each.
+    rows = spark.range(20_000).selectExpr("string(id) song_id", "'t' title", "concat('AR', id) artist_id", "id % 50 year", "1.0D duration")
+    lake.write_songs(rows, f"{scratch}/songs")
+
+    def seconds(read):
+        started = time.monotonic()
+        assert read().count() == 20_000
+        return time.monotonic() - started
+
+    spark_s = seconds(lambda: spark.read.schema(SONGS).option("recursiveFileLookup", True).parquet(f"{scratch}/songs"))
+    assert seconds(lambda: lake.read_songs(spark, f"{scratch}/songs")) < spark_s / 2
+
+
+def test_readers_of_stored_songs_agree(spark, scratch):
+    # Made-up songs, some with unknown year and artist, whose folder holds several files; other writers' files count too.
+    rows = [(f"S{i}", None if i % 7 else "t", None if i % 3 else f"A%{i}+ é", None if i % 2 else i % 5, i / 2) for i in range(300)]
+    songs, path = spark.createDataFrame(rows, SONGS), f"{scratch}/songs"
+    lake.write_songs(songs, path)
+    songs.write.mode("append").partitionBy("year", "artist_id").parquet(path)
+    schema = stored_schema("songs")
+    for found in local_folders._read_local(spark, path, schema, ("year", "artist_id")), local_folders._read_any(spark, path, schema, ("year", "artist_id")):
+        assert found.schema == schema
+        assert bag(found.select(*SONGS.names).collect()) == bag(rows * 2)
+
+
 def test_overwrite_replaces_target(spark, scratch):
     path = os.path.join(scratch, "users")
     df = spark.createDataFrame([("1", "a", "b", "F", "free")], "user_id string, first_name string, "
