@@ -102,7 +102,7 @@ class StarRun:
 def stored_report(spark: SparkSession, root: str, run_id: str, n: int = 100) -> DataFrame:
     """The listening report (per-record dimensions) over the stored tables of a run."""
     t = read_run(spark, root, run_id)
-    return listening_report(t["songs"], t["artists"], t["users"], t["time"], t["songplays"], n)
+    return listening_report(lake.opened_once(t["songs"]), t["artists"], t["users"], t["time"], t["songplays"], n)
 
 
 def stored_report_keyed(spark: SparkSession, root: str, run_id: str, n: int = 100) -> DataFrame:
@@ -126,9 +126,9 @@ def star_build(
     """
     run_id = run_id or lake.new_run_id()
     lake.write_run_tables(catalog_tables(catalog) | activity_tables(events, catalog), root, run_id)
-    # Open the stored tables once (listing a partitioned table's folders is not
-    # free) and use them for both the report and the counts.
+    # Both the report and the counts read the stored songs, the report several times.
     stored = read_run(spark, root, run_id)
+    stored["songs"] = lake.opened_once(stored["songs"])
     report = listening_report(
         stored["songs"], stored["artists"], stored["users"], stored["time"], stored["songplays"], report_rows
     )
