@@ -109,7 +109,7 @@ def stored_report_keyed(spark: SparkSession, root: str, run_id: str, n: int = 10
     """The corrected listening report over the stored tables of a run."""
     t = read_run(spark, root, run_id, STAR_TABLES + ("users_keyed", "artists_keyed"))
     return listening_report_keyed(
-        t["songs"], t["artists_keyed"], t["users_keyed"], t["time"], t["songplays"], n
+        lake.opened_once(t["songs"]), t["artists_keyed"], t["users_keyed"], t["time"], t["songplays"], n
     )
 
 
