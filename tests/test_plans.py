@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from playlake import queries as q
+from playlake.plans import builds, comparisons, erasures, updates
+from playlake.sources import lake, tables
 from tests.conftest import data_dir
 
 PLANNED = [
@@ -45,3 +47,31 @@ def test_report_uses_top_k(spark):
     assert "Limit" in plan
     phys = _plan(q.earliest_plays(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in phys
+
+
+def test_plans_open_stored_songs_once(spark, scratch, monkeypatch):
+    events, catalog = tables.listen_events(spark, data_dir("sf0.001")), tables.song_records(spark, data_dir("sf0.001")).limit(40).checkpoint()
+    opened, read_table = spark.sparkContext.accumulator(0), lake.read_table
+
+    def counted(spark, path, name, more=()):
+        def count(batches):
+            for batch in batches:
+                opened.add(len(batch))
+                yield batch
+
+        table = read_table(spark, path, name, more)
+        return table.mapInArrow(count, table.schema) if name == "songs" else table
+
+    def rows_opened(plan):
+        before = opened.value
+        plan()
+        return opened.value - before
+
+    monkeypatch.setattr(lake, "read_table", counted)
+    assert rows_opened(lambda: builds.star_build(spark, events, catalog, scratch, "a")) == 40
+    assert rows_opened(lambda: builds.stored_report_keyed(spark, scratch, "a").collect()) == 40
+    lake.write_run_tables(builds.catalog_tables(catalog) | builds.activity_tables(events, catalog), scratch, "b")
+    assert rows_opened(lambda: comparisons.compare_runs(spark, scratch, "a", "b").collect()) == 40 + 40
+    assert rows_opened(lambda: erasures.erase_listeners(spark, events, scratch, "b", "erasure").collect()) == 40
+    new = events.limit(5), catalog.limit(3)
+    assert rows_opened(lambda: updates.star_update(spark, events, catalog, *new, scratch, ["a"], "update").collect()) == 40 + 3
